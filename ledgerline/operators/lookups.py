@@ -25,6 +25,21 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     return df
 
 
+def unique_entries(lookup: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
+    """One row per key: exact copies collapse, keys with conflicting rows are left out.
+
+    A left join with the result can neither multiply invoices nor pick one of
+    two contradicting entries at random; a conflicting key simply finds no match.
+    """
+    rows = lookup.select(*keys, *values).distinct()
+    return (
+        rows.groupBy(*keys)
+        .agg(F.count(F.lit(1)).alias("__rows"), *[F.max(v).alias(v) for v in values])
+        .where(F.col("__rows") == 1)
+        .drop("__rows")
+    )
+
+
 def resolve_rates(rates: DataFrame) -> DataFrame:
     """Turn dated rates into disjoint ranges with one decision each.
 
@@ -104,10 +119,12 @@ def convert_currency(df: DataFrame, rates: DataFrame, keep_match_info: bool = Fa
 
 
 def map_accounts(df: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Add ``UNIFIED_ACCOUNT`` and ``ACCOUNT_NAME`` by exact source and GL code."""
+    """Add ``UNIFIED_ACCOUNT`` and ``ACCOUNT_NAME`` by exact source and GL code.
+
+    A code mapped twice with different results counts as unmapped.
+    """
     lookup = broadcast_if_small(
-        accounts.select("source_system", "gl_account", "unified_account", "account_name")
-        .dropDuplicates(["source_system", "gl_account"])
+        unique_entries(accounts, ["source_system", "gl_account"], ["unified_account", "account_name"])
     )
     cols = df.columns
     return df.alias("i").join(
@@ -121,10 +138,12 @@ def map_accounts(df: DataFrame, accounts: DataFrame) -> DataFrame:
 
 
 def map_cost_centers(df: DataFrame, centers: DataFrame) -> DataFrame:
-    """Add ``UNIFIED_COST_CENTER`` from the mapping table, else the code itself."""
+    """Add ``UNIFIED_COST_CENTER`` from the mapping table, else the code itself.
+
+    A code mapped twice with different results keeps its own code.
+    """
     lookup = broadcast_if_small(
-        centers.select("source_system", "cost_center", "unified_cost_center")
-        .dropDuplicates(["source_system", "cost_center"])
+        unique_entries(centers, ["source_system", "cost_center"], ["unified_cost_center"])
     )
     cols = df.columns
     return df.alias("i").join(
