@@ -1,0 +1,505 @@
+"""Reports over Bronze, Silver and Gold: reconciliation, feed health, spend and vendor views.
+
+All of them are declarative aggregations; where a result needs a per-group
+ranking, the groups are first reduced by aggregation so that the window only
+sees one row per vendor, code or currency.
+"""
+
+from __future__ import annotations
+
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from ledgerline.functions.status import normalized_status
+from ledgerline.functions.terms import term_days
+from ledgerline.functions.text import normalize_name
+from ledgerline.functions.timeparts import (
+    MICROS_PER_HOUR,
+    MICROS_PER_MINUTE,
+    floor_div,
+    micros_between,
+    month_start,
+    whole_minutes_between,
+)
+from ledgerline.operators.conform import silver_columns
+from ledgerline.operators.dedup import keep_latest, newest_struct
+from ledgerline.operators.lookups import broadcast_if_small, convert_currency
+from ledgerline.plans.gold import gold_frame, with_high_value
+from ledgerline.plans.silver import bronze_tables, silver_branch, silver_frame
+from ledgerline.schemas import SILVER_FIELDS
+from ledgerline.sources.specs import BAAN, SAP, SOURCES, STRICT, TRACED
+from ledgerline.tables import Lakehouse
+
+DEFAULT_FRESHNESS_AS_OF = "2025-07-01 00:00:00"
+DEFAULT_AGING_AS_OF = "2025-06-30"
+
+
+def _union(frames: list[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, frames)
+
+
+# --- reconciliation and mapping views ------------------------------------------------------------
+
+def bronze_silver_reconciliation(spark: SparkSession, tables: str) -> DataFrame:
+    """Row counts and amount totals per feed, in Bronze and in Silver."""
+    bronze = bronze_tables(Lakehouse(spark, tables))
+    rows = []
+    for spec in SOURCES:
+        raw = bronze[spec.table]
+        b = raw.agg(F.count(F.lit(1)).alias("bronze_rows"),
+                    F.sum(spec.amount_column).alias("bronze_amount"))
+        s = silver_branch(raw, spec).agg(F.count(F.lit(1)).alias("silver_rows"),
+                                         F.sum("INVOICE_AMOUNT").alias("silver_amount"))
+        rows.append(_one_row_join(b, s, spec.system))
+    out = _union(rows)
+    return out.select(
+        "SOURCE_SYSTEM", "bronze_rows", "silver_rows",
+        F.col("bronze_amount").cast("decimal(28,2)").alias("bronze_amount"),
+        F.col("silver_amount").cast("decimal(28,2)").alias("silver_amount"),
+        (F.col("bronze_rows") - F.col("silver_rows")).alias("removed_rows"),
+    )
+
+
+def _one_row_join(left: DataFrame, right: DataFrame, system: str) -> DataFrame:
+    """Pair two single-row aggregates through a constant key."""
+    key = "__source"
+    return (
+        left.withColumn(key, F.lit(system))
+        .join(right.withColumn(key, F.lit(system)), key)
+        .withColumnRenamed(key, "SOURCE_SYSTEM")
+    )
+
+
+def status_crosswalk(spark: SparkSession, tables: str) -> DataFrame:
+    """Each raw status value per source with its strict and traced Silver value and row count."""
+    bronze = bronze_tables(Lakehouse(spark, tables))
+    frames = []
+    for spec in SOURCES:
+        counted = bronze[spec.table].groupBy(F.col(spec.status_column).alias("raw_status")) \
+            .agg(F.count(F.lit(1)).alias("bronze_rows"))
+        raw = F.col("raw_status")
+        frames.append(counted.select(
+            F.lit(spec.system).alias("SOURCE_SYSTEM"), "raw_status",
+            normalized_status(spec, STRICT, raw).alias("strict_status"),
+            normalized_status(spec, TRACED, raw).alias("traced_status"),
+            "bronze_rows",
+        ))
+    return _union(frames)
+
+
+def silver_change_impact(spark: SparkSession, tables: str) -> DataFrame:
+    """Per source and column, how many Silver rows change between the strict and traced profiles.
+
+    Both profiles are computed side by side from the same surviving Bronze row,
+    so the pairing needs no join.
+    """
+    bronze = bronze_tables(Lakehouse(spark, tables))
+    names = [name for name, _ in SILVER_FIELDS]
+    frames = []
+    for spec in SOURCES:
+        raw = bronze[spec.table]
+        if spec.latest_per:
+            raw = keep_latest(raw, spec.latest_per, spec.latest_by)
+        strict = silver_columns(spec, STRICT)
+        traced = silver_columns(spec, TRACED)[: len(names)]
+        pairs = raw.select(*[s.alias(f"s_{n}") for s, n in zip(strict, names)],
+                           *[t.alias(f"t_{n}") for t, n in zip(traced, names)])
+        agg = pairs.agg(F.count(F.lit(1)).alias("total_rows"),
+                        *[F.count_if(~F.col(f"s_{n}").eqNullSafe(F.col(f"t_{n}"))).alias(n) for n in names])
+        frames.append(agg.select(
+            F.lit(spec.system).alias("SOURCE_SYSTEM"),
+            F.explode(F.array(*[F.struct(F.lit(n).alias("column_name"), F.col(n).alias("changed_rows"))
+                                for n in names])).alias("x"),
+            "total_rows",
+        ).select("SOURCE_SYSTEM", "x.column_name", "x.changed_rows", "total_rows"))
+    return _union(frames).where(F.col("changed_rows") > 0)
+
+
+# --- history -------------------------------------------------------------------------------------
+
+def history_versions(bronze: dict[str, DataFrame]) -> DataFrame:
+    """Every distinct Bronze row as a version of its invoice key, before numbering."""
+    frames = []
+    for spec in SOURCES:
+        raw = bronze[spec.table]
+        key = spec.latest_per[0] if spec.latest_per else spec.id_column
+        vtime = spec.event_time
+        fingerprint = F.to_json(F.struct(*[F.col(c) for c in raw.columns]))
+        frames.append(raw.select(
+            F.lit(spec.system).alias("SOURCE_SYSTEM"),
+            F.col(key).cast("string").alias("INVOICE_KEY"),
+            F.col(spec.id_column).cast("string").alias("INVOICE_ID"),
+            F.col(vtime).alias("valid_from"),
+            (F.col("cdc_seq") if spec is SAP else F.lit(None).cast("bigint")).alias("seq"),
+            ((F.col("cdc_op") == "D") if spec is SAP else F.lit(False)).alias("is_deleted"),
+            normalized_status(spec, STRICT).alias("APPROVAL_STATUS"),
+            F.col(spec.amount_column).alias("INVOICE_AMOUNT"),
+            fingerprint.alias("row_text"),
+        ).where(F.col("INVOICE_KEY").isNotNull() & F.col("valid_from").isNotNull()))
+    return _union(frames)
+
+
+def build_history(bronze: dict[str, DataFrame]) -> DataFrame:
+    """One row per invoice version with its validity interval.
+
+    Repartitioning by the version key once lets both the removal of exact
+    repeats and the window reuse the same partitioning: a single shuffle.
+    """
+    versions = history_versions(bronze).repartition("SOURCE_SYSTEM", "INVOICE_KEY")
+    distinct = versions.dropDuplicates(["SOURCE_SYSTEM", "INVOICE_KEY", "row_text"])
+    w = Window.partitionBy("SOURCE_SYSTEM", "INVOICE_KEY").orderBy("valid_from", "INVOICE_ID", "seq", "row_text")
+    numbered = distinct.withColumn("version_no", F.row_number().over(w).cast("int")) \
+        .withColumn("valid_to", F.lead("valid_from").over(w))
+    return numbered.select(
+        "SOURCE_SYSTEM", "INVOICE_KEY", "version_no", "INVOICE_ID", "valid_from", "valid_to",
+        F.lead("INVOICE_KEY").over(w).isNull().alias("is_current"),
+        "is_deleted", "APPROVAL_STATUS", "INVOICE_AMOUNT",
+    )
+
+
+def invoice_history(spark: SparkSession, tables: str) -> DataFrame:
+    """Build and store the time-series table of invoice versions from Bronze history."""
+    lh = Lakehouse(spark, tables)
+    history = build_history(bronze_tables(lh))
+    lh.store.replace(history, "invoice_history", partition_by=["SOURCE_SYSTEM"])
+    return lh.store.read("invoice_history", history.schema)
+
+
+# --- feed health ---------------------------------------------------------------------------------
+
+def source_freshness(spark: SparkSession, tables: str, as_of: str = DEFAULT_FRESHNESS_AS_OF) -> DataFrame:
+    """Each registered feed's staleness at ``as_of`` against its allowed lag."""
+    lh = Lakehouse(spark, tables)
+    bound = F.lit(as_of).cast("timestamp_ntz")
+    bronze = bronze_tables(lh)
+    last = _union([
+        bronze[spec.table].where(F.col("loaded_at") <= bound)
+        .agg(F.max("loaded_at").alias("last_loaded_at"))
+        .select(F.lit(spec.system).alias("__system"), "last_loaded_at")
+        for spec in SOURCES
+    ])
+    feeds = lh.read("source_feeds")
+    joined = feeds.join(last, feeds["source_system"] == last["__system"], "left")
+    lag = whole_minutes_between(F.col("last_loaded_at"), bound)
+    return joined.select(
+        "source_system", "last_loaded_at", lag.alias("lag_minutes"), "max_lag_minutes",
+        F.coalesce(lag > F.col("max_lag_minutes"), F.lit(True)).alias("stale"),
+    )
+
+
+def late_arrivals(spark: SparkSession, tables: str) -> DataFrame:
+    """Rows per feed and landing day, and how many landed later than the feed's allowed lag."""
+    lh = Lakehouse(spark, tables)
+    bronze = bronze_tables(lh)
+    landed = _union([
+        bronze[spec.table].select(F.lit(spec.system).alias("SOURCE_SYSTEM"), "loaded_at",
+                                  F.col(spec.event_time).alias("event_time"))
+        for spec in SOURCES
+    ])
+    lags = broadcast_if_small(lh.read("source_feeds").select(
+        F.col("source_system").alias("__system"), "max_lag_minutes").dropDuplicates(["__system"]))
+    joined = landed.join(lags, landed["SOURCE_SYSTEM"] == lags["__system"], "left")
+    delay = micros_between(F.col("event_time"), F.col("loaded_at"))
+    late = F.coalesce(delay > F.col("max_lag_minutes").cast("bigint") * MICROS_PER_MINUTE, F.lit(False))
+    return joined.groupBy("SOURCE_SYSTEM", F.to_date("loaded_at").alias("load_date")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(late).alias("late_rows"),
+        F.max(delay).alias("__max_delay"),
+    ).select("SOURCE_SYSTEM", "load_date", "rows", "late_rows",
+             floor_div(F.col("__max_delay"), MICROS_PER_MINUTE).alias("max_delay_minutes"))
+
+
+def baan_resend_summary(spark: SparkSession, tables: str) -> DataFrame:
+    """Per resent Baan reference: copies, creation span and the copy that survives."""
+    baan = Lakehouse(spark, tables).read(BAAN.table).where(F.col("ban_invoice_ref").isNotNull())
+    newest = newest_struct(BAAN.latest_by)
+    return baan.groupBy("ban_invoice_ref").agg(
+        F.count(F.lit(1)).alias("copies"),
+        F.min("ban_created").alias("first_created"),
+        F.max("ban_created").alias("last_created"),
+        F.count_if(F.col("ban_created").isNull()).alias("null_created"),
+        F.max(newest).alias("__newest"),
+    ).where(F.col("copies") >= 2).select(
+        "ban_invoice_ref", "copies", "first_created", "last_created", "null_created",
+        F.col("__newest.__o1").alias("surviving_id"))
+
+
+def column_profile(spark: SparkSession, tables: str) -> DataFrame:
+    """NULLs, distinct values and longest text of every Silver column, per source.
+
+    Values are unpivoted to ``(source, column, value)`` and counted per value
+    first, so the distinct counts of all columns come out of two aggregations
+    that both combine partially on the map side.
+    """
+    silver = silver_frame(spark, tables)
+    fields = [f for f in silver.schema.fields if f.name != "SOURCE_SYSTEM"]
+    cells = silver.select("SOURCE_SYSTEM", F.explode(F.array(*[
+        F.struct(F.lit(f.name).alias("column_name"), F.col(f.name).cast("string").alias("v"),
+                 F.lit(f.dataType.simpleString() == "string").alias("is_text"))
+        for f in fields])).alias("c")).select("SOURCE_SYSTEM", "c.*")
+    per_value = cells.groupBy("SOURCE_SYSTEM", "column_name", "is_text", "v").agg(F.count(F.lit(1)).alias("n"))
+    return per_value.groupBy("SOURCE_SYSTEM", "column_name").agg(
+        F.sum("n").alias("rows"),
+        F.sum(F.when(F.col("v").isNull(), F.col("n")).otherwise(0)).alias("null_count"),
+        F.count("v").alias("distinct_count"),
+        F.max(F.when(F.col("is_text"), F.length("v"))).alias("max_length"),
+    ).select("SOURCE_SYSTEM", "column_name", F.col("rows").cast("bigint"),
+             F.col("null_count").cast("bigint"), "distinct_count", F.col("max_length").cast("int"))
+
+
+# --- invoice-level quality -----------------------------------------------------------------------
+
+def _with_normalized_names(df: DataFrame, name_col: str = "VENDOR_NAME") -> DataFrame:
+    """Add ``vendor_name_norm``; the UDF runs once per distinct name, joined back by exact name."""
+    names = df.select(F.col(name_col).alias("__name")).where(F.col("__name").isNotNull()).distinct()
+    normalized = names.select("__name", normalize_name(F.col("__name")).alias("vendor_name_norm"))
+    return df.join(normalized, df[name_col] == normalized["__name"], "left").drop("__name")
+
+
+def duplicate_payment_suspects(spark: SparkSession, tables: str) -> DataFrame:
+    """Invoice groups with the same vendor name, date, amount and currency under different ids."""
+    silver = silver_frame(spark, tables).where(
+        F.col("VENDOR_NAME").isNotNull() & F.col("INVOICE_DATE").isNotNull()
+        & F.col("INVOICE_AMOUNT").isNotNull() & F.col("CURRENCY_CODE").isNotNull())
+    keyed = _with_normalized_names(silver)
+    ref = F.concat(F.col("SOURCE_SYSTEM"), F.lit(":"), F.coalesce(F.col("INVOICE_ID"), F.lit("")))
+    grouped = keyed.groupBy("vendor_name_norm", "INVOICE_DATE", "INVOICE_AMOUNT", "CURRENCY_CODE").agg(
+        F.count_distinct(F.struct("SOURCE_SYSTEM", "INVOICE_ID")).alias("invoice_count"),
+        F.array_sort(F.collect_set(ref)).alias("invoice_refs"),
+    )
+    return grouped.where(F.col("invoice_count") >= 2)
+
+
+def vendor_name_consistency(spark: SparkSession, tables: str) -> DataFrame:
+    """Vendor ids with differing names, and whether the differences are only cosmetic."""
+    silver = silver_frame(spark, tables).where(F.col("VENDOR_ID").isNotNull() & F.col("VENDOR_NAME").isNotNull())
+    names = silver.select("SOURCE_SYSTEM", "VENDOR_ID", "VENDOR_NAME").distinct()
+    keyed = _with_normalized_names(names)
+    return keyed.groupBy("SOURCE_SYSTEM", "VENDOR_ID").agg(
+        F.count(F.lit(1)).alias("name_count"),
+        F.array_sort(F.collect_list("VENDOR_NAME")).alias("variants"),
+        F.count_distinct("vendor_name_norm").alias("normalized_count"),
+    ).where(F.col("name_count") >= 2)
+
+
+def terms_due_date_mismatch(spark: SparkSession, tables: str) -> DataFrame:
+    """Per source and terms value: rows whose due date disagrees with the terms."""
+    silver = silver_frame(spark, tables)
+    days = term_days(F.col("PAYMENT_TERMS"))
+    checked = days.isNotNull() & F.col("INVOICE_DATE").isNotNull() & F.col("DUE_DATE").isNotNull()
+    gap = F.datediff(F.col("DUE_DATE"), F.col("INVOICE_DATE"))
+    return silver.groupBy("SOURCE_SYSTEM", "PAYMENT_TERMS").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(checked).alias("checked"),
+        F.count_if(checked & (gap != days)).alias("mismatched"),
+        F.count_if(F.col("DUE_DATE") < F.col("INVOICE_DATE")).alias("due_before_invoice"),
+    )
+
+
+def po_coverage_by_source(spark: SparkSession, tables: str) -> DataFrame:
+    """Share of invoices per source that carry a purchase order."""
+    silver = silver_frame(spark, tables)
+    return silver.groupBy("SOURCE_SYSTEM").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(F.col("PO_NUMBER").isNotNull()).alias("with_po"),
+    ).withColumn("po_share", F.col("with_po").cast("double") / F.col("rows").cast("double"))
+
+
+def cross_source_number_collisions(spark: SparkSession, tables: str) -> DataFrame:
+    """Invoice numbers used by more than one source."""
+    silver = silver_frame(spark, tables).where(F.col("INVOICE_NUMBER").isNotNull())
+    return silver.groupBy("INVOICE_NUMBER").agg(
+        F.array_sort(F.collect_set("SOURCE_SYSTEM")).alias("sources"),
+        F.count(F.lit(1)).alias("rows"),
+    ).where(F.size("sources") >= 2)
+
+
+def company_code_breakdown(spark: SparkSession, tables: str) -> DataFrame:
+    """Traced Silver per source and company, org or tenant code, with status counts."""
+    traced = silver_frame(spark, tables, TRACED)
+    status = F.col("APPROVAL_STATUS")
+    return traced.groupBy("SOURCE_SYSTEM", "SOURCE_IDENTIFIER").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(status == "APPROVED").alias("approved"),
+        F.count_if(status == "PENDING").alias("pending"),
+    ).withColumn("other", F.col("rows") - F.col("approved") - F.col("pending"))
+
+
+def unmapped_gl_accounts(spark: SparkSession, tables: str) -> DataFrame:
+    """GL codes in Silver missing from the chart-of-accounts cross-reference, with volume."""
+    lh = Lakehouse(spark, tables)
+    codes = silver_frame(spark, tables).where(F.col("GL_ACCOUNT").isNotNull()) \
+        .groupBy("SOURCE_SYSTEM", "GL_ACCOUNT").agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.min("INVOICE_DATE").alias("first_invoice_date"),
+            F.max("INVOICE_DATE").alias("last_invoice_date"))
+    mapped = broadcast_if_small(lh.read("gl_account_map").select("source_system", "gl_account").distinct())
+    return codes.join(mapped, (codes["SOURCE_SYSTEM"] == mapped["source_system"])
+                      & (codes["GL_ACCOUNT"] == mapped["gl_account"]), "left_anti")
+
+
+def unmapped_cost_centers(spark: SparkSession, tables: str) -> DataFrame:
+    """Cost centers in Silver missing from the reconciliation table, with volume."""
+    lh = Lakehouse(spark, tables)
+    codes = silver_frame(spark, tables).where(F.col("COST_CENTER").isNotNull()) \
+        .groupBy("SOURCE_SYSTEM", "COST_CENTER").agg(F.count(F.lit(1)).alias("rows"))
+    mapped = broadcast_if_small(lh.read("cost_center_map").select("source_system", "cost_center").distinct())
+    return codes.join(mapped, (codes["SOURCE_SYSTEM"] == mapped["source_system"])
+                      & (codes["COST_CENTER"] == mapped["cost_center"]), "left_anti")
+
+
+def vendor_dimension(spark: SparkSession, tables: str) -> DataFrame:
+    """One row per vendor and source: current name, activity span and invoice count."""
+    silver = silver_frame(spark, tables).where(F.col("VENDOR_ID").isNotNull())
+    named = F.when(F.col("VENDOR_NAME").isNotNull(),
+                   F.struct(F.col("CREATED_AT").isNotNull().alias("dated"), F.col("CREATED_AT").alias("t"),
+                            F.col("VENDOR_NAME").alias("name")))
+    return silver.groupBy("SOURCE_SYSTEM", "VENDOR_ID").agg(
+        F.max(named).alias("__latest"),
+        F.min("INVOICE_DATE").alias("first_invoice_date"),
+        F.max("INVOICE_DATE").alias("last_invoice_date"),
+        F.count(F.lit(1)).alias("invoices"),
+    ).select("SOURCE_SYSTEM", "VENDOR_ID", F.col("__latest.name").alias("vendor_name"),
+             "first_invoice_date", "last_invoice_date", "invoices")
+
+
+def open_payables_aging(spark: SparkSession, tables: str, as_of: str = DEFAULT_AGING_AS_OF) -> DataFrame:
+    """Invoices by days past due at ``as_of``, per source, bucket and currency."""
+    day = F.lit(as_of).cast("date")
+    silver = silver_frame(spark, tables).where(F.col("INVOICE_DATE") <= day)
+    overdue = F.datediff(day, F.col("DUE_DATE"))
+    bucket = (F.when(F.col("DUE_DATE").isNull(), "no_due_date")
+              .when(overdue <= 0, "not_due").when(overdue <= 30, "1-30")
+              .when(overdue <= 60, "31-60").when(overdue <= 90, "61-90").otherwise("over_90"))
+    return silver.groupBy("SOURCE_SYSTEM", bucket.alias("bucket"), "CURRENCY_CODE").agg(
+        F.count(F.lit(1)).alias("invoices"),
+        F.sum("INVOICE_AMOUNT").cast("decimal(28,2)").alias("amount"))
+
+
+# --- SAP change history --------------------------------------------------------------------------
+
+def approval_cycle_time(spark: SparkSession, tables: str) -> DataFrame:
+    """Hours from capture to first approval of SAP invoices, per company code and month."""
+    sap = Lakehouse(spark, tables).read(SAP.table)
+    approved = F.col("sap_status") == "APPROVED"
+    per_invoice = sap.groupBy("sap_invoice_id").agg(
+        F.min(F.struct("cdc_seq", "cdc_ts", "sap_created_at", "sap_company_code")).alias("first"),
+        F.min(F.when(approved, F.struct("cdc_seq", "cdc_ts"))).alias("approval"),
+    )
+    hours = micros_between(F.col("first.cdc_ts"), F.col("approval.cdc_ts")).cast("double") / MICROS_PER_HOUR
+    return per_invoice.select(
+        F.col("first.sap_company_code").alias("sap_company_code"),
+        month_start(F.to_date(F.col("first.sap_created_at"))).alias("month"),
+        F.col("approval").isNotNull().alias("is_approved"),
+        hours.alias("hours"),
+    ).groupBy("sap_company_code", "month").agg(
+        F.count(F.lit(1)).alias("invoices"),
+        F.count_if("is_approved").alias("approved"),
+        F.avg("hours").alias("avg_hours"),
+        F.max("hours").alias("max_hours"),
+    )
+
+
+# --- spend (Gold based) --------------------------------------------------------------------------
+
+def _gold_fx(spark: SparkSession, tables: str, keep_match_info: bool = False) -> DataFrame:
+    lh = Lakehouse(spark, tables)
+    return convert_currency(silver_frame(spark, tables), lh.read("fx_rates"), keep_match_info)
+
+
+def currency_mix_by_source(spark: SparkSession, tables: str) -> DataFrame:
+    """Each source's currency mix by invoice count and by USD value."""
+    per_currency = _gold_fx(spark, tables).groupBy("SOURCE_SYSTEM", "CURRENCY_CODE").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum("AMOUNT_USD").cast("decimal(28,2)").alias("amount_usd"))
+    w = Window.partitionBy("SOURCE_SYSTEM")
+    total_rows = F.sum("rows").over(w)
+    total_usd = F.sum("amount_usd").over(w)
+    return per_currency.select(
+        "SOURCE_SYSTEM", "CURRENCY_CODE", "rows",
+        (F.col("rows").cast("double") / total_rows.cast("double")).alias("row_share"),
+        "amount_usd",
+        F.when(total_usd != 0, F.col("amount_usd").cast("double") / total_usd.cast("double")).alias("usd_share"),
+    )
+
+
+def monthly_spend_usd(spark: SparkSession, tables: str) -> DataFrame:
+    """Monthly USD spend per source and unified account from Gold."""
+    gold = gold_frame(Lakehouse(spark, tables))
+    return gold.groupBy("SOURCE_SYSTEM", month_start(F.col("INVOICE_DATE")).alias("month"), "UNIFIED_ACCOUNT").agg(
+        F.count(F.lit(1)).alias("invoices"),
+        F.sum("AMOUNT_USD").cast("decimal(28,2)").alias("amount_usd"),
+        F.count_if(F.col("AMOUNT_USD").isNull()).alias("unpriced"),
+    )
+
+
+def top_vendors_by_spend(spark: SparkSession, tables: str, top: int = 10) -> DataFrame:
+    """The ``top`` vendors by USD spend per source and calendar year."""
+    fx = _gold_fx(spark, tables).where(
+        F.col("VENDOR_ID").isNotNull() & F.col("INVOICE_DATE").isNotNull() & F.col("AMOUNT_USD").isNotNull())
+    per_vendor = fx.groupBy("SOURCE_SYSTEM", F.year("INVOICE_DATE").alias("year"), "VENDOR_ID").agg(
+        F.sum("AMOUNT_USD").cast("decimal(28,2)").alias("amount_usd"), F.count(F.lit(1)).alias("invoices"))
+    w = Window.partitionBy("SOURCE_SYSTEM", "year").orderBy(F.col("amount_usd").desc(), F.col("VENDOR_ID").asc())
+    ranked = per_vendor.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= top)
+    return ranked.select("SOURCE_SYSTEM", "year", F.col("rank").cast("int"), "VENDOR_ID", "amount_usd", "invoices")
+
+
+def high_value_by_vendor(spark: SparkSession, tables: str) -> DataFrame:
+    """Flagged high-value invoices per vendor and source."""
+    lh = Lakehouse(spark, tables)
+    flagged = with_high_value(silver_frame(spark, tables), lh.read("fx_rates")).where(F.col("HIGH_VALUE"))
+    return flagged.groupBy("SOURCE_SYSTEM", "VENDOR_ID").agg(
+        F.count(F.lit(1)).alias("flagged"),
+        F.sum("AMOUNT_USD").cast("decimal(28,2)").alias("amount_usd"),
+        F.max("AMOUNT_USD").alias("largest_usd"),
+        F.max("INVOICE_DATE").alias("last_invoice_date"),
+    )
+
+
+def unpriced_invoices(spark: SparkSession, tables: str) -> DataFrame:
+    """Why Silver invoices have no USD amount, per source, currency and month."""
+    fx = _gold_fx(spark, tables, keep_match_info=True).where(F.col("AMOUNT_USD").isNull())
+    reason = (F.when(F.col("CURRENCY_CODE").isNull(), "null_currency")
+              .when(F.col("INVOICE_DATE").isNull(), "null_date")
+              .when(F.col("INVOICE_AMOUNT").isNull(), "null_amount")
+              .when(F.col("__rate_ambiguous"), "ambiguous_rate")
+              .otherwise("no_rate"))
+    return fx.groupBy("SOURCE_SYSTEM", "CURRENCY_CODE", month_start(F.col("INVOICE_DATE")).alias("month"),
+                      reason.alias("reason")).agg(F.count(F.lit(1)).alias("rows"))
+
+
+# --- approximate dashboards ----------------------------------------------------------------------
+
+def approx_distinct_vendors(spark: SparkSession, tables: str) -> DataFrame:
+    """HyperLogLog estimate of distinct vendors per source and month (about 1% error)."""
+    silver = silver_frame(spark, tables)
+    return silver.groupBy("SOURCE_SYSTEM", month_start(F.col("INVOICE_DATE")).alias("month")).agg(
+        F.approx_count_distinct("VENDOR_ID", rsd=0.01).cast("double").alias("approx_vendors"))
+
+
+def approx_amount_quantiles(spark: SparkSession, tables: str, accuracy: int = 10_000) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of amounts per source and currency."""
+    silver = silver_frame(spark, tables).where(F.col("INVOICE_AMOUNT").isNotNull())
+    q = F.percentile_approx(F.col("INVOICE_AMOUNT").cast("double"), [0.5, 0.9, 0.99], accuracy)
+    return silver.groupBy("SOURCE_SYSTEM", "CURRENCY_CODE").agg(
+        F.count(F.lit(1)).alias("rows"), q.alias("q")
+    ).select("SOURCE_SYSTEM", "CURRENCY_CODE", "rows",
+             F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99"))
+
+
+def approx_frequent_vendors(spark: SparkSession, tables: str, min_share: float = 0.01) -> DataFrame:
+    """Vendors holding at least ``min_share`` of a source's invoices.
+
+    Counts come from a map-side-combined aggregation per (source, vendor); per
+    task memory is bounded by Spark's spilling aggregation rather than by the
+    number of vendors, and the shares are exact.
+    """
+    silver = silver_frame(spark, tables).where(F.col("VENDOR_ID").isNotNull())
+    per_vendor = silver.groupBy("SOURCE_SYSTEM", "VENDOR_ID").agg(F.count(F.lit(1)).alias("n"))
+    totals = broadcast_if_small(per_vendor.groupBy(F.col("SOURCE_SYSTEM").alias("__system"))
+                                .agg(F.sum("n").alias("total")))
+    joined = per_vendor.join(totals, per_vendor["SOURCE_SYSTEM"] == totals["__system"])
+    share = F.col("n").cast("double") / F.col("total").cast("double")
+    return joined.select("SOURCE_SYSTEM", "VENDOR_ID", share.alias("approx_share")) \
+        .where(F.col("approx_share") >= min_share)
+
