@@ -169,11 +169,10 @@ def invoice_history(spark: SparkSession, tables: str) -> DataFrame:
 
 # --- feed health ---------------------------------------------------------------------------------
 
-def source_freshness(spark: SparkSession, tables: str, as_of: str = DEFAULT_FRESHNESS_AS_OF) -> DataFrame:
+def source_freshness_frame(lh: Lakehouse, bronze: dict[str, DataFrame],
+                           as_of: str = DEFAULT_FRESHNESS_AS_OF) -> DataFrame:
     """Each registered feed's staleness at ``as_of`` against its allowed lag."""
-    lh = Lakehouse(spark, tables)
     bound = F.lit(as_of).cast("timestamp_ntz")
-    bronze = bronze_tables(lh)
     last = _union([
         bronze[spec.table].where(F.col("loaded_at") <= bound)
         .agg(F.max("loaded_at").alias("last_loaded_at"))
@@ -189,6 +188,12 @@ def source_freshness(spark: SparkSession, tables: str, as_of: str = DEFAULT_FRES
     )
 
 
+def source_freshness(spark: SparkSession, tables: str, as_of: str = DEFAULT_FRESHNESS_AS_OF) -> DataFrame:
+    """Each registered feed's staleness at ``as_of`` against its allowed lag."""
+    lh = Lakehouse(spark, tables)
+    return source_freshness_frame(lh, bronze_tables(lh), as_of)
+
+
 def late_arrivals(spark: SparkSession, tables: str) -> DataFrame:
     """Rows per feed and landing day, and how many landed later than the feed's allowed lag."""
     lh = Lakehouse(spark, tables)
