@@ -25,6 +25,7 @@ from ledgerline.functions.timeparts import (
 )
 from ledgerline.operators.conform import silver_columns
 from ledgerline.operators.dedup import keep_latest, newest_struct
+from ledgerline.operators.graph import connected_components
 from ledgerline.operators.lookups import broadcast_if_small, convert_currency
 from ledgerline.plans.gold import gold_frame, with_high_value
 from ledgerline.plans.silver import bronze_tables, silver_branch, silver_frame
@@ -508,3 +509,17 @@ def approx_frequent_vendors(spark: SparkSession, tables: str, min_share: float =
     return joined.select("SOURCE_SYSTEM", "VENDOR_ID", share.alias("approx_share")) \
         .where(F.col("approx_share") >= min_share)
 
+
+
+def vendor_entity_resolution(spark: SparkSession, tables: str) -> DataFrame:
+    """Vendor entities: vendor ids of any source linked through shared normalized names."""
+    silver = silver_frame(spark, tables).where(F.col("VENDOR_ID").isNotNull())
+    node = F.concat(F.col("SOURCE_SYSTEM"), F.lit(":"), F.col("VENDOR_ID"))
+    pairs = silver.select("SOURCE_SYSTEM", "VENDOR_ID", node.alias("node"), "VENDOR_NAME").distinct()
+    named = _with_normalized_names(pairs.where(F.col("VENDOR_NAME").isNotNull()))
+    edges = named.select("node", F.col("vendor_name_norm").alias("key"))
+    nodes = pairs.select("SOURCE_SYSTEM", "VENDOR_ID", "node").distinct()
+    components = connected_components(edges, nodes)
+    sizes = components.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
+    return nodes.join(components, "node").join(sizes, "component").select(
+        "SOURCE_SYSTEM", "VENDOR_ID", F.col("component").alias("component_id"), "component_size")
