@@ -14,13 +14,20 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 200_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged.
+def is_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows; reads at most ``max_rows + 1`` of them."""
+    return df.limit(max_rows + 1).count() <= max_rows
 
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap for a
-    large table, which is then joined by a shuffle instead.
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
+                       bounded_by: DataFrame | None = None) -> DataFrame:
+    """``broadcast(df)`` when it is known to be small, else ``df`` unchanged (a shuffle join).
+
+    The size is checked on ``df`` itself, or on ``bounded_by`` when ``df`` is
+    derived from it and has at most as many rows (a lookup's distinct keys,
+    for instance); that avoids running the derivation twice.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    if is_small(bounded_by if bounded_by is not None else df, max_rows):
         return F.broadcast(df)
     return df
 
@@ -31,13 +38,9 @@ def unique_entries(lookup: DataFrame, keys: list[str], values: list[str]) -> Dat
     A left join with the result can neither multiply invoices nor pick one of
     two contradicting entries at random; a conflicting key simply finds no match.
     """
-    rows = lookup.select(*keys, *values).distinct()
-    return (
-        rows.groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("__rows"), *[F.max(v).alias(v) for v in values])
-        .where(F.col("__rows") == 1)
-        .drop("__rows")
-    )
+    entries = lookup.groupBy(*keys).agg(F.collect_set(F.struct(*values)).alias("__entries"))
+    return entries.where(F.size("__entries") == 1) \
+        .select(*keys, *[F.col("__entries")[0][v].alias(v) for v in values])
 
 
 def resolve_rates(rates: DataFrame) -> DataFrame:
@@ -50,10 +53,11 @@ def resolve_rates(rates: DataFrame) -> DataFrame:
     covered by no row are left out. The result has at most one row per date
     and currency, so a join with it cannot multiply invoices.
     """
-    distinct = rates.select("currency_code", "rate_to_usd", "valid_from", "valid_to").distinct()
+    # Every step below is keyed by currency, so one repartition serves them all.
+    distinct = rates.select("currency_code", "rate_to_usd", "valid_from", "valid_to") \
+        .repartition("currency_code").distinct()
     bounds = (
-        distinct.select("currency_code", F.col("valid_from").alias("b"))
-        .unionByName(distinct.select("currency_code", F.col("valid_to").alias("b")))
+        distinct.select("currency_code", F.explode(F.array("valid_from", "valid_to")).alias("b"))
         .where(F.col("b").isNotNull())
         .distinct()
     )
@@ -96,7 +100,7 @@ def convert_currency(df: DataFrame, rates: DataFrame, keep_match_info: bool = Fa
     a NULL amount, date or currency gives NULL. With ``keep_match_info`` the
     columns ``__rate_matched`` and ``__rate_ambiguous`` are kept for reporting.
     """
-    resolved = broadcast_if_small(resolve_rates(rates))
+    resolved = broadcast_if_small(resolve_rates(rates), max_rows=BROADCAST_MAX_ROWS // 2, bounded_by=rates)
     cols = df.columns
     joined = df.alias("i").join(
         resolved.alias("x"),
@@ -124,8 +128,8 @@ def map_accounts(df: DataFrame, accounts: DataFrame) -> DataFrame:
     A code mapped twice with different results counts as unmapped.
     """
     lookup = broadcast_if_small(
-        unique_entries(accounts, ["source_system", "gl_account"], ["unified_account", "account_name"])
-    )
+        unique_entries(accounts, ["source_system", "gl_account"], ["unified_account", "account_name"]),
+        bounded_by=accounts)
     cols = df.columns
     return df.alias("i").join(
         lookup.alias("a"),
@@ -143,8 +147,8 @@ def map_cost_centers(df: DataFrame, centers: DataFrame) -> DataFrame:
     A code mapped twice with different results keeps its own code.
     """
     lookup = broadcast_if_small(
-        unique_entries(centers, ["source_system", "cost_center"], ["unified_cost_center"])
-    )
+        unique_entries(centers, ["source_system", "cost_center"], ["unified_cost_center"]),
+        bounded_by=centers)
     cols = df.columns
     return df.alias("i").join(
         lookup.alias("c"),

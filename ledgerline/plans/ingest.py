@@ -22,7 +22,10 @@ BAAN_COLUMNS = BAAN_BRONZE.fieldNames()
 
 
 def _parsed(lh: Lakehouse) -> DataFrame:
-    return csv_drops.parse_drops(lh.read("baan_csv_drops"))
+    """The latest deliveries parsed once and stored, so every output reads the same parse."""
+    parsed = csv_drops.parse_drops(lh.read("baan_csv_drops"))
+    lh.store.replace(parsed, "baan_csv_parsed")
+    return lh.store.read("baan_csv_parsed", parsed.schema)
 
 
 def baan_bronze_dir(lh: Lakehouse) -> str:
