@@ -44,18 +44,25 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 # --- reconciliation and mapping views ------------------------------------------------------------
 
 def bronze_silver_reconciliation(spark: SparkSession, tables: str) -> DataFrame:
-    """Row counts and amount totals per feed, in Bronze and in Silver."""
+    """Row counts and amount totals per feed, in Bronze and in Silver.
+
+    Bronze and Silver rows of every feed are tagged and counted in one
+    aggregation per feed, so nothing is joined.
+    """
     bronze = bronze_tables(Lakehouse(spark, tables))
-    rows = []
+    frames = []
     for spec in SOURCES:
         raw = bronze[spec.table]
-        b = raw.agg(F.count(F.lit(1)).alias("bronze_rows"),
-                    F.sum(spec.amount_column).alias("bronze_amount"))
-        s = silver_branch(raw, spec).agg(F.count(F.lit(1)).alias("silver_rows"),
-                                         F.sum("INVOICE_AMOUNT").alias("silver_amount"))
-        rows.append(_one_row_join(b, s, spec.system))
-    out = _union(rows)
-    return out.select(
+        tagged = raw.select(F.lit(True).alias("in_bronze"), F.col(spec.amount_column).alias("amount")) \
+            .unionByName(silver_branch(raw, spec).select(F.lit(False).alias("in_bronze"),
+                                                         F.col("INVOICE_AMOUNT").alias("amount")))
+        frames.append(tagged.agg(
+            F.count_if(F.col("in_bronze")).alias("bronze_rows"),
+            F.count_if(~F.col("in_bronze")).alias("silver_rows"),
+            F.sum(F.when(F.col("in_bronze"), F.col("amount"))).alias("bronze_amount"),
+            F.sum(F.when(~F.col("in_bronze"), F.col("amount"))).alias("silver_amount"),
+        ).select(F.lit(spec.system).alias("SOURCE_SYSTEM"), "*"))
+    return _union(frames).select(
         "SOURCE_SYSTEM", "bronze_rows", "silver_rows",
         F.col("bronze_amount").cast("decimal(28,2)").alias("bronze_amount"),
         F.col("silver_amount").cast("decimal(28,2)").alias("silver_amount"),
@@ -63,16 +70,6 @@ def bronze_silver_reconciliation(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
-def _one_row_join(left: DataFrame, right: DataFrame, system: str) -> DataFrame:
-    """Pair two single-row aggregates through a constant key."""
-    key = "__source"
-    return (
-        left.withColumn(key, F.lit(system))
-        .join(right.withColumn(key, F.lit(system)), key)
-        .withColumnRenamed(key, "SOURCE_SYSTEM")
-    )
-
-
 def status_crosswalk(spark: SparkSession, tables: str) -> DataFrame:
     """Each raw status value per source with its strict and traced Silver value and row count."""
     bronze = bronze_tables(Lakehouse(spark, tables))
@@ -257,21 +254,21 @@ def column_profile(spark: SparkSession, tables: str) -> DataFrame:
 
 # --- invoice-level quality -----------------------------------------------------------------------
 
-def _with_normalized_names(df: DataFrame, name_col: str = "VENDOR_NAME") -> DataFrame:
-    """Add ``vendor_name_norm``; the UDF runs once per distinct name, joined back by exact name."""
-    names = df.select(F.col(name_col).alias("__name")).where(F.col("__name").isNotNull()).distinct()
-    normalized = names.select("__name", normalize_name(F.col("__name")).alias("vendor_name_norm"))
-    return df.join(normalized, df[name_col] == normalized["__name"], "left").drop("__name")
-
-
 def duplicate_payment_suspects(spark: SparkSession, tables: str) -> DataFrame:
-    """Invoice groups with the same vendor name, date, amount and currency under different ids."""
+    """Invoice groups with the same vendor name, date, amount and currency under different ids.
+
+    Rows are first reduced to their distinct (exact name, date, amount,
+    currency, source, id) combinations; the name UDF runs on that reduced
+    frame, with no join, before the final grouping by normalized name.
+    """
     silver = silver_frame(spark, tables).where(
         F.col("VENDOR_NAME").isNotNull() & F.col("INVOICE_DATE").isNotNull()
         & F.col("INVOICE_AMOUNT").isNotNull() & F.col("CURRENCY_CODE").isNotNull())
-    keyed = _with_normalized_names(silver)
+    keys = ["INVOICE_DATE", "INVOICE_AMOUNT", "CURRENCY_CODE"]
+    reduced = silver.select("VENDOR_NAME", *keys, "SOURCE_SYSTEM", "INVOICE_ID").distinct()
+    keyed = reduced.withColumn("vendor_name_norm", normalize_name(F.col("VENDOR_NAME")))
     ref = F.concat(F.col("SOURCE_SYSTEM"), F.lit(":"), F.coalesce(F.col("INVOICE_ID"), F.lit("")))
-    grouped = keyed.groupBy("vendor_name_norm", "INVOICE_DATE", "INVOICE_AMOUNT", "CURRENCY_CODE").agg(
+    grouped = keyed.groupBy("vendor_name_norm", *keys).agg(
         F.count_distinct(F.struct("SOURCE_SYSTEM", "INVOICE_ID")).alias("invoice_count"),
         F.array_sort(F.collect_set(ref)).alias("invoice_refs"),
     )
@@ -282,7 +279,7 @@ def vendor_name_consistency(spark: SparkSession, tables: str) -> DataFrame:
     """Vendor ids with differing names, and whether the differences are only cosmetic."""
     silver = silver_frame(spark, tables).where(F.col("VENDOR_ID").isNotNull() & F.col("VENDOR_NAME").isNotNull())
     names = silver.select("SOURCE_SYSTEM", "VENDOR_ID", "VENDOR_NAME").distinct()
-    keyed = _with_normalized_names(names)
+    keyed = names.withColumn("vendor_name_norm", normalize_name(F.col("VENDOR_NAME")))
     return keyed.groupBy("SOURCE_SYSTEM", "VENDOR_ID").agg(
         F.count(F.lit(1)).alias("name_count"),
         F.array_sort(F.collect_list("VENDOR_NAME")).alias("variants"),
@@ -516,8 +513,8 @@ def vendor_entity_resolution(spark: SparkSession, tables: str) -> DataFrame:
     silver = silver_frame(spark, tables).where(F.col("VENDOR_ID").isNotNull())
     node = F.concat(F.col("SOURCE_SYSTEM"), F.lit(":"), F.col("VENDOR_ID"))
     pairs = silver.select("SOURCE_SYSTEM", "VENDOR_ID", node.alias("node"), "VENDOR_NAME").distinct()
-    named = _with_normalized_names(pairs.where(F.col("VENDOR_NAME").isNotNull()))
-    edges = named.select("node", F.col("vendor_name_norm").alias("key"))
+    edges = pairs.where(F.col("VENDOR_NAME").isNotNull()) \
+        .select("node", normalize_name(F.col("VENDOR_NAME")).alias("key"))
     nodes = pairs.select("SOURCE_SYSTEM", "VENDOR_ID", "node").distinct()
     components = connected_components(edges, nodes)
     sizes = components.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
