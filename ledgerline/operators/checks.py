@@ -192,10 +192,13 @@ def check_contract(silver: DataFrame) -> DataFrame:
     return per_rule.where(F.col("violations") > 0)
 
 
-def _expected_set_violation(src: Column, value: Column, expected: Mapping[str, Sequence[str]]) -> Column:
+def _expected_set_violation(src: Column, value: Column, expected: Mapping[str, Sequence[str]],
+                            null_violates: bool = True) -> Column:
+    """Rows of a listed source whose value is outside that source's expected set."""
     cond = F.lit(False)
     for system, allowed in expected.items():
-        cond = cond | ((src == system) & non_standard(value, allowed))
+        outside = non_standard(value, allowed) if null_violates else (value.isNotNull() & ~value.isin(*allowed))
+        cond = cond | ((src == system) & outside)
     return cond
 
 
@@ -227,7 +230,9 @@ def strict_suite(silver: DataFrame, schema: StructType | None = None,
         F.count_if(F.col("APPROVAL_STATUS") == "UNKNOWN").alias("unknown_status"),
         F.count_if(_expected_set_violation(src, F.col("CURRENCY_CODE"), EXPECTED_CURRENCIES))
         .alias("currency_by_source"),
-        F.count_if(_expected_set_violation(src, F.col("PAYMENT_TERMS"), EXPECTED_RAW_TERMS))
+        # A missing currency breaks conversion and counts; missing terms are a
+        # required-field problem, not a normalization one, and do not.
+        F.count_if(_expected_set_violation(src, F.col("PAYMENT_TERMS"), EXPECTED_RAW_TERMS, null_violates=False))
         .alias("raw_terms"),
         *[c.alias(f"__n{i}") for i, c in enumerate(_missing_sources(silver, expected_sources))],
     )

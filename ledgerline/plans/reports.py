@@ -201,8 +201,9 @@ def late_arrivals(spark: SparkSession, tables: str) -> DataFrame:
                                   F.col(spec.event_time).alias("event_time"))
         for spec in SOURCES
     ])
-    lags = broadcast_if_small(lh.read("source_feeds").select(
-        F.col("source_system").alias("__system"), "max_lag_minutes").dropDuplicates(["__system"]))
+    feeds = lh.read("source_feeds")
+    lags = broadcast_if_small(feeds.groupBy(F.col("source_system").alias("__system"))
+                              .agg(F.min("max_lag_minutes").alias("max_lag_minutes")), bounded_by=feeds)
     joined = landed.join(lags, landed["SOURCE_SYSTEM"] == lags["__system"], "left")
     delay = micros_between(F.col("event_time"), F.col("loaded_at"))
     late = F.coalesce(delay > F.col("max_lag_minutes").cast("bigint") * MICROS_PER_MINUTE, F.lit(False))
