@@ -4,9 +4,9 @@ One streaming query reads the four Bronze feeds (new Parquet files only),
 conforms them to Silver and hands each micro-batch to ``foreachBatch``:
 
 * SAP, Oracle and Workday rows are never retracted, so they are appended;
-* Baan rows are merged with the stored Baan survivors and reduced again to
-  the newest row per invoice reference, so a newer resend replaces the
-  stored row and a late, older one does not.
+* Baan rows go to a keyed log whose reading keeps the newest row per invoice
+  reference, so a newer resend replaces the earlier row and a late, older
+  one does not (see :class:`ledgerline.streaming.state.LatestPerKey`).
 
 No watermark is used: the feeds have no bound on lateness and no row may be
 dropped for it. After all input is processed the stored table equals the
@@ -28,7 +28,7 @@ from ledgerline.operators.lookups import convert_currency
 from ledgerline.plans.gold import enrich, high_value_flag
 from ledgerline.schemas import GOLD_COLUMNS, SILVER_SCHEMA
 from ledgerline.sources.specs import BAAN, SOURCES, STRICT
-from ledgerline.streaming.state import AppendLog, Versions
+from ledgerline.streaming.state import AppendLog, LatestPerKey, Versions
 from ledgerline.tables import Lakehouse
 
 # Baan's resend rule on Silver columns: newest CREATED_AT (NULL newest), then highest id.
@@ -62,11 +62,11 @@ class CurrentTable:
     def __init__(self, lh: Lakehouse, job: str, schema: StructType):
         root = lh.state_dir(job)
         self.appended = AppendLog(lh.spark, f"{root}/appended", schema)
-        self.baan = Versions(lh.spark, f"{root}/baan", schema)
+        self.baan = LatestPerKey(lh.spark, f"{root}/baan", schema, newest_baan)
         self.schema = schema
 
     def read(self) -> DataFrame:
-        return self.appended.read().unionByName(self.baan.latest())
+        return self.appended.read().unionByName(self.baan.read())
 
     def apply(self, batch: DataFrame, batch_id: int,
               transform: Callable[[DataFrame], DataFrame] | None = None) -> None:
@@ -74,14 +74,16 @@ class CurrentTable:
         rows = rows.persist()
         try:
             self.appended.write(rows.where(F.col("SOURCE_SYSTEM") != BAAN.system), batch_id)
-            baan_new = rows.where(F.col("SOURCE_SYSTEM") == BAAN.system)
-            if baan_new.limit(1).count():
-                merged = self.baan.latest_before(batch_id).unionByName(baan_new)
-                self.baan.write(keep_latest(merged, SILVER_LATEST_PER, SILVER_LATEST_BY), batch_id)
+            self.baan.apply(rows.where(F.col("SOURCE_SYSTEM") == BAAN.system), batch_id)
         finally:
             rows.unpersist()
 
 
+def newest_baan(rows: DataFrame) -> DataFrame:
+    """Baan's resend rule applied to Silver-form rows."""
+    return keep_latest(rows, SILVER_LATEST_PER, SILVER_LATEST_BY)
+
+
 def refresh(lh: Lakehouse, job: str, schema: StructType,
             transform: Callable[[DataFrame], DataFrame] | None = None,
             max_files_per_trigger: int | None = None) -> CurrentTable:
@@ -142,7 +144,7 @@ def high_value_stream_counts(spark: SparkSession, tables: str,
     lh = Lakehouse(spark, tables)
     root = lh.state_dir("high_value_stream_counts")
     running = Versions(spark, f"{root}/running", COUNT_SCHEMA)
-    baan = Versions(spark, f"{root}/baan", SILVER_SCHEMA)
+    baan = LatestPerKey(spark, f"{root}/baan", SILVER_SCHEMA, newest_baan)
     result = Versions(spark, f"{root}/result", COUNT_SCHEMA)
 
     def flagged(rows: DataFrame) -> DataFrame:
@@ -157,11 +159,9 @@ def high_value_stream_counts(spark: SparkSession, tables: str,
                 .groupBy("SOURCE_SYSTEM", "invoice_month") \
                 .agg(*[F.sum(c).cast("bigint").alias(c) for c in ("invoices", "high_value", "unpriced")])
             running.write(totals, batch_id)
-            survivors = keep_latest(
-                baan.latest_before(batch_id).unionByName(batch.where(F.col("SOURCE_SYSTEM") == BAAN.system)),
-                SILVER_LATEST_PER, SILVER_LATEST_BY)
-            baan.write(survivors, batch_id)
-            current = running.latest().unionByName(monthly_counts(flagged(baan.latest())))
+            baan.apply(batch.where(F.col("SOURCE_SYSTEM") == BAAN.system), batch_id)
+            # Baan's counts follow its current survivors, so a superseded resend stops counting.
+            current = running.latest().unionByName(monthly_counts(flagged(baan.read())))
             result.write(current, batch_id)
         finally:
             batch.unpersist()

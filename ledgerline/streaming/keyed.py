@@ -1,9 +1,11 @@
 """Streams that keep one current row per key: Baan resends and the SAP change feed.
 
-The current rows live in a stored table that each micro-batch replaces with
-``newest(stored rows + batch rows)``. Because the order that picks the newest
-row is total, applying a batch twice, or batches in any order, gives the same
-table; late rows that are older than the stored row change nothing.
+Each micro-batch appends its own newest row per key to a keyed log that is
+folded into a base version every few batches (:class:`LatestPerKey`), so a
+batch costs work in proportion to its size, not to the table's. Because the
+order that picks the newest row is total, applying a batch twice, or batches
+in any order, gives the same rows; late rows older than the current row
+change nothing.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from ledgerline.plans.silver import baan_latest, sap_latest_events
 from ledgerline.schemas import BAAN_BRONZE, SAP_BRONZE
 from ledgerline.sources.specs import BAAN, SAP, STRICT
 from ledgerline.streaming.incremental import run_until_caught_up
-from ledgerline.streaming.state import Versions
+from ledgerline.streaming.state import LatestPerKey
 from ledgerline.tables import Lakehouse
 
 
@@ -24,13 +26,10 @@ def baan_dedup_stream(spark: SparkSession, tables: str, max_files_per_trigger: i
     """Maintain the newest Baan Bronze row per invoice reference as extracts arrive."""
     lh = Lakehouse(spark, tables)
     job = "baan_dedup_stream"
-    survivors = Versions(spark, f"{lh.state_dir(job)}/survivors", BAAN_BRONZE)
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        survivors.write(baan_latest(survivors.latest_before(batch_id).unionByName(batch)), batch_id)
-
-    run_until_caught_up(lh.read_stream(BAAN.table, max_files_per_trigger), lh.checkpoint(job), process, job)
-    return survivors.latest()
+    survivors = LatestPerKey(spark, f"{lh.state_dir(job)}/survivors", BAAN_BRONZE, baan_latest)
+    run_until_caught_up(lh.read_stream(BAAN.table, max_files_per_trigger), lh.checkpoint(job),
+                        survivors.apply, job)
+    return survivors.read()
 
 
 def sap_current_state_stream(spark: SparkSession, tables: str,
@@ -42,11 +41,10 @@ def sap_current_state_stream(spark: SparkSession, tables: str,
     """
     lh = Lakehouse(spark, tables)
     job = "sap_current_state_stream"
-    events = Versions(spark, f"{lh.state_dir(job)}/winning_events", SAP_BRONZE)
+    events = LatestPerKey(spark, f"{lh.state_dir(job)}/winning_events", SAP_BRONZE, winning_events)
+    run_until_caught_up(lh.read_stream(SAP.table, max_files_per_trigger), lh.checkpoint(job), events.apply, job)
+    return conform(events.read().where(F.col("cdc_op") != F.lit("D")), SAP, STRICT)
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        merged = events.latest_before(batch_id).unionByName(batch)
-        events.write(sap_latest_events(merged).select(*SAP_BRONZE.fieldNames()), batch_id)
 
-    run_until_caught_up(lh.read_stream(SAP.table, max_files_per_trigger), lh.checkpoint(job), process, job)
-    return conform(events.latest().where(F.col("cdc_op") != F.lit("D")), SAP, STRICT)
+def winning_events(events: DataFrame) -> DataFrame:
+    return sap_latest_events(events).select(*SAP_BRONZE.fieldNames())

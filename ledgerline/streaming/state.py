@@ -7,10 +7,14 @@ counts once Spark's job commit has written its ``_SUCCESS`` marker.
 
 * :class:`AppendLog` - rows that are never retracted; one folder per batch.
 * :class:`Versions` - a table replaced per batch; one folder per version.
+* :class:`LatestPerKey` - the newest row per key: an append log of reduced
+  batches, folded into a base version every few batches.
 """
 
 from __future__ import annotations
 
+from typing import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -74,3 +78,47 @@ class Versions:
     def write(self, df: DataFrame, batch_id: int) -> None:
         df.select(*self.schema.fieldNames()).write.mode("overwrite") \
             .parquet(f"{self.path}/{_PREFIX}{batch_id}")
+
+
+class LatestPerKey:
+    """The newest row per key, maintained from micro-batches without rewriting the table.
+
+    Each batch appends only its own rows, already reduced to the newest row per
+    key (work proportional to the batch). Every ``compact_every`` batches the
+    log so far is folded into a new base version. Reading reduces the newest
+    base plus the log entries after it. ``reduce`` must pick the newest row by
+    a total order, so folding in any grouping of batches gives the same rows
+    and a replayed batch rewrites exactly what it wrote before.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType,
+                 reduce: Callable[[DataFrame], DataFrame], compact_every: int = 24):
+        self.spark, self.schema, self.reduce = spark, schema, reduce
+        self.compact_every = compact_every
+        self.log = AppendLog(spark, f"{path}/log", schema)
+        self.bases = Versions(spark, f"{path}/base", schema)
+
+    def _fold(self, upto: int | None) -> DataFrame:
+        """Newest rows per key as of batch ``upto`` (all batches when None).
+
+        A base written by batch ``upto`` itself is not used, so a replayed
+        compaction rebuilds its base from the same inputs instead of reading it.
+        """
+        bases = [b for b in _committed_batches(self.spark, self.bases.path) if upto is None or b < upto]
+        base_id = bases[-1] if bases else -1
+        logs = [b for b in _committed_batches(self.spark, self.log.path)
+                if b > base_id and (upto is None or b <= upto)]
+        parts = [self.bases._read(base_id if bases else None)]
+        if logs:
+            parts.append(self.log._read(logs))
+        rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+        return self.reduce(rows).select(*self.schema.fieldNames()) if logs else rows
+
+    def apply(self, rows: DataFrame, batch_id: int) -> None:
+        self.log.write(self.reduce(rows), batch_id)
+        if (batch_id + 1) % self.compact_every == 0:
+            self.bases.write(self._fold(batch_id), batch_id)
+
+    def read(self) -> DataFrame:
+        """The current newest row per key."""
+        return self._fold(None)

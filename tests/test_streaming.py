@@ -121,6 +121,7 @@ def test_late_resends_and_replays(spark, scratch_dir):
         [_silver_row("R1", "BAN-1", t - dt.timedelta(hours=1)), _silver_row(None, "BAN-8", None)],
         [_silver_row("R1", "BAN-3", t), _silver_row("R2", "BAN-4", None)],
     ]
+    table.baan.compact_every = 2  # fold the log into a base after the second batch
     for i, rows in enumerate(batches):
         df = spark.createDataFrame(rows, SILVER_SCHEMA)
         table.apply(df, i)
@@ -138,3 +139,17 @@ def test_baan_dedup_laws(spark, sf01):
                                   .orderBy(F.rand(3)).repartition(5))
     assert _rows(twice) == _rows(once)
     assert _rows(shuffled) == _rows(once)
+
+
+def test_keyed_log_with_compaction_equals_batch(spark, sf01, scratch_dir):
+    from ledgerline.plans.silver import baan_latest
+    from ledgerline.streaming.state import LatestPerKey
+
+    rows = spark.read.schema(BAAN_BRONZE).parquet(f"{sf01}/baan_ap_invoices.parquet")
+    batches = rows.randomSplit([1.0] * 7, seed=11)
+    log = LatestPerKey(spark, scratch_dir + "/keyed", BAAN_BRONZE, baan_latest, compact_every=3)
+    for i, batch in enumerate(batches):
+        log.apply(batch, i)
+        if i == 5:
+            log.apply(batch, i)  # replay after a compaction
+    assert _rows(log.read()) == _rows(silver.baan_latest(rows))
