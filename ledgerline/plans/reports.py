@@ -521,3 +521,28 @@ def vendor_entity_resolution(spark: SparkSession, tables: str) -> DataFrame:
     sizes = components.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
     return nodes.join(components, "node").join(sizes, "component").select(
         "SOURCE_SYSTEM", "VENDOR_ID", F.col("component").alias("component_id"), "component_size")
+
+
+DEFAULT_FORECAST_WEEKS = 13
+
+
+def cash_requirements_forecast(spark: SparkSession, tables: str, as_of: str = DEFAULT_AGING_AS_OF,
+                               weeks: int = DEFAULT_FORECAST_WEEKS) -> DataFrame:
+    """Amounts falling due per week over the next ``weeks`` weeks, per source and currency.
+
+    Input: Gold rows with ``as_of <= DUE_DATE < as_of + 7 * weeks`` days. Weeks start on
+    Monday. ``amount`` is in the invoice currency, ``amount_usd`` sums the priced rows,
+    ``approved_usd`` only the approved ones, ``unpriced`` counts rows without a USD amount.
+    """
+    day = F.lit(as_of).cast("date")
+    gold = gold_frame(Lakehouse(spark, tables)).where(
+        (F.col("DUE_DATE") >= day) & (F.col("DUE_DATE") < F.date_add(day, 7 * weeks)))
+    approved = F.col("APPROVAL_STATUS") == "APPROVED"
+    return gold.groupBy("SOURCE_SYSTEM", F.date_trunc("week", F.col("DUE_DATE")).cast("date").alias("due_week"),
+                        "CURRENCY_CODE").agg(
+        F.count(F.lit(1)).alias("invoices"),
+        F.sum("INVOICE_AMOUNT").cast("decimal(28,2)").alias("amount"),
+        F.sum("AMOUNT_USD").cast("decimal(28,2)").alias("amount_usd"),
+        F.sum(F.when(approved, F.col("AMOUNT_USD"))).cast("decimal(28,2)").alias("approved_usd"),
+        F.count_if(F.col("AMOUNT_USD").isNull()).alias("unpriced"),
+    )
