@@ -258,22 +258,22 @@ def column_profile(spark: SparkSession, tables: str) -> DataFrame:
 def duplicate_payment_suspects(spark: SparkSession, tables: str) -> DataFrame:
     """Invoice groups with the same vendor name, date, amount and currency under different ids.
 
-    Rows are first reduced to their distinct (exact name, date, amount,
-    currency, source, id) combinations; the name UDF runs on that reduced
-    frame, with no join, before the final grouping by normalized name.
+    The name UDF runs map-side on each row; one grouped aggregation collects
+    the distinct (source, id) pairs per group, combining partially before the
+    shuffle so a busy vendor's repeated invoices shrink early.
     """
     silver = silver_frame(spark, tables).where(
         F.col("VENDOR_NAME").isNotNull() & F.col("INVOICE_DATE").isNotNull()
         & F.col("INVOICE_AMOUNT").isNotNull() & F.col("CURRENCY_CODE").isNotNull())
     keys = ["INVOICE_DATE", "INVOICE_AMOUNT", "CURRENCY_CODE"]
-    reduced = silver.select("VENDOR_NAME", *keys, "SOURCE_SYSTEM", "INVOICE_ID").distinct()
-    keyed = reduced.withColumn("vendor_name_norm", normalize_name(F.col("VENDOR_NAME")))
-    ref = F.concat(F.col("SOURCE_SYSTEM"), F.lit(":"), F.coalesce(F.col("INVOICE_ID"), F.lit("")))
-    grouped = keyed.groupBy("vendor_name_norm", *keys).agg(
-        F.count_distinct(F.struct("SOURCE_SYSTEM", "INVOICE_ID")).alias("invoice_count"),
-        F.array_sort(F.collect_set(ref)).alias("invoice_refs"),
-    )
-    return grouped.where(F.col("invoice_count") >= 2)
+    keyed = silver.select(normalize_name(F.col("VENDOR_NAME")).alias("vendor_name_norm"), *keys,
+                          F.struct("SOURCE_SYSTEM", "INVOICE_ID").alias("pair"))
+    grouped = keyed.groupBy("vendor_name_norm", *keys).agg(F.collect_set("pair").alias("pairs"))
+    refs = F.transform("pairs", lambda p: F.concat(p["SOURCE_SYSTEM"], F.lit(":"),
+                                                   F.coalesce(p["INVOICE_ID"], F.lit(""))))
+    return grouped.where(F.size("pairs") >= 2).select(
+        "vendor_name_norm", *keys, F.size("pairs").cast("bigint").alias("invoice_count"),
+        F.array_sort(refs).alias("invoice_refs"))
 
 
 def vendor_name_consistency(spark: SparkSession, tables: str) -> DataFrame:
@@ -284,7 +284,7 @@ def vendor_name_consistency(spark: SparkSession, tables: str) -> DataFrame:
     return keyed.groupBy("SOURCE_SYSTEM", "VENDOR_ID").agg(
         F.count(F.lit(1)).alias("name_count"),
         F.array_sort(F.collect_list("VENDOR_NAME")).alias("variants"),
-        F.count_distinct("vendor_name_norm").alias("normalized_count"),
+        F.size(F.collect_set("vendor_name_norm")).cast("bigint").alias("normalized_count"),
     ).where(F.col("name_count") >= 2)
 
 
