@@ -2,8 +2,11 @@
 
 Spark has no Unicode NFKC normalization or full case folding built in, so this
 is a vectorized (Arrow-batched) pandas UDF: NFKC, case folding, trimming and
-collapsing of inner white space. Callers apply it to distinct names where they
-can, which keeps the Python work far below one call per invoice.
+collapsing of inner white space.
+
+The UDF's function is built inside :func:`_normalizer`, so it is shipped to the
+Python workers by value and the workers need only the standard library and
+pandas, not this package.
 """
 
 from __future__ import annotations
@@ -23,6 +26,19 @@ def normalize_name_text(name: str) -> str:
     return _SPACES.sub(" ", folded).strip()
 
 
-@F.pandas_udf(StringType())
-def normalize_name(names: pd.Series) -> pd.Series:
-    return names.map(normalize_name_text, na_action="ignore")
+def _normalizer():
+    import re as _re
+    import unicodedata as _unicodedata
+
+    spaces = _re.compile(r"\s+")
+
+    def one(name: str) -> str:
+        return spaces.sub(" ", _unicodedata.normalize("NFKC", name).casefold()).strip()
+
+    def normalize(names: pd.Series) -> pd.Series:
+        return names.map(one, na_action="ignore")
+
+    return normalize
+
+
+normalize_name = F.pandas_udf(_normalizer(), StringType())
