@@ -58,12 +58,17 @@ def read_baan_bronze(lh: Lakehouse) -> DataFrame:
     return lh.spark.read.schema(_stored_schema()).parquet(path).select(*BAAN_COLUMNS)
 
 
+MANIFEST = "baan_bronze_deliveries"
+MANIFEST_SCHEMA = StructType([StructField(DELIVERY, StringType()), StructField(DELIVERY_DROP, LongType())])
+
+
 def stored_deliveries(lh: Lakehouse) -> DataFrame:
-    """``(delivery, delivery_drop_id)`` of every delivery already in Baan Bronze."""
-    path = baan_bronze_dir(lh)
-    if not path_exists(lh.spark, path):
-        return lh.spark.createDataFrame([], "delivery string, delivery_drop_id bigint")
-    return lh.spark.read.schema(_stored_schema()).parquet(path).select(DELIVERY, DELIVERY_DROP).distinct()
+    """``(delivery, delivery_drop_id)`` of every delivery already in Baan Bronze.
+
+    Read from a small manifest with one row per delivery, so deciding what is
+    new never scans the Bronze rows themselves.
+    """
+    return lh.store.read(MANIFEST, MANIFEST_SCHEMA)
 
 
 def append_to_bronze(lh: Lakehouse, parsed: DataFrame, seed: DataFrame | None = None) -> DataFrame:
@@ -82,6 +87,11 @@ def append_to_bronze(lh: Lakehouse, parsed: DataFrame, seed: DataFrame | None =
                             F.lit(SEED_DELIVERY).alias(DELIVERY)).unionByName(valid)
     fresh = valid.join(stored, [DELIVERY, DELIVERY_DROP], "left_anti")
     write_deliveries(fresh, path)
+    # Record the deliveries only after their rows are committed; a crash in
+    # between makes the next run rewrite the same partitions, which is harmless.
+    written = fresh.select(DELIVERY, DELIVERY_DROP).distinct()
+    manifest = stored.join(written.select(DELIVERY), DELIVERY, "left_anti").unionByName(written)
+    lh.store.replace(manifest, MANIFEST)
     return read_baan_bronze(lh)
 
 
