@@ -207,7 +207,8 @@ def _verdicts(rows: DataFrame) -> DataFrame:
                        (F.col("violations") == 0).alias("passed"))
 
 
-def _missing_sources(silver: DataFrame, expected: Sequence[str]) -> list[Column]:
+def _rows_per_source(expected: Sequence[str]) -> list[Column]:
+    """Row count of each expected source, for spotting a feed without rows."""
     return [F.count_if(F.col("SOURCE_SYSTEM") == s) for s in expected]
 
 
@@ -234,7 +235,7 @@ def strict_suite(silver: DataFrame, schema: StructType | None = None,
         # required-field problem, not a normalization one, and do not.
         F.count_if(_expected_set_violation(src, F.col("PAYMENT_TERMS"), EXPECTED_RAW_TERMS, null_violates=False))
         .alias("raw_terms"),
-        *[c.alias(f"__n{i}") for i, c in enumerate(_missing_sources(silver, expected_sources))],
+        *[c.alias(f"__n{i}") for i, c in enumerate(_rows_per_source(expected_sources))],
     )
     missing = sum(((F.col(f"__n{i}") == 0).cast("bigint") for i in range(len(expected_sources))),
                   F.lit(0).cast("bigint"))
@@ -268,7 +269,7 @@ def traced_suite(traced: DataFrame, expected_sources: Sequence[str] = SOURCE_SYS
         (F.countDistinct(F.when(off_currency, currency))
          + F.max(currency.isNull()).cast("bigint")).alias("currency_codes"),
         F.count_if(F.col("INVOICE_ID").isNull() | F.col("SOURCE_SYSTEM").isNull()).alias("null_keys"),
-        *[c.alias(f"__n{i}") for i, c in enumerate(_missing_sources(traced, expected_sources))],
+        *[c.alias(f"__n{i}") for i, c in enumerate(_rows_per_source(expected_sources))],
     )
     missing = sum(((F.col(f"__n{i}") == 0).cast("bigint") for i in range(len(expected_sources))),
                   F.lit(0).cast("bigint"))

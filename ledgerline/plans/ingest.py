@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from ledgerline.operators import checks
+from ledgerline.operators.lookups import broadcast_if_small
 from ledgerline.plans.gold import gold_frame, publish_gold
 from ledgerline.plans.reports import source_freshness_frame
 from ledgerline.plans.silver import bronze_tables, build_silver, publish_silver
 from ledgerline.schemas import BAAN_BRONZE, SILVER_SCHEMA
 from ledgerline.sources import csv_drops
 from ledgerline.sources.specs import BAAN, STRICT
-from ledgerline.operators.lookups import broadcast_if_small
 from ledgerline.tables import Lakehouse, path_exists
 
 DELIVERY = "delivery"
@@ -33,65 +36,62 @@ def baan_bronze_dir(lh: Lakehouse) -> str:
 
 
 DELIVERY_DROP = "delivery_drop_id"
+RUN = "run"
+MANIFEST = "baan_bronze_deliveries"
+MANIFEST_SCHEMA = StructType([StructField(DELIVERY, StringType()), StructField(DELIVERY_DROP, LongType()),
+                              StructField(RUN, StringType())])
 
 
-def write_deliveries(rows: DataFrame, path: str) -> None:
-    """Write Baan Bronze rows partitioned by delivery, replacing only the deliveries present.
+def _stored_schema() -> StructType:
+    return StructType(BAAN_BRONZE.fields + [StructField(DELIVERY_DROP, LongType()),
+                                            StructField(RUN, StringType()), StructField(DELIVERY, StringType())])
 
-    A replay of a delivery overwrites its own partition; other deliveries are
-    never rewritten.
-    """
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(DELIVERY).parquet(path))
 
+def stored_deliveries(lh: Lakehouse) -> DataFrame:
+    """``(delivery, delivery_drop_id, run)`` of every delivery in Baan Bronze.
 
-def _stored_schema() -> StructType:
-    return StructType(BAAN_BRONZE.fields + [StructField(DELIVERY_DROP, LongType()),
-                                            StructField(DELIVERY, StringType())])
+    A small manifest with one row per delivery: deciding what is new, and
+    which run folder holds a delivery's current rows, never scans Bronze rows.
+    """
+    return lh.store.read(MANIFEST, MANIFEST_SCHEMA)
 
 
 def read_baan_bronze(lh: Lakehouse) -> DataFrame:
-    """The stored Baan Bronze table (its 17 columns), or an empty one before the first append."""
+    """The stored Baan Bronze table (its 17 columns): each delivery's rows from its current run."""
     path = baan_bronze_dir(lh)
+    manifest = stored_deliveries(lh)
     if not path_exists(lh.spark, path):
         return lh.spark.createDataFrame([], BAAN_BRONZE)
-    return lh.spark.read.schema(_stored_schema()).parquet(path).select(*BAAN_COLUMNS)
-
-
-MANIFEST = "baan_bronze_deliveries"
-MANIFEST_SCHEMA = StructType([StructField(DELIVERY, StringType()), StructField(DELIVERY_DROP, LongType())])
-
-
-def stored_deliveries(lh: Lakehouse) -> DataFrame:
-    """``(delivery, delivery_drop_id)`` of every delivery already in Baan Bronze.
-
-    Read from a small manifest with one row per delivery, so deciding what is
-    new never scans the Bronze rows themselves.
-    """
-    return lh.store.read(MANIFEST, MANIFEST_SCHEMA)
+    rows = lh.spark.read.schema(_stored_schema()).option("basePath", path).parquet(path)
+    current = broadcast_if_small(manifest.select(RUN, DELIVERY))
+    return rows.join(current, [RUN, DELIVERY], "left_semi").select(*BAAN_COLUMNS)
 
 
 def append_to_bronze(lh: Lakehouse, parsed: DataFrame, seed: DataFrame | None = None) -> DataFrame:
     """Append parsed deliveries (one delivery per source file) to the stored Baan Bronze.
 
-    Only deliveries that are not stored yet are written: a file seen before is
-    skipped, and a later re-delivery of it replaces just its own partition.
-    The Bronze rows the feed landed before (``seed``) form one more delivery.
+    Only deliveries that are not stored yet are written, into a new run folder;
+    files are never overwritten or deleted. A later re-delivery of a file is
+    written again and the manifest then points at it, so it replaces the
+    earlier copy instead of adding to it. The Bronze rows the feed landed
+    before (``seed``) form one more delivery.
     """
-    path = baan_bronze_dir(lh)
     stored = broadcast_if_small(stored_deliveries(lh))
     valid = csv_drops.valid_records(parsed, keep_drop_id=True).select(
         *BAAN_COLUMNS, F.col("drop_id").alias(DELIVERY_DROP), F.col("source_file").alias(DELIVERY))
     if seed is not None:
         valid = seed.select(*BAAN_COLUMNS, F.lit(0).cast("bigint").alias(DELIVERY_DROP),
                             F.lit(SEED_DELIVERY).alias(DELIVERY)).unionByName(valid)
-    fresh = valid.join(stored, [DELIVERY, DELIVERY_DROP], "left_anti")
-    write_deliveries(fresh, path)
-    # Record the deliveries only after their rows are committed; a crash in
-    # between makes the next run rewrite the same partitions, which is harmless.
-    written = fresh.select(DELIVERY, DELIVERY_DROP).distinct()
-    manifest = stored.join(written.select(DELIVERY), DELIVERY, "left_anti").unionByName(written)
-    lh.store.replace(manifest, MANIFEST)
+    fresh = valid.join(stored.select(DELIVERY, DELIVERY_DROP), [DELIVERY, DELIVERY_DROP], "left_anti")
+    if fresh.limit(1).count():
+        run = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        fresh.write.mode("errorifexists").partitionBy(DELIVERY) \
+            .parquet(f"{baan_bronze_dir(lh)}/{RUN}={run}")
+        # The manifest moves to the new run only after its rows are committed; a
+        # crash in between leaves an unreferenced folder and the next run writes again.
+        written = fresh.select(DELIVERY, DELIVERY_DROP).distinct().withColumn(RUN, F.lit(run))
+        manifest = stored.join(written.select(DELIVERY), DELIVERY, "left_anti").unionByName(written)
+        lh.store.replace(manifest, MANIFEST)
     return read_baan_bronze(lh)
 
 

@@ -24,7 +24,6 @@ SCHEMA_LISTING = StructType([
 ])
 
 
-
 def check_row_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Silver rows per source, to confirm that every feed is flowing."""
     return checks.check_row_counts(silver_frame(spark, tables))

@@ -9,7 +9,6 @@ and the register of processed files that later batches consult.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from ledgerline.operators.lookups import broadcast_if_small

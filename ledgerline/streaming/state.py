@@ -1,9 +1,11 @@
 """Stored tables that streaming jobs update once per micro-batch.
 
 Both kinds are keyed by the micro-batch id, which Structured Streaming keeps
-stable across restarts: a replayed batch rewrites exactly the folder it wrote
-before, so replays and restarts neither lose nor duplicate rows. A folder only
-counts once Spark's job commit has written its ``_SUCCESS`` marker.
+stable across restarts, and a replayed batch produces the same rows. Every
+write goes to a new attempt folder under its batch (nothing is overwritten or
+deleted); an attempt counts once Spark's job commit has written its
+``_SUCCESS`` marker, and readers take one committed attempt per batch, so
+replays and restarts neither lose nor duplicate rows.
 
 * :class:`AppendLog` - rows that are never retracted; one folder per batch.
 * :class:`Versions` - a table replaced per batch; one folder per version.
@@ -13,6 +15,8 @@ counts once Spark's job commit has written its ``_SUCCESS`` marker.
 
 from __future__ import annotations
 
+import time
+import uuid
 from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,14 +27,28 @@ from ledgerline.tables import list_children, path_exists
 _PREFIX = "batch_id="
 
 
+def _attempt(spark: SparkSession, path: str, batch: int) -> str | None:
+    """The first committed attempt folder of ``batch``, if any."""
+    folder = f"{path}/{_PREFIX}{batch}"
+    for name in sorted(list_children(spark, folder)):
+        if name.startswith("attempt=") and path_exists(spark, f"{folder}/{name}/_SUCCESS"):
+            return f"{folder}/{name}"
+    return None
+
+
 def _committed_batches(spark: SparkSession, path: str) -> list[int]:
     batches = []
     for name in list_children(spark, path):
-        if name.startswith(_PREFIX) and path_exists(spark, f"{path}/{name}/_SUCCESS"):
+        if name.startswith(_PREFIX) and _attempt(spark, path, int(name[len(_PREFIX):])):
             batches.append(int(name[len(_PREFIX):]))
     return sorted(batches)
 
 
+def _write_attempt(df: DataFrame, path: str, batch_id: int) -> None:
+    attempt = f"attempt={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    df.write.mode("errorifexists").parquet(f"{path}/{_PREFIX}{batch_id}/{attempt}")
+
+
 class AppendLog:
     """Append-only rows, one committed folder per micro-batch."""
 
@@ -38,8 +56,7 @@ class AppendLog:
         self.spark, self.path, self.schema = spark, path.rstrip("/"), schema
 
     def write(self, df: DataFrame, batch_id: int) -> None:
-        df.select(*self.schema.fieldNames()).write.mode("overwrite") \
-            .parquet(f"{self.path}/{_PREFIX}{batch_id}")
+        _write_attempt(df.select(*self.schema.fieldNames()), self.path, batch_id)
 
     def read(self) -> DataFrame:
         return self._read(_committed_batches(self.spark, self.path))
@@ -51,7 +68,7 @@ class AppendLog:
     def _read(self, batches: list[int]) -> DataFrame:
         if not batches:
             return self.spark.createDataFrame([], self.schema)
-        paths = [f"{self.path}/{_PREFIX}{b}" for b in batches]
+        paths = [_attempt(self.spark, self.path, b) for b in batches]
         return self.spark.read.schema(self.schema).parquet(*paths)
 
 
@@ -64,7 +81,7 @@ class Versions:
     def _read(self, batch: int | None) -> DataFrame:
         if batch is None:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(f"{self.path}/{_PREFIX}{batch}")
+        return self.spark.read.schema(self.schema).parquet(_attempt(self.spark, self.path, batch))
 
     def latest_before(self, batch_id: int) -> DataFrame:
         """The version a batch builds on: the newest one written by an earlier batch."""
@@ -76,8 +93,7 @@ class Versions:
         return self._read(batches[-1] if batches else None)
 
     def write(self, df: DataFrame, batch_id: int) -> None:
-        df.select(*self.schema.fieldNames()).write.mode("overwrite") \
-            .parquet(f"{self.path}/{_PREFIX}{batch_id}")
+        _write_attempt(df.select(*self.schema.fieldNames()), self.path, batch_id)
 
 
 class LatestPerKey:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+import os
 import datetime as dt
 import io
 import re
@@ -161,3 +162,32 @@ def test_bronze_append_is_idempotent(spark, sf01):
     seed = spark.read.parquet(f"{sf01}/baan_ap_invoices.parquet").count()
     valid = ingest.baan_csv_ingest(spark, sf01).count()
     assert n == seed + valid
+
+
+def test_redelivery_replaces_and_rerun_adds_nothing(spark, scratch_dir):
+    import pyarrow as pa
+
+    from ledgerline.schemas import BAAN_BRONZE
+
+    folder = f"{scratch_dir}/bronze"
+    os.makedirs(folder)
+    pq.write_table(pa.Table.from_pylist([], schema=pa.schema([
+        (f.name, {"string": pa.string(), "date": pa.date32(), "decimal(18,2)": pa.decimal128(18, 2),
+                  "timestamp_ntz": pa.timestamp("us")}[f.dataType.simpleString()]) for f in BAAN_BRONZE.fields])),
+        f"{folder}/baan_ap_invoices.parquet")
+    ts = dt.datetime(2025, 1, 3, 2, 0)
+
+    def land(drops):
+        pq.write_table(pa.Table.from_pylist(drops, schema=pa.schema([
+            ("drop_id", pa.int64()), ("file_name", pa.string()), ("arrived_at", pa.timestamp("us")),
+            ("content", pa.string())])), f"{folder}/baan_csv_drops.parquet")
+
+    first = {"drop_id": 1, "file_name": "a.csv", "arrived_at": ts, "content": GOOD}
+    land([first])
+    once = _rows(ingest.bronze_append(spark, folder))
+    assert _rows(ingest.bronze_append(spark, folder)) == once
+    # The same file delivered again, later: its rows are replaced, not added.
+    land([first, {"drop_id": 2, "file_name": "a.csv", "arrived_at": ts + dt.timedelta(days=1), "content": GOOD}])
+    after = ingest.bronze_append(spark, folder)
+    assert after.count() == sum(once.values())
+    assert {r.loaded_at for r in after.collect()} == {ts + dt.timedelta(days=1)}
