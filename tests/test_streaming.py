@@ -61,6 +61,21 @@ def split_tables(scratch_dir):
     return target, rounds
 
 
+@pytest.fixture()
+def split_odd_tables(scratch_dir):
+    target = Path(scratch_dir) / "odd_bronze"
+    rounds = split_copy(data_root() / "odd", target, parts=2, seed=3)
+    return target, rounds
+
+
+def test_silver_incremental_on_odd_rows(spark, split_odd_tables):
+    target, rounds = split_odd_tables
+    for r in rounds:
+        deliver(target, r)
+        streamed = incremental.silver_incremental(spark, str(target), max_files_per_trigger=2)
+    assert _rows(streamed) == _rows(silver.silver_frame(spark, str(target)))
+
+
 def test_silver_incremental_equals_batch_across_restarts(spark, split_tables):
     target, rounds = split_tables
     deliver(target, rounds[0])
