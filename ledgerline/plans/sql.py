@@ -14,8 +14,7 @@ from pathlib import Path
 
 _HERE = Path(__file__).parent
 # Derived relations a statement may use, each defined by its own file.
-_DERIVED = ("silver_strict", "silver_traced", "rates_resolved", "gold_fx", "flag_high_value",
-            "gold_invoices")
+_DERIVED = ("silver_strict", "silver_traced", "gold_fx", "flag_high_value", "gold_invoices")
 
 
 def available() -> list[str]:
