@@ -36,12 +36,11 @@ def _attempt(spark: SparkSession, path: str, batch: int) -> str | None:
     return None
 
 
-def _committed_batches(spark: SparkSession, path: str) -> list[int]:
-    batches = []
-    for name in list_children(spark, path):
-        if name.startswith(_PREFIX) and _attempt(spark, path, int(name[len(_PREFIX):])):
-            batches.append(int(name[len(_PREFIX):]))
-    return sorted(batches)
+def _committed_batches(spark: SparkSession, path: str, after: int = -1, upto: int | None = None) -> list[int]:
+    """Batch ids in ``(after, upto]`` with a committed attempt; one listing plus a check per batch."""
+    ids = sorted(int(n[len(_PREFIX):]) for n in list_children(spark, path) if n.startswith(_PREFIX))
+    wanted = [b for b in ids if b > after and (upto is None or b <= upto)]
+    return [b for b in wanted if _attempt(spark, path, b)]
 
 
 def _write_attempt(df: DataFrame, path: str, batch_id: int) -> None:
@@ -63,7 +62,7 @@ class AppendLog:
 
     def read_before(self, batch_id: int) -> DataFrame:
         """Rows written by batches before ``batch_id``: what a replay of it saw the first time."""
-        return self._read([b for b in _committed_batches(self.spark, self.path) if b < batch_id])
+        return self._read(_committed_batches(self.spark, self.path, upto=batch_id - 1))
 
     def _read(self, batches: list[int]) -> DataFrame:
         if not batches:
@@ -83,14 +82,21 @@ class Versions:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(_attempt(self.spark, self.path, batch))
 
+    def _newest(self, upto: int | None) -> int | None:
+        """The newest committed version up to ``upto``, checking from the newest down."""
+        ids = sorted((int(n[len(_PREFIX):]) for n in list_children(self.spark, self.path) if n.startswith(_PREFIX)),
+                     reverse=True)
+        for b in ids:
+            if (upto is None or b <= upto) and _attempt(self.spark, self.path, b):
+                return b
+        return None
+
     def latest_before(self, batch_id: int) -> DataFrame:
         """The version a batch builds on: the newest one written by an earlier batch."""
-        earlier = [b for b in _committed_batches(self.spark, self.path) if b < batch_id]
-        return self._read(earlier[-1] if earlier else None)
+        return self._read(self._newest(batch_id - 1))
 
     def latest(self) -> DataFrame:
-        batches = _committed_batches(self.spark, self.path)
-        return self._read(batches[-1] if batches else None)
+        return self._read(self._newest(None))
 
     def write(self, df: DataFrame, batch_id: int) -> None:
         _write_attempt(df.select(*self.schema.fieldNames()), self.path, batch_id)
@@ -120,11 +126,11 @@ class LatestPerKey:
         A base written by batch ``upto`` itself is not used, so a replayed
         compaction rebuilds its base from the same inputs instead of reading it.
         """
-        bases = [b for b in _committed_batches(self.spark, self.bases.path) if upto is None or b < upto]
-        base_id = bases[-1] if bases else -1
-        logs = [b for b in _committed_batches(self.spark, self.log.path)
-                if b > base_id and (upto is None or b <= upto)]
-        parts = [self.bases._read(base_id if bases else None)]
+        newest = self.bases._newest(None if upto is None else upto - 1)
+        base_id = -1 if newest is None else newest
+        # Only the log entries after the newest base are looked at.
+        logs = _committed_batches(self.spark, self.log.path, after=base_id, upto=upto)
+        parts = [self.bases._read(newest)]
         if logs:
             parts.append(self.log._read(logs))
         rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
