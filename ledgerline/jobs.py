@@ -6,7 +6,21 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.plans import gold, ingest, insights, lookback, onboarding, quality, reports, silver
+from ledgerline.plans import (
+    feeds,
+    gold,
+    history,
+    ingest,
+    insights,
+    lookback,
+    onboarding,
+    profiling,
+    quality,
+    reconciliation,
+    silver,
+    spend,
+    vendors,
+)
 from ledgerline.streaming import csv_stream, incremental, keyed
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -47,24 +61,24 @@ JOBS: dict[str, Job] = {
     "csv_drop_stream_ingest": csv_stream.csv_drop_stream_ingest,
     "csv_drop_stream_quarantine": csv_stream.quarantined,
     # reports
-    "bronze_silver_reconciliation": reports.bronze_silver_reconciliation,
-    "status_crosswalk": reports.status_crosswalk, "silver_change_impact": reports.silver_change_impact,
-    "invoice_history": reports.invoice_history, "source_freshness": reports.source_freshness,
-    "late_arrivals": reports.late_arrivals, "baan_resend_summary": reports.baan_resend_summary,
-    "column_profile": reports.column_profile, "vendor_name_consistency": reports.vendor_name_consistency,
-    "duplicate_payment_suspects": reports.duplicate_payment_suspects,
-    "terms_due_date_mismatch": reports.terms_due_date_mismatch,
-    "po_coverage_by_source": reports.po_coverage_by_source, "currency_mix_by_source": reports.currency_mix_by_source,
-    "approval_cycle_time": reports.approval_cycle_time, "monthly_spend_usd": reports.monthly_spend_usd,
-    "top_vendors_by_spend": reports.top_vendors_by_spend, "unmapped_gl_accounts": reports.unmapped_gl_accounts,
-    "unmapped_cost_centers": reports.unmapped_cost_centers, "high_value_by_vendor": reports.high_value_by_vendor,
-    "open_payables_aging": reports.open_payables_aging, "approx_distinct_vendors": reports.approx_distinct_vendors,
-    "approx_amount_quantiles": reports.approx_amount_quantiles,
-    "approx_frequent_vendors": reports.approx_frequent_vendors,
-    "cross_source_number_collisions": reports.cross_source_number_collisions,
-    "company_code_breakdown": reports.company_code_breakdown, "unpriced_invoices": reports.unpriced_invoices,
-    "vendor_dimension": reports.vendor_dimension, "vendor_entity_resolution": reports.vendor_entity_resolution,
-    "cash_requirements_forecast": reports.cash_requirements_forecast,
+    "bronze_silver_reconciliation": reconciliation.bronze_silver_reconciliation,
+    "status_crosswalk": reconciliation.status_crosswalk, "silver_change_impact": reconciliation.silver_change_impact,
+    "invoice_history": history.invoice_history, "source_freshness": feeds.source_freshness,
+    "late_arrivals": feeds.late_arrivals, "baan_resend_summary": feeds.baan_resend_summary,
+    "column_profile": profiling.column_profile, "vendor_name_consistency": vendors.vendor_name_consistency,
+    "duplicate_payment_suspects": vendors.duplicate_payment_suspects,
+    "terms_due_date_mismatch": profiling.terms_due_date_mismatch,
+    "po_coverage_by_source": profiling.po_coverage_by_source, "currency_mix_by_source": spend.currency_mix_by_source,
+    "approval_cycle_time": feeds.approval_cycle_time, "monthly_spend_usd": spend.monthly_spend_usd,
+    "top_vendors_by_spend": spend.top_vendors_by_spend, "unmapped_gl_accounts": profiling.unmapped_gl_accounts,
+    "unmapped_cost_centers": profiling.unmapped_cost_centers, "high_value_by_vendor": spend.high_value_by_vendor,
+    "open_payables_aging": spend.open_payables_aging, "approx_distinct_vendors": vendors.approx_distinct_vendors,
+    "approx_amount_quantiles": spend.approx_amount_quantiles,
+    "approx_frequent_vendors": vendors.approx_frequent_vendors,
+    "cross_source_number_collisions": profiling.cross_source_number_collisions,
+    "company_code_breakdown": profiling.company_code_breakdown, "unpriced_invoices": spend.unpriced_invoices,
+    "vendor_dimension": vendors.vendor_dimension, "vendor_entity_resolution": vendors.vendor_entity_resolution,
+    "cash_requirements_forecast": spend.cash_requirements_forecast,
     "amount_anomaly_scores": insights.amount_anomaly_scores,
     "gl_account_suggestion": insights.gl_account_suggestion,
 }

@@ -12,7 +12,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from ledgerline.operators import checks
 from ledgerline.operators.lookups import broadcast_if_small
 from ledgerline.plans.gold import gold_frame, publish_gold
-from ledgerline.plans.reports import source_freshness_frame
+from ledgerline.plans.feeds import source_freshness_frame
 from ledgerline.plans.silver import bronze_tables, build_silver, publish_silver
 from ledgerline.schemas import BAAN_BRONZE, SILVER_SCHEMA
 from ledgerline.sources import csv_drops

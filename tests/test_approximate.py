@@ -8,7 +8,7 @@ from collections import defaultdict
 import pytest
 
 from conftest import data_root
-from ledgerline.plans import reports, silver
+from ledgerline.plans import silver, spend, vendors
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
@@ -28,10 +28,10 @@ def test_distinct_vendors_within_five_percent(spark, case):
         exact[(r["SOURCE_SYSTEM"], _month(r["INVOICE_DATE"]))]
         if r["VENDOR_ID"] is not None:
             exact[(r["SOURCE_SYSTEM"], _month(r["INVOICE_DATE"]))].add(r["VENDOR_ID"])
-    got = {(r.SOURCE_SYSTEM, r.month): r.approx_vendors for r in reports.approx_distinct_vendors(spark, tables).collect()}
+    got = {(r.SOURCE_SYSTEM, r.month): r.approx_vendors for r in vendors.approx_distinct_vendors(spark, tables).collect()}
     assert set(got) == set(exact)
-    for key, vendors in exact.items():
-        assert abs(got[key] - len(vendors)) <= 0.05 * len(vendors), key
+    for key, ids in exact.items():
+        assert abs(got[key] - len(ids)) <= 0.05 * len(ids), key
 
 
 def test_quantiles_within_rank_bounds(spark, case):
@@ -40,7 +40,7 @@ def test_quantiles_within_rank_bounds(spark, case):
     for r in rows:
         if r["INVOICE_AMOUNT"] is not None:
             groups[(r["SOURCE_SYSTEM"], r["CURRENCY_CODE"])].append(float(r["INVOICE_AMOUNT"]))
-    result = {(r.SOURCE_SYSTEM, r.CURRENCY_CODE): r for r in reports.approx_amount_quantiles(spark, tables).collect()}
+    result = {(r.SOURCE_SYSTEM, r.CURRENCY_CODE): r for r in spend.approx_amount_quantiles(spark, tables).collect()}
     assert set(result) == set(groups)
     for key, values in groups.items():
         values.sort()
@@ -59,10 +59,10 @@ def test_frequent_vendors_criteria(spark, case):
     for r in rows:
         if r["VENDOR_ID"] is not None:
             counts[r["SOURCE_SYSTEM"]][r["VENDOR_ID"]] += 1
-    got = {(r.SOURCE_SYSTEM, r.VENDOR_ID): r.approx_share for r in reports.approx_frequent_vendors(spark, tables).collect()}
-    for source, vendors in counts.items():
-        total = sum(vendors.values())
-        for vendor, n in vendors.items():
+    got = {(r.SOURCE_SYSTEM, r.VENDOR_ID): r.approx_share for r in vendors.approx_frequent_vendors(spark, tables).collect()}
+    for source, per_vendor in counts.items():
+        total = sum(per_vendor.values())
+        for vendor, n in per_vendor.items():
             share = n / total
             if share >= 0.01:
                 assert abs(got[(source, vendor)] - share) <= 0.001

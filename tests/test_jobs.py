@@ -6,7 +6,10 @@ import inspect
 
 from ledgerline import jobs
 from ledgerline.__main__ import main
-from ledgerline.plans import gold, ingest, insights, lookback, onboarding, quality, reports, silver
+from ledgerline.plans import (
+    feeds, gold, history, ingest, insights, lookback, onboarding, profiling, quality, reconciliation,
+    silver, spend, vendors,
+)
 from ledgerline.streaming import csv_stream, incremental, keyed
 
 
@@ -15,7 +18,8 @@ HELPERS = {"silver_frame", "stored_silver"}
 
 
 def test_every_public_job_is_listed():
-    modules = [gold, ingest, insights, lookback, onboarding, quality, reports, silver, csv_stream, incremental, keyed]
+    modules = [feeds, gold, history, ingest, insights, lookback, onboarding, profiling, quality, reconciliation,
+               silver, spend, vendors, csv_stream, incremental, keyed]
     listed = set(jobs.JOBS.values())
     for module in modules:
         for name, fn in inspect.getmembers(module, inspect.isfunction):

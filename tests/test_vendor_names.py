@@ -10,7 +10,7 @@ import pytest
 
 from conftest import data_root
 from ledgerline.functions.text import normalize_name_text
-from ledgerline.plans import reports, silver
+from ledgerline.plans import silver, vendors
 
 
 def norm(name: str) -> str:
@@ -48,7 +48,7 @@ def test_duplicate_payment_suspects(spark, case):
             refs = tuple(sorted(f"{s}:{i if i is not None else ''}" for s, i in pairs))
             want[(*key, len(pairs), refs)] += 1
     got = Counter((r.vendor_name_norm, r.INVOICE_DATE, r.INVOICE_AMOUNT, r.CURRENCY_CODE, r.invoice_count,
-                   tuple(r.invoice_refs)) for r in reports.duplicate_payment_suspects(spark, tables).collect())
+                   tuple(r.invoice_refs)) for r in vendors.duplicate_payment_suspects(spark, tables).collect())
     assert got == want
 
 
@@ -61,7 +61,7 @@ def test_vendor_name_consistency(spark, case):
     want = Counter((s, v, len(n), tuple(sorted(n)), len({norm(x) for x in n}))
                    for (s, v), n in names.items() if len(n) >= 2)
     got = Counter((r.SOURCE_SYSTEM, r.VENDOR_ID, r.name_count, tuple(r.variants), r.normalized_count)
-                  for r in reports.vendor_name_consistency(spark, tables).collect())
+                  for r in vendors.vendor_name_consistency(spark, tables).collect())
     assert got == want
 
 
@@ -97,5 +97,5 @@ def test_vendor_entity_resolution(spark, case):
         for node in group:
             want[node] = (smallest, len(group))
     got = {f"{r.SOURCE_SYSTEM}:{r.VENDOR_ID}": (r.component_id, r.component_size)
-           for r in reports.vendor_entity_resolution(spark, tables).collect()}
+           for r in vendors.vendor_entity_resolution(spark, tables).collect()}
     assert got == want
