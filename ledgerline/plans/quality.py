@@ -89,13 +89,13 @@ def check_contract(spark: SparkSession, tables: str) -> DataFrame:
     return checks.check_contract(silver_frame(spark, tables))
 
 
-def stored_schema_listing(lh: Lakehouse, name: str, contract: list[str]) -> list[tuple]:
-    """Columns of the stored table ``name``: contract columns in order, then any others."""
+def stored_schema_listing(lh: Lakehouse, name: str, declared: list[str]) -> list[tuple]:
+    """Columns of the stored table ``name``: declared columns in their order, then any others."""
     path = lh.store.current_path(name)
     stored = lh.spark.read.parquet(path).schema
     by_name = {f.name: f for f in stored.fields}
-    ordered = [by_name[c] for c in contract if c in by_name]
-    ordered += [f for f in stored.fields if f.name not in contract]
+    ordered = [by_name[c] for c in declared if c in by_name]
+    ordered += [f for f in stored.fields if f.name not in declared]
     return checks.schema_listing(StructType(ordered))
 
 

@@ -88,7 +88,7 @@ DECLARED = {
     "source_column_map": SOURCE_COLUMN_MAP,
 }
 
-# Silver columns in contract order with their types.
+# Silver columns in their declared order, with their types.
 SILVER_FIELDS = [
     ("INVOICE_ID", S), ("INVOICE_NUMBER", S), ("VENDOR_ID", S), ("VENDOR_NAME", S),
     ("INVOICE_DATE", D), ("DUE_DATE", D), ("INVOICE_AMOUNT", AMOUNT), ("CURRENCY_CODE", S),
