@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators.lookups import broadcast_if_small, convert_currency, unique_entries
 from ledgerline.plans.silver import silver_frame
-from ledgerline.tables import Lakehouse
+from ledgerline.tables import Lakehouse, checkpoint_root
 
 # Robust z-scores above this are flagged (a common cut-off for median/MAD scores).
 ANOMALY_CUTOFF = 3.5
@@ -25,12 +25,15 @@ def amount_scores(priced: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """
     keys = ["SOURCE_SYSTEM", "VENDOR_ID"]
     amount = F.col("AMOUNT_USD").cast("double")
+    checkpoint_root(priced.sparkSession)
+    # Per-vendor statistics are checkpointed, so checking their size before the
+    # broadcast does not compute them a second time.
     stats = priced.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("peer_invoices"),
-        F.percentile_approx(amount, 0.5, accuracy).alias("median_usd"))
+        F.percentile_approx(amount, 0.5, accuracy).alias("median_usd")).checkpoint()
     with_median = priced.join(broadcast_if_small(stats), keys)
     spread = with_median.groupBy(*keys).agg(
-        F.percentile_approx(F.abs(amount - F.col("median_usd")), 0.5, accuracy).alias("mad_usd"))
+        F.percentile_approx(F.abs(amount - F.col("median_usd")), 0.5, accuracy).alias("mad_usd")).checkpoint()
     scored = with_median.join(broadcast_if_small(spread), keys)
     z = F.abs(amount - F.col("median_usd")) / (F.lit(MAD_TO_SIGMA) * F.col("mad_usd"))
     score = F.when((F.col("peer_invoices") >= MIN_PEERS) & (F.col("mad_usd") > 0), z)

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from ledgerline.functions.text import normalize_name
 from ledgerline.functions.timeparts import month_start
 from ledgerline.operators.graph import connected_components
-from ledgerline.operators.lookups import broadcast_if_small
 from ledgerline.plans.silver import silver_frame
 
 
@@ -77,8 +76,9 @@ def approx_frequent_vendors(spark: SparkSession, tables: str, min_share: float =
     """
     silver = silver_frame(spark, tables).where(F.col("VENDOR_ID").isNotNull())
     per_vendor = silver.groupBy("SOURCE_SYSTEM", "VENDOR_ID").agg(F.count(F.lit(1)).alias("n"))
-    totals = broadcast_if_small(per_vendor.groupBy(F.col("SOURCE_SYSTEM").alias("__system"))
-                                .agg(F.sum("n").alias("total")))
+    # One row per source system: bounded by the configured feeds, so broadcast directly.
+    totals = F.broadcast(per_vendor.groupBy(F.col("SOURCE_SYSTEM").alias("__system"))
+                         .agg(F.sum("n").alias("total")))
     joined = per_vendor.join(totals, per_vendor["SOURCE_SYSTEM"] == totals["__system"])
     share = F.col("n").cast("double") / F.col("total").cast("double")
     return joined.select("SOURCE_SYSTEM", "VENDOR_ID", share.alias("approx_share")) \
