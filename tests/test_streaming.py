@@ -121,6 +121,7 @@ def test_csv_stream_equals_batch_ingest(spark, split_tables):
 
 
 def _silver_row(number, invoice_id, created):
+    """A made-up Baan Silver row for the test."""
     values = {f.name: None for f in SILVER_SCHEMA.fields}
     values.update(INVOICE_ID=invoice_id, INVOICE_NUMBER=number, SOURCE_SYSTEM="BAAN", CREATED_AT=created,
                   APPROVAL_STATUS="APPROVED")
