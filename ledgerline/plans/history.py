@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.status import normalized_status
+from ledgerline.operators.lookups import broadcast_if_small
 from ledgerline.plans.silver import bronze_tables
 from ledgerline.sources.specs import SAP, SOURCES, STRICT
-from ledgerline.tables import Lakehouse
+from ledgerline.tables import Lakehouse, checkpoint_root
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -39,22 +40,85 @@ def history_versions(bronze: dict[str, DataFrame]) -> DataFrame:
     return _union(frames)
 
 
-def build_history(bronze: dict[str, DataFrame]) -> DataFrame:
-    """One row per invoice version with its validity interval.
+VERSION_KEY = ["SOURCE_SYSTEM", "INVOICE_KEY"]
+VERSION_ORDER = ["valid_from", "INVOICE_ID", "seq", "row_text"]
+# Keys with more Bronze rows than this are numbered across several tasks.
+HOT_KEY_ROWS = 1_000_000
+OUTPUT = ["SOURCE_SYSTEM", "INVOICE_KEY", "version_no", "INVOICE_ID", "valid_from", "valid_to",
+          "is_current", "is_deleted", "APPROVAL_STATUS", "INVOICE_AMOUNT"]
 
-    Repartitioning by the version key once lets both the removal of exact
-    repeats and the window reuse the same partitioning: a single shuffle.
+
+def _number_by_key(versions: DataFrame) -> DataFrame:
+    """Number versions with one window per key.
+
+    Repartitioning by the key once lets both the removal of exact repeats and
+    the window reuse the same partitioning: a single shuffle.
     """
-    versions = history_versions(bronze).repartition("SOURCE_SYSTEM", "INVOICE_KEY")
-    distinct = versions.dropDuplicates(["SOURCE_SYSTEM", "INVOICE_KEY", "row_text"])
-    w = Window.partitionBy("SOURCE_SYSTEM", "INVOICE_KEY").orderBy("valid_from", "INVOICE_ID", "seq", "row_text")
-    numbered = distinct.withColumn("version_no", F.row_number().over(w).cast("int")) \
-        .withColumn("valid_to", F.lead("valid_from").over(w))
-    return numbered.select(
-        "SOURCE_SYSTEM", "INVOICE_KEY", "version_no", "INVOICE_ID", "valid_from", "valid_to",
+    distinct = versions.repartition(*VERSION_KEY).dropDuplicates([*VERSION_KEY, "row_text"])
+    w = Window.partitionBy(*VERSION_KEY).orderBy(*VERSION_ORDER)
+    return distinct.select(
+        "*", F.row_number().over(w).cast("int").alias("version_no"),
+        F.lead("valid_from").over(w).alias("valid_to"),
         F.lead("INVOICE_KEY").over(w).isNull().alias("is_current"),
-        "is_deleted", "APPROVAL_STATUS", "INVOICE_AMOUNT",
+    ).select(*OUTPUT)
+
+
+def _number_by_range(versions: DataFrame, ranges: int | None = None) -> DataFrame:
+    """Number versions of very large keys without putting a whole key in one task.
+
+    Rows are range-partitioned on (key, version order), so a large key spans
+    several consecutive partitions. Each (key, partition) slice is numbered by
+    its own window; a small table of slices (row count, first start time)
+    gives each slice its offset and the start of the next slice, which closes
+    the last interval of a slice. Only the rows of large keys take this path.
+    """
+    distinct = versions.dropDuplicates([*VERSION_KEY, "row_text"])
+    ordered = distinct.repartitionByRange(ranges, *VERSION_KEY, *VERSION_ORDER) if ranges \
+        else distinct.repartitionByRange(*VERSION_KEY, *VERSION_ORDER)
+    sliced = ordered.withColumn("__slice", F.spark_partition_id())
+    local = Window.partitionBy(*VERSION_KEY, "__slice").orderBy(*VERSION_ORDER)
+    # Slices and their offsets must come from one materialization of the range
+    # partitioning, so the numbered rows are checkpointed before both uses.
+    checkpoint_root(versions.sparkSession)
+    numbered = sliced.select("*", F.row_number().over(local).alias("__rn"),
+                             F.lead("valid_from").over(local).alias("__next")).checkpoint()
+    slices = numbered.groupBy(*VERSION_KEY, "__slice").agg(
+        F.count(F.lit(1)).alias("__rows"), F.min("valid_from").alias("__first"))
+    across = Window.partitionBy(*VERSION_KEY).orderBy("__slice")
+    slices = slices.select(
+        *VERSION_KEY, "__slice",
+        F.coalesce(F.sum("__rows").over(across.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+        .alias("__offset"),
+        F.lead("__first").over(across).alias("__next_slice_start"),
     )
+    joined = numbered.join(broadcast_if_small(slices), [*VERSION_KEY, "__slice"])
+    return joined.select(
+        "*", (F.col("__offset") + F.col("__rn")).cast("int").alias("version_no"),
+        F.coalesce("__next", "__next_slice_start").alias("valid_to"),
+        (F.col("__next").isNull() & F.col("__next_slice_start").isNull()).alias("is_current"),
+    ).select(*OUTPUT)
+
+
+def number_versions(versions: DataFrame, hot_key_rows: int = HOT_KEY_ROWS, ranges: int | None = None) -> DataFrame:
+    """One row per distinct version with its number and validity interval.
+
+    Keys holding more than ``hot_key_rows`` rows are found with a cheap,
+    partially aggregated count and numbered by :func:`_number_by_range`; all
+    other keys use the one-shuffle window of :func:`_number_by_key`.
+    """
+    sizes = versions.groupBy(*VERSION_KEY).agg(F.count(F.lit(1)).alias("__rows"))
+    hot = sizes.where(F.col("__rows") > hot_key_rows).select(*VERSION_KEY)
+    if not hot.limit(1).count():
+        return _number_by_key(versions)
+    hot = broadcast_if_small(hot)
+    normal = _number_by_key(versions.join(hot, VERSION_KEY, "left_anti"))
+    large = _number_by_range(versions.join(hot, VERSION_KEY, "left_semi"), ranges)
+    return normal.unionByName(large)
+
+
+def build_history(bronze: dict[str, DataFrame], hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """One row per invoice version with its validity interval."""
+    return number_versions(history_versions(bronze), hot_key_rows)
 
 
 def invoice_history(spark: SparkSession, tables: str) -> DataFrame:
