@@ -157,8 +157,9 @@ class BacktrackingEncoder:
                 parts.append(np.array([self.special[part]], np.uint32).tobytes())
                 continue
             words = self.words.findall(lower_case(unicodedata.normalize("NFC", part)))
-            for word in set(words) - self.known.keys():
-                self.known[word] = self.encode_word(word).tobytes()
+            for word in set(words):
+                if word not in self.known:
+                    self.known[word] = self.encode_word(word).tobytes()
             parts.extend(map(self.known.__getitem__, words))
         return np.frombuffer(b"".join(parts), np.uint32)
 

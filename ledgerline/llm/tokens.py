@@ -33,7 +33,7 @@ class PieceEncoder:
 
     def encode(self, text: str | None) -> bytes:
         pieces = PIECE.findall(text or "")
-        new = list(set(pieces) - self.known.keys())
+        new = [piece for piece in set(pieces) if piece not in self.known]
         if new:
             if len(self.known) > self.remembered:
                 self.known.clear()
