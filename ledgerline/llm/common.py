@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import uuid
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,3 +36,27 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     """Content of a tokenizer file; ``folder`` defaults to the variable TOKENIZER_DIR."""
     with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:
         return file.read()
+
+
+def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, rows: int) -> DataFrame:
+    """``text`` and ``label`` of at most ``rows`` labelled documents that are not held out.
+
+    The documents are those with the smallest hashes of their ids: the same ones in every
+    run, spread evenly over the table.
+    """
+    chosen = labels.where(~held_out() & F.col(label).isin(0, 1)).groupBy("doc_id").agg(
+        F.max(label).cast("int").alias("label")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
+    return documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "label")
+
+
+def logistic_fit(x: np.ndarray, y: np.ndarray, ridge: float = 1e-2, steps: int = 50) -> np.ndarray:
+    """Intercept and weights of a logistic regression, by Newton's method with a small ridge penalty."""
+    x = np.column_stack([np.ones(len(x)), x])
+    w, penalty = np.zeros(x.shape[1]), ridge * np.eye(x.shape[1])
+    for _ in range(steps if len(x) else 0):
+        p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
+        step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + penalty, x.T @ (p - y) + penalty @ w)
+        w = w - np.clip(step, -5, 5)
+        if np.abs(step).max() < 1e-6:
+            break
+    return w
