@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 
-from ledgerline.llm import toxicity
+from ledgerline.llm import quality, toxicity
 from ledgerline.llm.common import read_table
 from ledgerline.llm.toxicity import Lexicon, one_edit_away, quoted, spelling_trie
 
@@ -80,3 +81,40 @@ def test_toxicity_on_held_out_documents(spark, sf01):
     rows = toxicity.score_toxicity(spark, sf01).collect()
     assert len(rows) == read_table(spark, sf01, "documents").count()
     assert held_out_accuracy(rows, read_table(spark, sf01, "labels"), "toxic") >= 0.93
+
+
+def test_quality_on_held_out_documents(spark, sf01):
+    rows = quality.score_quality(spark, sf01).collect()
+    assert len(rows) == read_table(spark, sf01, "documents").count()
+    assert held_out_accuracy(rows, read_table(spark, sf01, "labels"), "quality") >= 0.95
+
+
+def test_features_of_single_texts():
+    texts = ["Ab ab, ab ab", "A1!|#\nx", "", " \n", "né " * 300_000]
+    found = quality.TextFeatures()([text.encode() for text in texts])
+    one, two = (dict(zip(quality.FEATURES, row)) for row in found[:2])
+    assert one["repeated words"] == 1 / 4 and one["different words"] == 3 / 4 and one["capitals"] == 1 / 12
+    assert all(two[name] == 1 / 7 for name in ("capitals", "digits", "exclamations", "bars", "other signs"))
+    assert two["lines"] == 1 / 2 and not found[2].any() and found[4][8] > 0.99
+    assert np.allclose(found, [quality.TextFeatures()([text.encode()])[0] for text in texts])
+
+
+def test_model_learns_curves_and_interactions():
+    rng = np.random.default_rng(1)
+    x = rng.uniform(-1, 1, (6000, 4))
+    y = ((np.abs(x[:, 0]) < 0.4) | (x[:, 1] * x[:, 2] > 0.1)).astype(float)
+    model = quality.AdditiveModel(x[:4000], y[:4000])
+    assert (1, 2) in model.pairs
+    assert ((model.score(x[4000:]) >= 0.5) == y[4000:]).mean() > 0.93
+
+
+def test_quality_of_odd_rows(spark):
+    documents = spark.createDataFrame(
+        [(k, "calm words in a row of text" if k % 2 else "LOUD!! WORDS!! LOUD!!", "x") for k in range(80)]
+        + [(80, None, "x"), (81, "", "x"), (1, "calm words in a row of text", "x")], "doc_id long, text string, text_quality string")
+    labels = spark.createDataFrame([(k, k % 2) for k in range(60)] + [(3, None), (None, 1)], "doc_id long, quality int")
+    rows = quality.quality_scores(documents, labels).collect()
+    assert len(rows) == 83 and all(0 <= r["text_quality"] <= 1 for r in rows)
+    assert all((r["text_quality"] > 0.7) == (r["doc_id"] % 2 == 1) for r in rows if r["doc_id"] < 80)
+    assert {r["text_quality"] for r in quality.quality_scores(documents, labels.limit(0)).collect()} == {0.5}
+    assert quality.quality_scores(documents.limit(0), labels).count() == 0
