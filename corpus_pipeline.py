@@ -45,8 +45,8 @@ def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document, that with the smallest id, of each group of near-duplicates. Repeated rows go too."""
     kept = near_texts.near_texts(docs).where("kept").select("doc_id").distinct()
-    with_id = docs.where("doc_id is not null").dropDuplicates(["doc_id"]).join(kept, "doc_id", "left_semi")
-    return with_id.unionByName(docs.where("doc_id is null"))
+    with_id = docs.join(kept.where("doc_id is not null"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return with_id.select(*docs.columns).unionByName(docs.where("doc_id is null"))
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
