@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.plans import (
+    current,
     feeds,
     gold,
     history,
@@ -33,6 +34,7 @@ JOBS: dict[str, Job] = {
     "baan_dedup": silver.baan_dedup, "sap_current_state": silver.sap_current_state,
     "source_gate": silver.source_gate, "silver_as_of": silver.silver_as_of,
     "bronze_lookback": lookback.bronze_lookback,
+    "current_invoices": current.current_invoices, "incomplete_invoices": current.incomplete_invoices,
     # checks
     "check_row_counts": quality.check_row_counts, "check_required": quality.check_required,
     "check_status_distribution": quality.check_status_distribution,

@@ -109,7 +109,7 @@ def convert_currency(df: DataFrame, rates: DataFrame, keep_match_info: bool = Fa
         & (F.col("i.INVOICE_DATE") < F.col("x.range_to")),
         "left",
     )
-    rate = F.col("x.rate_to_usd")
+    rate = F.when(F.col("i.INVOICE_AMOUNT").isNotNull(), F.col("x.rate_to_usd"))
     out = [F.col(f"i.{c}") for c in cols] + [
         rate.alias("RATE_TO_USD"),
         usd_amount(F.col("i.INVOICE_AMOUNT"), rate).alias("AMOUNT_USD"),

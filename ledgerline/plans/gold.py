@@ -26,10 +26,6 @@ from ledgerline.tables import Lakehouse
 HIGH_VALUE_USD = 500_000  # invoices above this USD equivalent need manual review
 
 
-class LookupRejected(ValueError):
-    """A lookup table would multiply or lose invoices."""
-
-
 def high_value_flag(amount_usd: Column, threshold: int = HIGH_VALUE_USD) -> Column:
     """True above ``threshold`` USD, false at or below it, NULL without a USD amount."""
     return amount_usd > F.lit(threshold).cast("decimal(18,2)")
@@ -60,17 +56,8 @@ def _fmt(d: Column) -> Column:
     return F.date_format(d, "yyyy-MM-dd")
 
 
-def lookup_problems(rates: DataFrame, accounts: DataFrame, centers: DataFrame,
-                    collapse_exact_copies: bool = False) -> DataFrame:
-    """Duplicate keys, overlapping rate ranges and gaps in rate coverage, one row each.
-
-    With ``collapse_exact_copies`` rows repeated exactly are counted once, which
-    is how the joins treat them.
-    """
-    def prep(df: DataFrame) -> DataFrame:
-        return df.distinct() if collapse_exact_copies else df
-
-    rates, accounts, centers = prep(rates), prep(accounts), prep(centers)
+def lookup_problems(rates: DataFrame, accounts: DataFrame, centers: DataFrame) -> DataFrame:
+    """Duplicate keys, overlapping rate ranges and gaps in rate coverage, one row each."""
 
     def dupes(df: DataFrame, table: str, keys: list[Column]) -> DataFrame:
         return (
@@ -113,20 +100,6 @@ def lookup_problems(rates: DataFrame, accounts: DataFrame, centers: DataFrame,
         .unionByName(overlaps).unionByName(gaps)
 
 
-def require_valid_lookups(rates: DataFrame, accounts: DataFrame, centers: DataFrame) -> None:
-    """Raise :class:`LookupRejected` when a lookup has conflicting keys or overlapping ranges.
-
-    Exact copies of a row are harmless (they are collapsed before joining);
-    coverage gaps only leave invoices unpriced and are reported, not rejected.
-    """
-    blocking = lookup_problems(rates, accounts, centers, collapse_exact_copies=True) \
-        .where(F.col("problem") != "gap")
-    found = blocking.limit(20).collect()
-    if found:
-        raise LookupRejected("lookup tables rejected: " + "; ".join(
-            f"{r.table_name} {r.problem} {r.key_value} ({r.n})" for r in found))
-
-
 def lookup_table_validation(spark: SparkSession, tables: str) -> DataFrame:
     """Problems in the rate, account and cost-center lookups that would multiply or lose invoices."""
     lh = Lakehouse(spark, tables)
@@ -135,15 +108,12 @@ def lookup_table_validation(spark: SparkSession, tables: str) -> DataFrame:
 
 # --- queries -----------------------------------------------------------------------------------
 
-def gold_frame(lh: Lakehouse, silver: DataFrame | None = None, strict_lookups: bool = False) -> DataFrame:
+def gold_frame(lh: Lakehouse, silver: DataFrame | None = None) -> DataFrame:
     """Gold rows over ``silver`` (default: strict Silver from the Bronze folder).
 
-    Conflicting lookup entries never reach the joins (they count as unmapped);
-    with ``strict_lookups`` they stop the build instead.
+    Conflicting lookup entries never reach the joins; they count as unmapped.
     """
     rates, accounts, centers = lh.read("fx_rates"), lh.read("gl_account_map"), lh.read("cost_center_map")
-    if strict_lookups:
-        require_valid_lookups(rates, accounts, centers)
     if silver is None:
         silver = build_silver(bronze_tables(lh), STRICT)
     return enrich(silver, rates, accounts, centers)

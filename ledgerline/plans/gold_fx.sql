@@ -1,5 +1,5 @@
 SELECT s.*,
-       CASE WHEN r.n = 1 THEN r.rate END AS RATE_TO_USD,
+       CASE WHEN s.INVOICE_AMOUNT IS NOT NULL AND r.n = 1 THEN r.rate END AS RATE_TO_USD,
        CAST(round(s.INVOICE_AMOUNT * CASE WHEN r.n = 1 THEN r.rate END, 2) AS DECIMAL(18, 2)) AS AMOUNT_USD
 FROM silver_strict s
 LEFT JOIN LATERAL (

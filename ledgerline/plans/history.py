@@ -18,6 +18,10 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+# Times in full, so that versions less than a millisecond apart stay different.
+WHOLE_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+
+
 def history_versions(bronze: dict[str, DataFrame]) -> DataFrame:
     """Every distinct Bronze row as a version of its invoice key, before numbering."""
     frames = []
@@ -25,7 +29,7 @@ def history_versions(bronze: dict[str, DataFrame]) -> DataFrame:
         raw = bronze[spec.table]
         key = spec.latest_per[0] if spec.latest_per else spec.id_column
         vtime = spec.event_time
-        fingerprint = F.to_json(F.struct(*[F.col(c) for c in raw.columns]))
+        fingerprint = F.to_json(F.struct(*raw.columns), WHOLE_TIMES)
         frames.append(raw.select(
             F.lit(spec.system).alias("SOURCE_SYSTEM"),
             F.col(key).cast("string").alias("INVOICE_KEY"),
@@ -44,6 +48,8 @@ VERSION_KEY = ["SOURCE_SYSTEM", "INVOICE_KEY"]
 VERSION_ORDER = ["valid_from", "INVOICE_ID", "seq", "row_text"]
 # Keys with more Bronze rows than this are numbered across several tasks.
 HOT_KEY_ROWS = 1_000_000
+# Keys that are looked at as possibly that large.
+FREQUENT_KEYS = 1000
 OUTPUT = ["SOURCE_SYSTEM", "INVOICE_KEY", "version_no", "INVOICE_ID", "valid_from", "valid_to",
           "is_current", "is_deleted", "APPROVAL_STATUS", "INVOICE_AMOUNT"]
 
@@ -102,15 +108,17 @@ def _number_by_range(versions: DataFrame, ranges: int | None = None) -> DataFram
 def number_versions(versions: DataFrame, hot_key_rows: int = HOT_KEY_ROWS, ranges: int | None = None) -> DataFrame:
     """One row per distinct version with its number and validity interval.
 
-    Keys holding more than ``hot_key_rows`` rows are found with a cheap,
-    partially aggregated count and numbered by :func:`_number_by_range`; all
-    other keys use the one-shuffle window of :func:`_number_by_key`.
+    Keys holding more than ``hot_key_rows`` rows are numbered by :func:`_number_by_range`, all
+    others by the one-shuffle window of :func:`_number_by_key`. The large keys come from a sketch of
+    frequent items, built without a shuffle of the keys. It can only misjudge which way a key
+    takes; both give the same result.
     """
-    sizes = versions.groupBy(*VERSION_KEY).agg(F.count(F.lit(1)).alias("__rows"))
-    hot = sizes.where(F.col("__rows") > hot_key_rows).select(*VERSION_KEY)
-    if not hot.limit(1).count():
+    frequent = versions.select(F.concat_ws("\0", *VERSION_KEY).alias("key")).agg(
+        F.expr(f"approx_top_k(key, {FREQUENT_KEYS}, {10 * FREQUENT_KEYS})").alias("top"))
+    found = [row["item"].split("\0", 1) for row in frequent.first()["top"] or () if row["count"] > hot_key_rows]
+    if not found:
         return _number_by_key(versions)
-    hot = broadcast_if_small(hot)
+    hot = F.broadcast(versions.sparkSession.createDataFrame(found, [*VERSION_KEY]))
     normal = _number_by_key(versions.join(hot, VERSION_KEY, "left_anti"))
     large = _number_by_range(versions.join(hot, VERSION_KEY, "left_semi"), ranges)
     return normal.unionByName(large)

@@ -14,13 +14,12 @@ from ledgerline.operators.lookups import broadcast_if_small
 from ledgerline.plans.gold import gold_frame, publish_gold
 from ledgerline.plans.feeds import source_freshness_frame
 from ledgerline.plans.silver import bronze_tables, build_silver, publish_silver
-from ledgerline.schemas import BAAN_BRONZE, SILVER_SCHEMA
+from ledgerline.schemas import BAAN_BRONZE
 from ledgerline.sources import csv_drops
 from ledgerline.sources.specs import BAAN, STRICT
 from ledgerline.tables import Lakehouse, path_exists
 
 DELIVERY = "delivery"
-SEED_DELIVERY = "bronze_seed"
 BAAN_COLUMNS = BAAN_BRONZE.fieldNames()
 
 
@@ -44,7 +43,7 @@ MANIFEST_SCHEMA = StructType([StructField(DELIVERY, StringType()), StructField(D
 
 def _stored_schema() -> StructType:
     return StructType(BAAN_BRONZE.fields + [StructField(DELIVERY_DROP, LongType()),
-                                            StructField(RUN, StringType()), StructField(DELIVERY, StringType())])
+                                            StructField(DELIVERY, StringType()), StructField(RUN, StringType())])
 
 
 def stored_deliveries(lh: Lakehouse) -> DataFrame:
@@ -56,37 +55,37 @@ def stored_deliveries(lh: Lakehouse) -> DataFrame:
     return lh.store.read(MANIFEST, MANIFEST_SCHEMA)
 
 
-def read_baan_bronze(lh: Lakehouse) -> DataFrame:
-    """The stored Baan Bronze table (its 17 columns): each delivery's rows from its current run."""
+def stored_csv_rows(lh: Lakehouse) -> DataFrame:
+    """The rows of all CSV deliveries, each from the run that holds its current copy."""
     path = baan_bronze_dir(lh)
-    manifest = stored_deliveries(lh)
     if not path_exists(lh.spark, path):
         return lh.spark.createDataFrame([], BAAN_BRONZE)
     rows = lh.spark.read.schema(_stored_schema()).option("basePath", path).parquet(path)
-    current = broadcast_if_small(manifest.select(RUN, DELIVERY))
+    current = broadcast_if_small(stored_deliveries(lh).select(RUN, DELIVERY))
     return rows.join(current, [RUN, DELIVERY], "left_semi").select(*BAAN_COLUMNS)
 
 
-def append_to_bronze(lh: Lakehouse, parsed: DataFrame, seed: DataFrame | None = None) -> DataFrame:
-    """Append parsed deliveries (one delivery per source file) to the stored Baan Bronze.
+def read_baan_bronze(lh: Lakehouse) -> DataFrame:
+    """Baan Bronze: every row that the feed has landed so far, and the rows of all CSV deliveries."""
+    return lh.read(BAAN.table).select(*BAAN_COLUMNS).unionByName(stored_csv_rows(lh))
+
+
+def append_to_bronze(lh: Lakehouse, parsed: DataFrame) -> DataFrame:
+    """Append parsed deliveries (one delivery per source file) to Baan Bronze and return all of it.
 
     Only deliveries that are not stored yet are written, into a new run folder;
     files are never overwritten or deleted. A later re-delivery of a file is
     written again and the manifest then points at it, so it replaces the
-    earlier copy instead of adding to it. The Bronze rows the feed landed
-    before (``seed``) form one more delivery.
+    earlier copy instead of adding to it. The feed's own rows are read where they
+    land and never copied.
     """
     stored = broadcast_if_small(stored_deliveries(lh))
     valid = csv_drops.valid_records(parsed, keep_drop_id=True).select(
         *BAAN_COLUMNS, F.col("drop_id").alias(DELIVERY_DROP), F.col("source_file").alias(DELIVERY))
-    if seed is not None:
-        valid = seed.select(*BAAN_COLUMNS, F.lit(0).cast("bigint").alias(DELIVERY_DROP),
-                            F.lit(SEED_DELIVERY).alias(DELIVERY)).unionByName(valid)
     fresh = valid.join(stored.select(DELIVERY, DELIVERY_DROP), [DELIVERY, DELIVERY_DROP], "left_anti")
     if fresh.limit(1).count():
         run = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-        fresh.write.mode("errorifexists").partitionBy(DELIVERY) \
-            .parquet(f"{baan_bronze_dir(lh)}/{RUN}={run}")
+        fresh.write.mode("errorifexists").parquet(f"{baan_bronze_dir(lh)}/{RUN}={run}")
         # The manifest moves to the new run only after its rows are committed; a
         # crash in between leaves an unreferenced folder and the next run writes again.
         written = fresh.select(DELIVERY, DELIVERY_DROP).distinct().withColumn(RUN, F.lit(run))
@@ -100,7 +99,7 @@ def baan_csv_ingest(spark: SparkSession, tables: str) -> DataFrame:
     lh = Lakehouse(spark, tables)
     parsed = _parsed(lh)
     lh.store.replace(csv_drops.quarantined_records(parsed), "baan_csv_quarantine")
-    append_to_bronze(lh, parsed, seed=lh.read(BAAN.table))
+    append_to_bronze(lh, parsed)
     return csv_drops.valid_records(parsed)
 
 
@@ -120,7 +119,7 @@ def typed_conform(spark: SparkSession, tables: str) -> DataFrame:
 def bronze_append(spark: SparkSession, tables: str) -> DataFrame:
     """Baan Bronze after appending the parsed nightly deliveries; reruns change nothing."""
     lh = Lakehouse(spark, tables)
-    return append_to_bronze(lh, _parsed(lh), seed=lh.read(BAAN.table))
+    return append_to_bronze(lh, _parsed(lh))
 
 
 def nightly_refresh(spark: SparkSession, tables: str) -> DataFrame:
@@ -132,12 +131,12 @@ def nightly_refresh(spark: SparkSession, tables: str) -> DataFrame:
     lh = Lakehouse(spark, tables)
     parsed = _parsed(lh)
     lh.store.replace(csv_drops.quarantined_records(parsed), "baan_csv_quarantine")
-    baan = append_to_bronze(lh, parsed, seed=lh.read(BAAN.table))
+    baan = append_to_bronze(lh, parsed)
     bronze = bronze_tables(lh)
     bronze[BAAN.table] = baan
     silver = publish_silver(lh, build_silver(bronze, STRICT), STRICT)
     publish_gold(lh, gold_frame(lh, silver=silver))
-    report = checks.strict_suite(silver, SILVER_SCHEMA)
+    report = checks.strict_suite(silver, lh.store.stored_schema("silver_strict"))
     lh.store.replace(report, "check_report_strict")
     lh.store.replace(source_freshness_frame(lh, bronze), "feed_freshness")
     return checks.in_order(lh.store.read("check_report_strict"), checks.STRICT_CHECKS)

@@ -12,31 +12,35 @@ from ledgerline.tables import Lakehouse, checkpoint_root
 # Robust z-scores above this are flagged (a common cut-off for median/MAD scores).
 ANOMALY_CUTOFF = 3.5
 MIN_PEERS = 5
-MAD_TO_SIGMA = 1.4826
+MAD_TO_SIGMA, MEAN_TO_SIGMA = 1.4826, 1.2533
 
 
 def amount_scores(priced: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Robust z-score of each invoice's USD amount within its (source, vendor) peers.
 
-    score = |amount - median| / (1.4826 * MAD), medians by ``percentile_approx``.
-    Vendors with fewer than five priced invoices, or whose amounts barely vary
-    (MAD 0), get no score. Both statistics are grouped aggregations joined back
-    to the invoices; the statistics table has one row per vendor.
+    score = |amount - median| / (1.4826 * MAD), medians by ``percentile_approx``. Where more than
+    half of a vendor's amounts are equal (MAD 0), the mean deviation takes the place of the
+    median one. Every row is returned; the score is NULL for rows without a USD amount or vendor, for
+    vendors with fewer than five priced invoices and for those whose amounts are all equal. Both
+    statistics are grouped aggregations joined back to the invoices, with one row per vendor.
     """
     keys = ["SOURCE_SYSTEM", "VENDOR_ID"]
     amount = F.col("AMOUNT_USD").cast("double")
     checkpoint_root(priced.sparkSession)
     # Per-vendor statistics are checkpointed, so checking their size before the
     # broadcast does not compute them a second time.
-    stats = priced.groupBy(*keys).agg(
+    usable = priced.where(F.col("AMOUNT_USD").isNotNull() & F.col("VENDOR_ID").isNotNull())
+    stats = usable.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("peer_invoices"),
         F.percentile_approx(amount, 0.5, accuracy).alias("median_usd")).checkpoint()
-    with_median = priced.join(broadcast_if_small(stats), keys)
+    with_median = usable.join(broadcast_if_small(stats), keys)
     spread = with_median.groupBy(*keys).agg(
-        F.percentile_approx(F.abs(amount - F.col("median_usd")), 0.5, accuracy).alias("mad_usd")).checkpoint()
-    scored = with_median.join(broadcast_if_small(spread), keys)
-    z = F.abs(amount - F.col("median_usd")) / (F.lit(MAD_TO_SIGMA) * F.col("mad_usd"))
-    score = F.when((F.col("peer_invoices") >= MIN_PEERS) & (F.col("mad_usd") > 0), z)
+        F.percentile_approx(F.abs(amount - F.col("median_usd")), 0.5, accuracy).alias("mad_usd"),
+        F.avg(F.abs(amount - F.col("median_usd"))).alias("mean_deviation")).checkpoint()
+    # Both tables hold a row per vendor, so they are joined first and the invoices once.
+    scored = priced.join(broadcast_if_small(stats.join(spread, keys)), keys, "left")
+    sigma = F.when(F.col("mad_usd") > 0, MAD_TO_SIGMA * F.col("mad_usd")).otherwise(MEAN_TO_SIGMA * F.col("mean_deviation"))
+    score = F.when((F.col("peer_invoices") >= MIN_PEERS) & (sigma > 0), F.abs(amount - F.col("median_usd")) / sigma)
     return scored.select(
         "SOURCE_SYSTEM", "INVOICE_ID", "VENDOR_ID", "INVOICE_DATE", "CURRENCY_CODE", "INVOICE_AMOUNT",
         "AMOUNT_USD", "peer_invoices", "median_usd", "mad_usd", score.alias("anomaly_score"),
@@ -44,28 +48,26 @@ def amount_scores(priced: DataFrame, accuracy: int = 10_000) -> DataFrame:
 
 
 def amount_anomaly_scores(spark: SparkSession, tables: str) -> DataFrame:
-    """How unusual each priced Silver invoice's amount is for its vendor and source."""
+    """How unusual each Silver invoice's amount is for its vendor and source; NULL where that cannot be told."""
     lh = Lakehouse(spark, tables)
-    fx = convert_currency(silver_frame(spark, tables), lh.read("fx_rates"))
-    priced = fx.where(F.col("AMOUNT_USD").isNotNull() & F.col("VENDOR_ID").isNotNull())
-    return amount_scores(priced)
+    return amount_scores(convert_currency(silver_frame(spark, tables), lh.read("fx_rates")))
 
 
 TOKEN_SPLIT = r"[^\p{L}\p{N}]+"
-VENDOR_WEIGHT = 0.5
-TEXT_WEIGHT = 0.5
+VENDOR_WEIGHT, TEXT_WEIGHT, AMOUNT_WEIGHT = 0.4, 0.4, 0.2
 
 
 def suggest_accounts(silver: DataFrame, accounts: DataFrame, top: int = 3) -> DataFrame:
     """Rank unified accounts for each unmapped (source, GL code) by evidence from mapped invoices.
 
-    Two kinds of evidence, each turned into shares per code and mixed:
+    Three kinds of evidence, each turned into shares per code and mixed:
 
     * vendor: a mapped invoice of the same source and vendor votes for its account;
     * text: each description word votes for the accounts of mapped invoices
-      that use it, weighted by inverse document frequency.
+      that use it, weighted by inverse document frequency;
+    * amount: the accounts of mapped invoices of the same source, currency and order of magnitude.
 
-    Everything is aggregated to (code, vendor) and (code, word) counts before
+    Everything is aggregated to (code, vendor), (code, word) and (code, magnitude) counts before
     the joins, so no invoice is paired with another.
     """
     lookup = unique_entries(accounts, ["source_system", "gl_account"], ["unified_account", "account_name"]) \
@@ -84,6 +86,16 @@ def suggest_accounts(silver: DataFrame, accounts: DataFrame, top: int = 3) -> Da
     vendor_votes = code_vendor.join(vendor_share, ["SOURCE_SYSTEM", "VENDOR_ID"]) \
         .groupBy("SOURCE_SYSTEM", "GL_ACCOUNT", "unified_account").agg(F.sum(F.col("m") * F.col("p")).alias("v"))
 
+    def sized(df: DataFrame) -> DataFrame:
+        size = F.floor(2 * F.log10(F.abs(F.col("INVOICE_AMOUNT").cast("double")) + 1)) * F.signum("INVOICE_AMOUNT")
+        return df.where(F.col("INVOICE_AMOUNT").isNotNull()).withColumn("size", size.cast("int"))
+
+    size_keys = ["SOURCE_SYSTEM", "CURRENCY_CODE", "size"]
+    size_share = sized(mapped).groupBy(*size_keys, "unified_account").agg(F.count(F.lit(1)).alias("n")).withColumn(
+        "p", F.col("n") / F.sum("n").over(Window.partitionBy(*size_keys)))
+    amount_votes = sized(unmapped).groupBy(*size_keys, "GL_ACCOUNT").agg(F.count(F.lit(1)).alias("m")).join(size_share, size_keys) \
+        .groupBy("SOURCE_SYSTEM", "GL_ACCOUNT", "unified_account").agg(F.sum(F.col("m") * F.col("p")).alias("v"))
+
     def words(df: DataFrame) -> DataFrame:
         return df.select("*", F.explode(F.array_distinct(
             F.split(F.lower(F.coalesce(F.col("LINE_DESCRIPTION"), F.lit(""))), TOKEN_SPLIT))).alias("word")) \
@@ -104,9 +116,10 @@ def suggest_accounts(silver: DataFrame, accounts: DataFrame, top: int = 3) -> Da
                             F.when(total > 0, F.col("v") / total).otherwise(0.0).alias(name))
 
     combined = shares(vendor_votes, "vendor_evidence").join(
-        shares(text_votes, "text_evidence"), ["SOURCE_SYSTEM", "GL_ACCOUNT", "unified_account"], "full_outer") \
-        .fillna(0.0, ["vendor_evidence", "text_evidence"])
-    score = VENDOR_WEIGHT * F.col("vendor_evidence") + TEXT_WEIGHT * F.col("text_evidence")
+        shares(text_votes, "text_evidence"), ["SOURCE_SYSTEM", "GL_ACCOUNT", "unified_account"], "full_outer").join(
+        shares(amount_votes, "amount_evidence"), ["SOURCE_SYSTEM", "GL_ACCOUNT", "unified_account"], "full_outer") \
+        .fillna(0.0, ["vendor_evidence", "text_evidence", "amount_evidence"])
+    score = VENDOR_WEIGHT * F.col("vendor_evidence") + TEXT_WEIGHT * F.col("text_evidence") + AMOUNT_WEIGHT * F.col("amount_evidence")
     volume = unmapped.groupBy("SOURCE_SYSTEM", "GL_ACCOUNT").agg(F.count(F.lit(1)).alias("invoices"))
     names = lookup.select("unified_account", "account_name").dropDuplicates(["unified_account"])
     w = Window.partitionBy("SOURCE_SYSTEM", "GL_ACCOUNT").orderBy(F.col("score").desc(), F.col("unified_account"))
@@ -114,7 +127,7 @@ def suggest_accounts(silver: DataFrame, accounts: DataFrame, top: int = 3) -> Da
     return ranked.join(volume, ["SOURCE_SYSTEM", "GL_ACCOUNT"]).join(broadcast_if_small(names), "unified_account", "left") \
         .select("SOURCE_SYSTEM", "GL_ACCOUNT", F.col("rank").cast("int"),
                 F.col("unified_account").alias("SUGGESTED_ACCOUNT"), F.col("account_name").alias("ACCOUNT_NAME"),
-                "score", "vendor_evidence", "text_evidence", "invoices")
+                "score", "vendor_evidence", "text_evidence", "amount_evidence", "invoices")
 
 
 def gl_account_suggestion(spark: SparkSession, tables: str) -> DataFrame:

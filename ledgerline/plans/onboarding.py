@@ -19,5 +19,5 @@ def bronze_schema_drift(spark: SparkSession, tables: str) -> DataFrame:
     lh = Lakehouse(spark, tables)
     mapping = lh.read("source_column_map")
     names = [r.bronze_table for r in mapping.select("bronze_table").distinct().collect()]
-    actual = {name: spark.read.parquet(lh.path(name)).schema for name in names}
+    actual = {name: spark.read.option("mergeSchema", "true").parquet(lh.path(name)).schema for name in names}
     return schema_drift(spark, actual, mapping)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import BooleanType, IntegerType, StringType, StructField, StructType
 
@@ -12,8 +14,7 @@ from ledgerline.plans.silver import (
     publish_silver,
     silver_frame,
 )
-from ledgerline.schemas import SILVER_COLUMNS
-from ledgerline.sources.specs import BAAN, STRICT, TRACED
+from ledgerline.sources.specs import BAAN, NEW_SOURCES, STRICT, TRACED
 from ledgerline.tables import Lakehouse
 
 SCHEMA_LISTING = StructType([
@@ -29,14 +30,14 @@ def check_row_counts(spark: SparkSession, tables: str) -> DataFrame:
     return checks.check_row_counts(silver_frame(spark, tables))
 
 
-def check_required(spark: SparkSession, tables: str) -> DataFrame:
+def check_required(spark: SparkSession, tables: str, sources: Iterable[str] = NEW_SOURCES) -> DataFrame:
     """NULL counts of required fields for the newly onboarded sources."""
-    return checks.check_required(silver_frame(spark, tables))
+    return checks.check_required(silver_frame(spark, tables), sources)
 
 
-def check_status_distribution(spark: SparkSession, tables: str) -> DataFrame:
+def check_status_distribution(spark: SparkSession, tables: str, sources: Iterable[str] = NEW_SOURCES) -> DataFrame:
     """Normalized statuses per new source; raw values must not reach Silver."""
-    return checks.check_status_distribution(silver_frame(spark, tables))
+    return checks.check_status_distribution(silver_frame(spark, tables), sources)
 
 
 def check_baan_duplicates(spark: SparkSession, tables: str) -> DataFrame:
@@ -49,9 +50,9 @@ def check_unknown_status(spark: SparkSession, tables: str) -> DataFrame:
     return checks.check_unknown_status(silver_frame(spark, tables))
 
 
-def check_currency_by_source(spark: SparkSession, tables: str) -> DataFrame:
+def check_currency_by_source(spark: SparkSession, tables: str, sources: Iterable[str] = NEW_SOURCES) -> DataFrame:
     """Currency codes per new source, for comparison with the expected sets."""
-    return checks.check_currency_by_source(silver_frame(spark, tables))
+    return checks.check_currency_by_source(silver_frame(spark, tables), sources)
 
 
 def check_key_unique(spark: SparkSession, tables: str) -> DataFrame:
@@ -59,9 +60,9 @@ def check_key_unique(spark: SparkSession, tables: str) -> DataFrame:
     return checks.check_key_unique(silver_frame(spark, tables))
 
 
-def check_raw_terms(spark: SparkSession, tables: str) -> DataFrame:
+def check_raw_terms(spark: SparkSession, tables: str, sources: Iterable[str] = NEW_SOURCES) -> DataFrame:
     """Payment terms per new source, which must still be in the raw spelling."""
-    return checks.check_raw_terms(silver_frame(spark, tables))
+    return checks.check_raw_terms(silver_frame(spark, tables), sources)
 
 
 def check_status_domain(spark: SparkSession, tables: str) -> DataFrame:
@@ -89,31 +90,19 @@ def check_contract(spark: SparkSession, tables: str) -> DataFrame:
     return checks.check_contract(silver_frame(spark, tables))
 
 
-def stored_schema_listing(lh: Lakehouse, name: str, declared: list[str]) -> list[tuple]:
-    """Columns of the stored table ``name``: declared columns in their order, then any others."""
-    path = lh.store.current_path(name)
-    stored = lh.spark.read.parquet(path).schema
-    by_name = {f.name: f for f in stored.fields}
-    ordered = [by_name[c] for c in declared if c in by_name]
-    ordered += [f for f in stored.fields if f.name not in declared]
-    return checks.schema_listing(StructType(ordered))
-
-
 def check_schema(spark: SparkSession, tables: str) -> DataFrame:
-    """Columns of the stored strict Silver table; dropped Bronze columns must be absent."""
+    """Columns of the stored strict Silver table, which is built first if there is none; dropped Bronze columns must be absent."""
     lh = Lakehouse(spark, tables)
-    publish_silver(lh, build_silver(bronze_tables(lh), STRICT), STRICT)
-    return spark.createDataFrame(stored_schema_listing(lh, "silver_strict", SILVER_COLUMNS),
-                                 SCHEMA_LISTING)
+    if not lh.store.exists("silver_strict"):
+        publish_silver(lh, build_silver(bronze_tables(lh), STRICT), STRICT)
+    return spark.createDataFrame(checks.schema_listing(lh.store.stored_schema("silver_strict")), SCHEMA_LISTING)
 
 
 def validation_suite_strict(spark: SparkSession, tables: str) -> DataFrame:
     """Refresh strict Silver, run its nine checks in one job and store the verdicts."""
     lh = Lakehouse(spark, tables)
     stored = publish_silver(lh, build_silver(bronze_tables(lh), STRICT), STRICT)
-    listing = stored_schema_listing(lh, "silver_strict", SILVER_COLUMNS)
-    stored_schema = StructType([StructField(r[1], StringType()) for r in listing])
-    report = checks.strict_suite(stored, stored_schema)
+    report = checks.strict_suite(stored, lh.store.stored_schema("silver_strict"))
     lh.store.replace(report, "check_report_strict")
     return checks.in_order(lh.store.read("check_report_strict"), checks.STRICT_CHECKS)
 

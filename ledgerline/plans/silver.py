@@ -68,15 +68,6 @@ def silver_traced(spark: SparkSession, tables: str) -> DataFrame:
     return publish_silver(lh, build_silver(bronze_tables(lh), TRACED), TRACED)
 
 
-def stored_silver(spark: SparkSession, tables: str, profile: str = STRICT) -> DataFrame:
-    """The stored Silver table of ``profile``, written first when it does not exist yet."""
-    lh = Lakehouse(spark, tables)
-    name = "silver_strict" if profile == STRICT else "silver_traced"
-    if not lh.store.exists(name):
-        return publish_silver(lh, build_silver(bronze_tables(lh), profile), profile)
-    return lh.store.read(name, SILVER_SCHEMA if profile == STRICT else TRACED_SCHEMA)
-
-
 def _conform_feed(spark: SparkSession, tables: str, spec: SourceSpec) -> DataFrame:
     return conform(Lakehouse(spark, tables).read(spec.table), spec, STRICT)
 

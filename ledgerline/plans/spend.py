@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.timeparts import month_start
 from ledgerline.operators.lookups import convert_currency
+from ledgerline.plans.current import current_invoices_frame
 from ledgerline.plans.gold import gold_frame, with_high_value
-from ledgerline.plans.silver import silver_frame
+from ledgerline.plans.silver import bronze_tables, silver_frame
 from ledgerline.tables import Lakehouse
 
 
@@ -110,12 +111,13 @@ def cash_requirements_forecast(spark: SparkSession, tables: str, as_of: str = DE
                                weeks: int = DEFAULT_FORECAST_WEEKS) -> DataFrame:
     """Amounts falling due per week over the next ``weeks`` weeks, per source and currency.
 
-    Input: Gold rows with ``as_of <= DUE_DATE < as_of + 7 * weeks`` days. Weeks start on
+    Each current invoice counts once, whatever its number of change events and re-extracts. Input: Gold rows with ``as_of <= DUE_DATE < as_of + 7 * weeks`` days. Weeks start on
     Monday. ``amount`` is in the invoice currency, ``amount_usd`` sums the priced rows,
     ``approved_usd`` only the approved ones, ``unpriced`` counts rows without a USD amount.
     """
     day = F.lit(as_of).cast("date")
-    gold = gold_frame(Lakehouse(spark, tables)).where(
+    lh = Lakehouse(spark, tables)
+    gold = gold_frame(lh, current_invoices_frame(bronze_tables(lh))).where(
         (F.col("DUE_DATE") >= day) & (F.col("DUE_DATE") < F.date_add(day, 7 * weeks)))
     approved = F.col("APPROVAL_STATUS") == "APPROVED"
     return gold.groupBy("SOURCE_SYSTEM", F.date_trunc("week", F.col("DUE_DATE")).cast("date").alias("due_week"),

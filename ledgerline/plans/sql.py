@@ -14,7 +14,8 @@ from pathlib import Path
 
 _HERE = Path(__file__).parent
 # Derived relations a statement may use, each defined by its own file.
-_DERIVED = ("silver_strict", "silver_traced", "gold_fx", "flag_high_value", "gold_invoices")
+_DERIVED = ("silver_strict", "silver_traced", "gold_fx", "flag_high_value", "gold_invoices", "sap_current_state",
+            "current_invoices")
 
 
 def available() -> list[str]:

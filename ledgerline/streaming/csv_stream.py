@@ -2,8 +2,8 @@
 
 Each micro-batch parses the newly delivered files, leaving out file names that
 an earlier batch already processed (a re-delivery has the same content), and
-writes three per-batch tables: valid records for Bronze, quarantined records,
-and the register of processed files that later batches consult.
+appends the valid records to Baan Bronze, where Silver reads them. Three per-batch
+tables hold what the stream did: valid records, quarantined records, and the register of processed files that later batches consult.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from ledgerline.operators.lookups import broadcast_if_small
+from ledgerline.plans.ingest import append_to_bronze
 from ledgerline.schemas import BAAN_BRONZE
 from ledgerline.sources import csv_drops
 from ledgerline.streaming.incremental import run_until_caught_up
@@ -47,13 +48,14 @@ def csv_drop_stream_ingest(spark: SparkSession, tables: str,
         fresh = batch.join(processed, "file_name", "left_anti")
         parsed = csv_drops.parse_drops(fresh).persist()
         try:
+            append_to_bronze(lh, parsed)
             valid_log.write(csv_drops.valid_records(parsed), batch_id)
             quarantine_log.write(csv_drops.quarantined_records(parsed), batch_id)
             register.write(csv_drops.latest_deliveries(fresh).select("file_name", "drop_id"), batch_id)
         finally:
             parsed.unpersist()
 
-    run_until_caught_up(lh.read_stream("baan_csv_drops", max_files_per_trigger), lh.checkpoint(job), process, job)
+    run_until_caught_up(lh.read_stream("baan_csv_drops", max_files_per_trigger), lh.progress_dir(job), process, job)
     return valid_log.read().select(*[f.name for f in BAAN_FIELDS], "source_file", "record_no")
 
 

@@ -88,7 +88,7 @@ def refresh(lh: Lakehouse, job: str, schema: StructType,
             transform: Callable[[DataFrame], DataFrame] | None = None,
             max_files_per_trigger: int | None = None) -> CurrentTable:
     table = CurrentTable(lh, job, schema)
-    run_until_caught_up(feed_stream(lh, max_files_per_trigger), lh.checkpoint(job),
+    run_until_caught_up(feed_stream(lh, max_files_per_trigger), lh.progress_dir(job),
                         lambda batch, batch_id: table.apply(batch, batch_id, transform), job)
     return table
 
@@ -166,6 +166,6 @@ def high_value_stream_counts(spark: SparkSession, tables: str,
         finally:
             batch.unpersist()
 
-    run_until_caught_up(feed_stream(lh, max_files_per_trigger), lh.checkpoint("high_value_stream_counts"),
+    run_until_caught_up(feed_stream(lh, max_files_per_trigger), lh.progress_dir("high_value_stream_counts"),
                         process, "high_value_stream_counts")
     return result.latest()

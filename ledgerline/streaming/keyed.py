@@ -27,7 +27,7 @@ def baan_dedup_stream(spark: SparkSession, tables: str, max_files_per_trigger: i
     lh = Lakehouse(spark, tables)
     job = "baan_dedup_stream"
     survivors = LatestPerKey(spark, f"{lh.state_dir(job)}/survivors", BAAN_BRONZE, baan_latest)
-    run_until_caught_up(lh.read_stream(BAAN.table, max_files_per_trigger), lh.checkpoint(job),
+    run_until_caught_up(lh.read_stream(BAAN.table, max_files_per_trigger), lh.progress_dir(job),
                         survivors.apply, job)
     return survivors.read()
 
@@ -42,7 +42,7 @@ def sap_current_state_stream(spark: SparkSession, tables: str,
     lh = Lakehouse(spark, tables)
     job = "sap_current_state_stream"
     events = LatestPerKey(spark, f"{lh.state_dir(job)}/winning_events", SAP_BRONZE, winning_events)
-    run_until_caught_up(lh.read_stream(SAP.table, max_files_per_trigger), lh.checkpoint(job), events.apply, job)
+    run_until_caught_up(lh.read_stream(SAP.table, max_files_per_trigger), lh.progress_dir(job), events.apply, job)
     return conform(events.read().where(F.col("cdc_op") != F.lit("D")), SAP, STRICT)
 
 

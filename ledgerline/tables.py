@@ -100,6 +100,10 @@ class TableStore:
         writer.parquet(path)
         return self.read(name, df.schema)
 
+    def stored_schema(self, name: str) -> StructType:
+        """The columns of the current version of ``name`` as they are stored."""
+        return self.spark.read.parquet(self.current_path(name)).schema
+
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
         """Current version of ``name``, columns in the order of ``schema`` when given."""
         path = self.current_path(name)
@@ -154,8 +158,16 @@ class Lakehouse:
         folder, file_name = path.rsplit("/", 1)
         return reader.option("pathGlobFilter", file_name).parquet(folder)
 
-    def checkpoint(self, job: str) -> str:
-        return f"{checkpoint_root(self.spark)}/ledgerline/{self.tag}/{job}"
+    def progress_dir(self, job: str) -> str:
+        """Where a stream keeps its progress: beside the state it belongs to, the same in every application.
+
+        State without progress means that the stream would start again at its first batch
+        and lose what it reads, so that is an error.
+        """
+        progress = f"{self.root}/progress/{job}"
+        if path_exists(self.spark, self.state_dir(job)) and not path_exists(self.spark, progress):
+            raise RuntimeError(f"{self.state_dir(job)} holds the state of {job}, but its progress is missing from {progress}")
+        return progress
 
     def state_dir(self, job: str) -> str:
         """Folder for the stored tables an incremental job maintains."""

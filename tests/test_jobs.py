@@ -14,7 +14,7 @@ from ledgerline.streaming import csv_stream, incremental, keyed
 
 
 # Building blocks with the job signature that return intermediate frames, not job results.
-HELPERS = {"silver_frame", "stored_silver"}
+HELPERS = {"silver_frame"}
 
 
 def test_every_public_job_is_listed():
