@@ -27,7 +27,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.llm.common import read_table, tokenizer_file
+from ledgerline.llm.common import kept_in_worker, read_table, tokenizer_file
 
 TOKENIZER = "word_bpe_49k.json"
 WORDS_REMEMBERED = 400_000
@@ -177,7 +177,7 @@ def encoded_documents(documents: DataFrame, tokenizer_json: str) -> DataFrame:
     """
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = BacktrackingEncoder(tokenizer_json)
+        encoder = kept_in_worker(BacktrackingEncoder, tokenizer_json)
         for batch in batches:
             rows = []
             for text in batch["text"]:

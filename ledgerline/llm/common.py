@@ -3,7 +3,12 @@
 from __future__ import annotations
 
 import os
+import sys
 import uuid
+import zlib
+from collections.abc import Callable
+from types import ModuleType
+from typing import TypeVar
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,6 +16,8 @@ from pyspark.sql import functions as F
 
 from ledgerline.tables import checkpoint_root
 
+T = TypeVar("T")
+
 
 def read_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables.rstrip('/')}/{name}.parquet")
@@ -60,3 +67,16 @@ def logistic_fit(x: np.ndarray, y: np.ndarray, ridge: float = 1e-2, steps: int =
         if np.abs(step).max() < 1e-6:
             break
     return w
+
+
+def kept_in_worker(make: Callable[[str], T], content: str) -> T:
+    """``make(content)``, made once per Python worker and kept for its later tasks, with what it has learned.
+
+    Functions are shipped by value and start every task with new globals, so the objects
+    are kept in a module of their own.
+    """
+    kept = sys.modules.setdefault("ledgerline_kept", ModuleType("ledgerline_kept"))
+    name = f"{make.__name__}_{zlib.crc32(content.encode())}"
+    if not hasattr(kept, name):
+        setattr(kept, name, make(content))
+    return getattr(kept, name)

@@ -24,7 +24,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerline.llm.common import read_table, stored, tokenizer_file
+from ledgerline.llm.common import kept_in_worker, read_table, stored, tokenizer_file
 from ledgerline.llm.tokens import PieceEncoder
 
 SEQUENCE_TOKENS = 2048
@@ -47,7 +47,7 @@ def token_pieces(documents: DataFrame, tokenizer_json: str, capacity: int, end_i
     """One row per piece of every document: ``doc_id, piece, start, length, ids_crc32``."""
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = PieceEncoder(tokenizer_json)
+        encoder = kept_in_worker(PieceEncoder, tokenizer_json)
         end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
             rows = []

@@ -2,7 +2,7 @@
 
 A file is an Arrow IPC file of record batches. Each row is one sequence:
 
-* ``ids``: fixed-size list of ``SEQUENCE_TOKENS`` ids,
+* ``ids``: fixed-size list of ``SEQUENCE_TOKENS`` ids, of 16 bits where the vocabulary fits, else 32,
 * ``mask``: fixed-size list of as many booleans, false where the last sequence is padded,
 * ``documents``: the documents that begin in this sequence, as ``(doc_id, at)``.
 
@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerline.llm.common import read_table, stored, tokenizer_file
+from ledgerline.llm.common import kept_in_worker, read_table, stored, tokenizer_file
 from ledgerline.llm.tokens import PieceEncoder
 from ledgerline.tables import checkpoint_root
 
@@ -37,9 +37,9 @@ END_ID = 2
 TOKENIZER = "word_bpe_49k.json"
 
 
-def file_schema(sequence_tokens: int) -> pa.Schema:
+def file_schema(sequence_tokens: int, vocabulary: int) -> pa.Schema:
     return pa.schema([
-        ("ids", pa.list_(pa.uint32(), sequence_tokens)),
+        ("ids", pa.list_(pa.uint16() if vocabulary <= 1 << 16 else pa.uint32(), sequence_tokens)),
         ("mask", pa.list_(pa.bool_(), sequence_tokens)),
         ("documents", pa.list_(pa.struct([("doc_id", pa.int64()), ("at", pa.int32())]))),
     ])
@@ -55,8 +55,9 @@ def open_folder(folder: str):
 class SequenceWriter:
     """Cuts a stream of documents into equal-length rows and writes them batch by batch."""
 
-    def __init__(self, sink, sequence_tokens: int):
-        self.width, self.schema = sequence_tokens, file_schema(sequence_tokens)
+    def __init__(self, sink, sequence_tokens: int, vocabulary: int):
+        self.width, self.schema = sequence_tokens, file_schema(sequence_tokens, vocabulary)
+        self.kind = self.schema.field("ids").type.value_type.to_pandas_dtype()
         self.file = pa.ipc.new_file(sink, self.schema)
         self.ids, self.waiting, self.begins = [], 0, []
 
@@ -71,7 +72,7 @@ class SequenceWriter:
         """Write the first ``n`` waiting ids, padded to whole rows."""
         stream = np.concatenate(self.ids)
         rows = -(-n // self.width)
-        block = np.zeros(rows * self.width, np.uint32)
+        block = np.zeros(rows * self.width, self.kind)
         block[:n] = stream[:n]
         at = np.array([place for _, place in self.begins], np.int64)
         now = int(np.searchsorted(at, n))
@@ -103,7 +104,7 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer_json: str, en
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         files, root = open_folder(folder)
-        encoder, end = PieceEncoder(tokenizer_json), np.array([end_id], np.uint32)
+        encoder, end = kept_in_worker(PieceEncoder, tokenizer_json), np.array([end_id], np.uint32)
         writer, sink, total, lowest = None, None, 0, None
         name = f"{uuid.uuid4().hex}.arrow"
         for batch in batches:
@@ -112,7 +113,7 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer_json: str, en
                 if writer is None:
                     files.create_dir(root, recursive=True)
                     sink, lowest = files.open_output_stream(f"{root}/{name}"), doc_id
-                    writer = SequenceWriter(sink, sequence_tokens)
+                    writer = SequenceWriter(sink, sequence_tokens, encoder.tokenizer.get_vocab_size())
                 ids = np.concatenate([np.frombuffer(encoder.encode(text), "<u4"), end])
                 writer.add(doc_id, ids)
                 total += len(ids)
@@ -136,7 +137,7 @@ def documents_in(path: str) -> Iterator[tuple[int | None, int, int, int]]:
         current, before = None, 0
         for k in range(file.num_record_batches):
             batch = file.get_batch(k)
-            ids = batch.column("ids").flatten().to_numpy()[:batch.column("mask").flatten().true_count]
+            ids = batch.column("ids").flatten().to_numpy()[:batch.column("mask").flatten().true_count].astype("<u4")
             begins = batch.column("documents")
             rows = np.repeat(np.arange(len(begins)), begins.value_lengths().to_numpy())
             places = (rows * batch.schema.field("ids").type.list_size + begins.flatten().field("at").to_numpy()).tolist()

@@ -1,27 +1,28 @@
 """Token ids of whole texts, encoding each distinct piece of text once.
 
-The tokenizers used here never join characters across a boundary between a
-non-blank and a blank character, so a text's ids are the ids of its pieces (a run
-of blanks with the word after it) one after another. Words repeat, so most
-pieces come from a dictionary instead of the tokenizer.
+The tokenizers used here never join a character with a blank after it, nor a letter
+with a full stop or comma, so a text's ids are the ids of such pieces one after
+another. Words repeat, so most pieces come from a dictionary instead of the tokenizer.
 """
 
 from __future__ import annotations
 
 import os
 import re
+from itertools import accumulate
 
 import numpy as np
 
-#: The characters of Unicode's White_Space property, as a character class.
-BLANK = "\\t-\\r \\x85\\xa0" + "".join(map(chr, (0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)))
-PIECE = re.compile(f"[{BLANK}]*[^{BLANK}]+|[{BLANK}]+")
+#: The characters of Unicode's White_Space property.
+BLANKS = "\t\n\v\f\r \x85\xa0" + "".join(map(chr, (0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)))
+#: A word up to a blank, full stop or comma; else blanks with all that follows up to the next blank.
+PIECE = re.compile(f"[{BLANKS}]?[^\\W\\d_]+(?![^{BLANKS}.,])|[{BLANKS}]*[^{BLANKS}]+|[{BLANKS}]+")
 
 
 class PieceEncoder:
     """Encodes texts into little-endian unsigned 32-bit ids, without added special tokens."""
 
-    def __init__(self, tokenizer_json: str, remembered: int = 400_000):
+    def __init__(self, tokenizer_json: str, remembered: int = 800_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
@@ -33,11 +34,23 @@ class PieceEncoder:
 
     def encode(self, text: str | None) -> bytes:
         pieces = PIECE.findall(text or "")
-        new = [piece for piece in set(pieces) if piece not in self.known]
+        known = self.known
+        new = {piece for piece in pieces if piece not in known}
         if new:
             if len(self.known) > self.remembered:
                 self.known.clear()
-                new = list(set(pieces))
-            encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            self.known.update((piece, np.array(e.ids, "<u4").tobytes()) for piece, e in zip(new, encoded))
+                new = set(pieces)
+            self._learn(new)
         return b"".join(map(self.known.__getitem__, pieces))
+
+    def _learn(self, new: set[str]) -> None:
+        """Encode new pieces: in one text, as far as their boundaries hold there too."""
+        joined = [piece for piece in new if piece[0] in BLANKS and piece[-1] not in BLANKS]
+        encoding = self.tokenizer.encode("".join(joined), add_special_tokens=False)
+        ids = np.array(encoding.ids, "<u4").tobytes()
+        ends = list(accumulate(map(len, joined)))
+        cuts = (4 * np.searchsorted([start for start, _ in encoding.offsets], ends)).tolist()
+        self.known.update((piece, ids[a:b]) for piece, a, b in zip(joined, [0, *cuts], cuts))
+        for piece in new:
+            if piece[0] not in BLANKS or piece[-1] in BLANKS:
+                self.known[piece] = np.array(self.tokenizer.encode(piece, add_special_tokens=False).ids, "<u4").tobytes()
