@@ -3,20 +3,19 @@
 Every step is a Spark expression, so files are parsed on the executors:
 
 1. keep the latest delivery (highest ``drop_id``) of each file name;
-2. split the file into lines at CRLF and rejoin the lines of a quoted field
-   that spans lines: a line starts a new record exactly when the quotes before
-   it are balanced (a running sum over the file's lines);
-3. split each record at the commas outside quotes and decode quoted fields
+2. split the file at its quotes: every other piece lies outside quotes, and only
+   there do CRLF and comma separate records and fields. Both are replaced by
+   marks, so a record ends where its mark is, in one pass over the text;
+3. split each record at its field marks and decode quoted fields
    (outer quotes removed, doubled quotes halved; empty fields become NULL);
 4. check the header and type every field by the declared format.
 
-Each file is one input row, so a file is never split across tasks; the
-records and fields that come out of it are.
+Each file is one input row and is parsed where it is read, without a shuffle.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.operators.lookups import broadcast_if_small
@@ -35,8 +34,8 @@ DATE_FORMAT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 TIMESTAMP_FORMAT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 AMOUNT_FORMAT = r"^-?[0-9]+(\.[0-9]{1,2})?\z"
 
-# A comma that separates fields: the quotes after it are balanced.
-FIELD_SEPARATOR = r',(?=(?:[^"]*+"[^"]*+")*+[^"]*+\z)'
+# Marks for the ends of records and fields: code points that Unicode reserves for use inside a program.
+RECORD_END, FIELD_END = "\uFDD0", "\uFDD1"
 
 DATE_COLUMNS = ("BAN_INV_DATE", "BAN_PAY_DATE")
 TYPED_FIELDS = {name.lower(): BAAN_BRONZE[name.lower()].dataType for name in BAAN_CSV_HEADER}
@@ -51,28 +50,21 @@ def latest_deliveries(drops: DataFrame) -> DataFrame:
 
 
 def split_records(files: DataFrame) -> DataFrame:
-    """One row per CSV record: ``file_name, drop_id, arrived_at, record_idx, raw_record``.
+    """One row per CSV record: ``file_name, drop_id, arrived_at, header_ok, record_idx, marked_record``.
 
-    ``record_idx`` is 1 for the header. The empty piece after a final CRLF is
-    not a record. ``raw_record`` is the record's text without its line ending.
+    ``record_idx`` is 1 for the header. The empty piece after a final CRLF is not a record.
+    ``marked_record`` is the record's text without its line ending and with marks between its fields.
     """
-    text = F.regexp_replace(F.col("content"), "^\\x{FEFF}", "")  # a leading byte-order mark
-    lines = files.select("file_name", "drop_id", "arrived_at",
-                         F.posexplode(F.split(text, "\r\n", -1)).alias("pos", "line"))
-    quotes = F.length("line") - F.length(F.regexp_replace("line", '"', ""))
-    by_file = Window.partitionBy("file_name")
-    before = by_file.orderBy("pos").rowsBetween(Window.unboundedPreceding, -1)
-    upto = by_file.orderBy("pos").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    marked = (
-        lines.withColumn("__q", quotes)
-        .withColumn("__last", F.max("pos").over(by_file))
-        .withColumn("__starts", (F.coalesce(F.sum("__q").over(before), F.lit(0)) % 2 == 0).cast("int"))
-        .where(~((F.col("pos") == F.col("__last")) & (F.col("line") == "") & (F.col("pos") > 0)))
-        .withColumn("record_idx", F.sum("__starts").over(upto))
-    )
-    return marked.groupBy("file_name", "drop_id", "arrived_at", "record_idx").agg(
-        F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("pos", "line"))),
-                                 lambda x: x["line"]), "\r\n").alias("raw_record"))
+    text = F.regexp_replace(F.col("content"), "^\\x{FEFF}|\r\n\\z", "")  # a leading byte-order mark and the last line's end
+
+    def marked(piece: Column, place: Column) -> Column:
+        outside = F.replace(F.replace(piece, F.lit("\r\n"), F.lit(RECORD_END)), F.lit(","), F.lit(FIELD_END))
+        return F.when(place % 2 == 0, outside).otherwise(piece)
+
+    records = F.split(F.array_join(F.transform(F.split(text, '"', -1), marked), '"'), RECORD_END, -1)
+    return files.select("file_name", "drop_id", "arrived_at", records.alias("records")).select(
+        "file_name", "drop_id", "arrived_at", header_is_valid(record_fields(F.col("records")[0])).alias("header_ok"),
+        F.posexplode("records").alias("pos", "marked_record")).withColumn("record_idx", F.col("pos") + 1).drop("pos")
 
 
 def decode_field(raw: Column) -> Column:
@@ -83,11 +75,16 @@ def decode_field(raw: Column) -> Column:
     return F.when(value == "", F.lit(None)).otherwise(value)
 
 
+def record_fields(marked_record: Column) -> Column:
+    """The decoded fields of a record."""
+    return F.transform(F.split(marked_record, FIELD_END, -1), decode_field)
+
+
 def parse_fields(records: DataFrame) -> DataFrame:
-    """Add ``fields`` (decoded values) and ``field_count`` to each record."""
-    raw_fields = F.split(F.col("raw_record"), FIELD_SEPARATOR, -1)
-    return records.withColumn("fields", F.transform(raw_fields, decode_field)) \
-        .withColumn("field_count", F.size("fields"))
+    """Add ``raw_record``, ``fields`` (decoded values) and ``field_count`` to each record."""
+    return records.withColumns({
+        "raw_record": F.replace("marked_record", F.lit(FIELD_END), F.lit(",")), "fields": record_fields(F.col("marked_record")),
+    }).withColumn("field_count", F.size("fields"))
 
 
 def header_is_valid(fields: Column) -> Column:
@@ -145,11 +142,7 @@ def parse_drops(drops: DataFrame) -> DataFrame:
     is_header`` plus the typed Baan columns and ``failed_columns``.
     """
     parsed = parse_fields(split_records(latest_deliveries(drops)))
-    # The header verdict is spread to the file's records with a window on the
-    # partitioning the record split already produced: no further shuffle.
-    header_ok = F.max(F.when(F.col("record_idx") == 1, header_is_valid(F.col("fields")))) \
-        .over(Window.partitionBy("file_name"))
-    typed = typed_records(parsed.withColumn("header_ok", header_ok))
+    typed = typed_records(parsed)
     return typed.select(
         F.col("file_name").alias("source_file"), "drop_id", "arrived_at",
         (F.col("record_idx") - 1).cast("int").alias("record_no"),

@@ -29,7 +29,7 @@ from ledgerline.plans.gold import enrich, high_value_flag
 from ledgerline.schemas import GOLD_COLUMNS, SILVER_SCHEMA
 from ledgerline.sources.specs import BAAN, SOURCES, STRICT
 from ledgerline.streaming.state import AppendLog, LatestPerKey, Versions
-from ledgerline.tables import Lakehouse
+from ledgerline.tables import Lakehouse, list_children
 
 # Baan's resend rule on Silver columns: newest CREATED_AT (NULL newest), then highest id.
 SILVER_LATEST_PER = ("INVOICE_NUMBER",)
@@ -104,17 +104,24 @@ def _gold_schema(lh: Lakehouse) -> StructType:
     return enrich(empty, lh.read("fx_rates"), lh.read("gl_account_map"), lh.read("cost_center_map")).schema
 
 
-def gold_incremental(spark: SparkSession, tables: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def gold_incremental(spark: SparkSession, tables: str, max_files_per_trigger: int | None = None,
+                     full_refresh: bool = False) -> DataFrame:
     """Bring the incrementally maintained Gold table up to date and return its rows.
 
-    Each batch is enriched with the lookups as they are at that refresh.
+    Each batch is enriched with the lookups as they are at that refresh. With ``full_refresh`` a new
+    generation of the table is built from all input, so changed rates and mappings reach every row;
+    later refreshes go on with it.
     """
     lh = Lakehouse(spark, tables)
+    earlier = [int(name.partition("@")[2] or 0) for name in list_children(spark, f"{lh.root}/state")
+               if name.partition("@")[0] == "gold_incremental"]
+    generation = max(earlier, default=-1) + 1 if full_refresh or not earlier else max(earlier)
+    job = f"gold_incremental@{generation}" if generation else "gold_incremental"
 
     def enrich_batch(batch: DataFrame) -> DataFrame:
         return enrich(batch, lh.read("fx_rates"), lh.read("gl_account_map"), lh.read("cost_center_map"))
 
-    table = refresh(lh, "gold_incremental", _gold_schema(lh), enrich_batch, max_files_per_trigger)
+    table = refresh(lh, job, _gold_schema(lh), enrich_batch, max_files_per_trigger)
     return table.read().select(*GOLD_COLUMNS)
 
 

@@ -15,6 +15,7 @@ from ledgerline.operators.lookups import convert_currency
 from ledgerline.plans import current, history, ingest, insights, onboarding, spend
 from ledgerline.plans.silver import bronze_tables
 from ledgerline.schemas import SILVER_SCHEMA
+from ledgerline.streaming import incremental
 from ledgerline.tables import Lakehouse
 
 TABLES = ["sap_ap_invoices", "oracle_ap_invoices", "baan_ap_invoices", "workday_ap_invoices", "baan_csv_drops",
@@ -76,6 +77,21 @@ def test_streams_go_on_in_a_new_application(spark, sf001, scratch_dir):
     assert first != (second := run(grown, "w1")) and second == run(grown, "w2")
 
 
+def test_full_refresh_brings_changed_rates_to_old_rows(spark, sf001, scratch_dir):
+    landed(spark, sf001, scratch_dir)
+    rows = incremental.gold_incremental(spark, scratch_dir)
+    assert rows.where("CURRENCY_CODE = 'CAD' AND RATE_TO_USD = 9").count() == 0
+    rates = spark.read.parquet(f"{sf001}/fx_rates.parquet").where("currency_code <> 'CAD'")
+    cad = rates.where("currency_code = 'EUR'").withColumns({"currency_code": F.lit("CAD"), "rate_to_usd": F.lit(9).cast("decimal(18,6)")})
+    rates.union(cad).write.parquet(f"{scratch_dir}/changed")
+    (Path(scratch_dir) / "fx_rates.parquet").rename(f"{scratch_dir}/fx_rates_before")
+    (Path(scratch_dir) / "changed").rename(f"{scratch_dir}/fx_rates.parquet")
+    assert incremental.gold_incremental(spark, scratch_dir).where("RATE_TO_USD = 9").count() == 0
+    refreshed = incremental.gold_incremental(spark, scratch_dir, full_refresh=True)
+    assert refreshed.where("RATE_TO_USD = 9").count() > 0
+    assert incremental.gold_incremental(spark, scratch_dir).count() == refreshed.count() == rows.count()
+
+
 def test_no_rate_without_amount_date_or_currency(spark):
     names = ["CURRENCY_CODE", "INVOICE_DATE", "INVOICE_AMOUNT"]
     day = dt.date(2024, 5, 5)
