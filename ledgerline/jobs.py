@@ -34,6 +34,7 @@ JOBS: dict[str, Job] = {
     "baan_dedup": silver.baan_dedup, "sap_current_state": silver.sap_current_state,
     "source_gate": silver.source_gate, "silver_as_of": silver.silver_as_of,
     "bronze_lookback": lookback.bronze_lookback,
+    "silver_change_feed": silver.silver_change_feed, "vendor_entity_spend": vendors.vendor_entity_spend,
     "current_invoices": current.current_invoices, "incomplete_invoices": current.incomplete_invoices,
     # checks
     "check_row_counts": quality.check_row_counts, "check_required": quality.check_required,

@@ -17,11 +17,12 @@ from pyspark.sql import functions as F
 from ledgerline.operators.conform import conform
 from ledgerline.operators.dedup import keep_latest
 from ledgerline.operators.lookups import broadcast_if_small
-from ledgerline.schemas import BAAN_BRONZE, SILVER_SCHEMA, TRACED_SCHEMA
+from ledgerline.schemas import BAAN_BRONZE, SILVER_COLUMNS, SILVER_SCHEMA, TRACED_SCHEMA
 from ledgerline.sources.specs import BAAN, ORACLE, SAP, SOURCES, STRICT, TRACED, WORKDAY, SourceSpec
 from ledgerline.tables import Lakehouse
 
 DEFAULT_AS_OF_CUTOFF = "2025-01-01 00:00:00"
+DEFAULT_CHANGES_SINCE = "2024-12-01 00:00:00"
 
 
 def bronze_tables(lh: Lakehouse, specs: tuple[SourceSpec, ...] = SOURCES) -> dict[str, DataFrame]:
@@ -114,6 +115,21 @@ def silver_as_of(spark: SparkSession, tables: str, cutoff: str = DEFAULT_AS_OF_C
     return silver_as_of_frame(bronze_tables(Lakehouse(spark, tables)), cutoff)
 
 
+def silver_change_feed(spark: SparkSession, tables: str, since: str = DEFAULT_CHANGES_SINCE,
+                       until: str = DEFAULT_AS_OF_CUTOFF) -> DataFrame:
+    """Rows that entered or left strict Silver between two moments, with the number of copies.
+
+    Both states are added up in one grouped aggregation, copies of the earlier one counting negative.
+    """
+    bronze = bronze_tables(Lakehouse(spark, tables))
+    before, after = (silver_as_of_frame(bronze, moment).withColumn("__copies", F.lit(sign))
+                     for moment, sign in ((since, -1), (until, 1)))
+    changed = after.unionByName(before).groupBy(*SILVER_COLUMNS).agg(F.sum("__copies").alias("__copies"))
+    return changed.where("__copies <> 0").select(
+        *SILVER_COLUMNS, F.when(F.col("__copies") > 0, "added").otherwise("removed").alias("change"),
+        F.abs("__copies").alias("copies"))
+
+
 def gate_sources(silver: DataFrame, feeds: DataFrame) -> DataFrame:
     """Only the rows of sources signed off (``approved``) in the feed register."""
     approved = broadcast_if_small(
@@ -155,5 +171,5 @@ def sap_current_state(spark: SparkSession, tables: str) -> DataFrame:
 __all__ = [
     "build_silver", "silver_branch", "silver_strict", "silver_traced", "baan_dedup",
     "conform_sap", "conform_oracle", "conform_baan", "conform_workday", "silver_as_of",
-    "source_gate", "sap_current_state",
+    "silver_change_feed", "source_gate", "sap_current_state",
 ]

@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 from ledgerline.functions.text import normalize_name
 from ledgerline.functions.timeparts import month_start
 from ledgerline.operators.graph import connected_components
-from ledgerline.plans.silver import silver_frame
+from ledgerline.operators.lookups import convert_currency
+from ledgerline.plans.current import current_invoices_frame
+from ledgerline.plans.silver import bronze_tables, silver_frame
+from ledgerline.tables import Lakehouse
 
 
 def duplicate_payment_suspects(spark: SparkSession, tables: str) -> DataFrame:
@@ -100,3 +103,19 @@ def vendor_entity_resolution(spark: SparkSession, tables: str) -> DataFrame:
     sizes = components.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
     return nodes.join(components, "node").join(sizes, "component").select(
         "SOURCE_SYSTEM", "VENDOR_ID", F.col("component").alias("component_id"), "component_size")
+
+
+def vendor_entity_spend(spark: SparkSession, tables: str) -> DataFrame:
+    """Yearly USD spend per vendor entity across all sources, each current invoice counting once."""
+    lh = Lakehouse(spark, tables)
+    invoices = convert_currency(current_invoices_frame(bronze_tables(lh)).where(F.col("VENDOR_ID").isNotNull()), lh.read("fx_rates"))
+    entities = vendor_entity_resolution(spark, tables).select("SOURCE_SYSTEM", "VENDOR_ID", "component_id")
+    # Spend is added up per vendor and year before it meets the entities.
+    vendor = ["SOURCE_SYSTEM", "VENDOR_ID", "year"]
+    yearly = invoices.withColumn("year", F.year("INVOICE_DATE")).groupBy(*vendor).agg(
+        F.count(F.lit(1)).alias("invoices"), F.sum("AMOUNT_USD").alias("amount_usd"),
+        F.count_if(F.col("AMOUNT_USD").isNull()).alias("unpriced"))
+    return yearly.join(entities, ["SOURCE_SYSTEM", "VENDOR_ID"]).groupBy("component_id", "year").agg(
+        F.array_sort(F.collect_set("SOURCE_SYSTEM")).alias("sources"), F.count(F.lit(1)).alias("vendor_ids"),
+        F.sum("invoices").alias("invoices"), F.sum("amount_usd").cast("decimal(28,2)").alias("amount_usd"),
+        F.sum("unpriced").alias("unpriced"))

@@ -6,13 +6,14 @@ import datetime as dt
 import os
 import subprocess
 import sys
+from collections import Counter
 from decimal import Decimal
 from pathlib import Path
 
 from pyspark.sql import functions as F
 
 from ledgerline.operators.lookups import convert_currency
-from ledgerline.plans import current, history, ingest, insights, onboarding, spend
+from ledgerline.plans import current, history, ingest, insights, onboarding, silver, spend, vendors
 from ledgerline.plans.silver import bronze_tables
 from ledgerline.schemas import SILVER_SCHEMA
 from ledgerline.streaming import incremental
@@ -45,10 +46,10 @@ def test_rows_that_land_later_reach_bronze_silver_and_gold(spark, sf001, scratch
     assert {r[0] for r in feed.select("ban_invoice_id").collect()} <= set(ids)
     ingest.nightly_refresh(spark, scratch_dir)
     store = Lakehouse(spark, scratch_dir).store
-    silver = {r[0] for r in store.read("silver_strict").where("SOURCE_SYSTEM = 'BAAN'").select("INVOICE_ID").collect()}
+    stored = {r[0] for r in store.read("silver_strict").where("SOURCE_SYSTEM = 'BAAN'").select("INVOICE_ID").collect()}
     gold = {r[0] for r in store.read("gold_invoices").where("SOURCE_SYSTEM = 'BAAN'").select("INVOICE_ID").collect()}
     late = {r[0] for r in feed.where(F.pmod(F.hash("ban_invoice_id"), F.lit(2)) == 1).select("ban_invoice_id").collect()}
-    assert silver == gold and silver & late
+    assert stored == gold and stored & late
 
 
 STREAMS = """
@@ -139,3 +140,20 @@ def test_a_column_of_a_newer_file_is_reported(spark, sf001, scratch_dir):
     newer = spark.read.parquet(f"{sf001}/baan_ap_invoices.parquet").limit(1).withColumn("ban_new_column", F.lit("x"))
     newer.write.mode("append").parquet(f"{scratch_dir}/baan_ap_invoices.parquet")
     assert any("ban_new_column" in map(str, r) for r in onboarding.bronze_schema_drift(spark, scratch_dir).collect())
+
+
+def test_changes_turn_the_earlier_silver_into_the_later_one(spark, sf01):
+    def bag(df):
+        return Counter(map(tuple, df.collect()))
+
+    changes = silver.silver_change_feed(spark, sf01).collect()
+    bags = {kind: Counter({tuple(r)[:-2]: r["copies"] for r in changes if r["change"] == kind}) for kind in ("added", "removed")}
+    before = bag(silver.silver_as_of(spark, sf01, silver.DEFAULT_CHANGES_SINCE))
+    assert changes and before + bags["added"] - bags["removed"] == bag(silver.silver_as_of(spark, sf01))
+    assert silver.silver_change_feed(spark, sf01, "2024-06-01 00:00:00", "2024-06-01 00:00:00").isEmpty()
+
+
+def test_entity_spend_adds_up_to_the_current_invoices(spark, sf001):
+    rows = vendors.vendor_entity_spend(spark, sf001).collect()
+    assert sum(r["invoices"] for r in rows) == current.current_invoices(spark, sf001).where("VENDOR_ID IS NOT NULL").count()
+    assert len({(r["component_id"], r["year"]) for r in rows}) == len(rows) and any(len(r["sources"]) > 1 for r in rows)
