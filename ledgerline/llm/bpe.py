@@ -28,21 +28,12 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.llm.common import kept_in_worker, read_table, tokenizer_file
+from ledgerline.llm.tokens import byte_characters
 
 TOKENIZER = "word_bpe_49k.json"
 WORDS_REMEMBERED = 400_000
 
 
-def byte_characters() -> list[str]:
-    """The printable character that stands for each byte in byte-level vocabularies.
-
-    Printable Latin-1 bytes stand for themselves; the others get the characters from 256 on.
-    """
-    printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
-    others = iter(range(256, 512))
-    return [chr(b) if b in printable else chr(next(others)) for b in range(256)]
-
-
 def lower_case(text: str) -> str:
     """Lower case character by character; Python alone treats a sigma at the end of a word differently."""
     return "".join(map(str.lower, text)) if "Σ" in text else text.lower()

@@ -7,6 +7,7 @@ another. Words repeat, so most pieces come from a dictionary instead of the toke
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from itertools import accumulate
@@ -19,6 +20,47 @@ BLANKS = "\t\n\v\f\r \x85\xa0" + "".join(map(chr, (0x1680, *range(0x2000, 0x200B
 PIECE = re.compile(f"[{BLANKS}]?[^\\W\\d_]+(?![^{BLANKS}.,])|[{BLANKS}]*[^{BLANKS}]+|[{BLANKS}]+")
 
 
+def byte_characters() -> list[str]:
+    """The printable character that stands for each byte in byte-level vocabularies.
+
+    Printable Latin-1 bytes stand for themselves; the others get the characters from 256 on.
+    """
+    printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    others = iter(range(256, 512))
+    return [chr(b) if b in printable else chr(next(others)) for b in range(256)]
+
+
+class ByteMerges:
+    """The merges of a plain byte-level tokenizer file, run by ``tiktoken``, which gives the same ids faster."""
+
+    PATTERN = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+
+    def __init__(self, file: dict):
+        import tiktoken
+
+        bytes_of = {character: byte for byte, character in enumerate(byte_characters())}
+        ranks = {bytes(map(bytes_of.__getitem__, token)): k for token, k in file["model"]["vocab"].items()}
+        self.encoding = tiktoken.Encoding("merges", pat_str=self.PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.lengths = np.zeros(max(ranks.values()) + 1, np.int64)
+        self.lengths[list(ranks.values())] = list(map(len, ranks))
+        self.special = re.compile("|".join(re.escape(token["content"]) for token in file["added_tokens"]) or r"(?!)")
+
+    @classmethod
+    def of(cls, file: dict) -> ByteMerges | None:
+        """None for files that do more than merge the bytes of the text as it is."""
+        steps, model = file["pre_tokenizer"], file["model"]
+        plain = (file["normalizer"] is None and steps["type"] == "ByteLevel" and steps["use_regex"]
+                 and not steps["add_prefix_space"] and not model["end_of_word_suffix"] and not model["ignore_merges"])
+        in_order = plain and all(model["vocab"]["".join(pair)] == 256 + k for k, pair in enumerate(model["merges"]))
+        return cls(file) if in_order else None
+
+    def encode(self, pieces: list[str]) -> tuple[bytes, list[int]]:
+        """The ids of all pieces, and how many there are up to the end of each piece."""
+        ids = np.array(self.encoding.encode_ordinary("".join(pieces)), "<u4")
+        ends = np.cumsum([len(piece.encode()) for piece in pieces])
+        return ids.tobytes(), (np.searchsorted(np.cumsum(self.lengths[ids]), ends) + 1).tolist()
+
+
 class PieceEncoder:
     """Encodes texts into little-endian unsigned 32-bit ids, without added special tokens."""
 
@@ -29,6 +71,7 @@ class PieceEncoder:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
+        self.merges = ByteMerges.of(json.loads(tokenizer_json))
         self.known: dict[str, bytes] = {}
         self.remembered = remembered
 
@@ -46,11 +89,15 @@ class PieceEncoder:
     def _learn(self, new: set[str]) -> None:
         """Encode new pieces: in one text, as far as their boundaries hold there too."""
         joined = [piece for piece in new if piece[0] in BLANKS and piece[-1] not in BLANKS]
-        encoding = self.tokenizer.encode("".join(joined), add_special_tokens=False)
-        ids = np.array(encoding.ids, "<u4").tobytes()
-        ends = list(accumulate(map(len, joined)))
-        cuts = (4 * np.searchsorted([start for start, _ in encoding.offsets], ends)).tolist()
+        if self.merges:
+            joined = [piece for piece in joined if not self.merges.special.search(piece)]
+            ids, cuts = self.merges.encode(joined)
+        else:
+            encoding = self.tokenizer.encode("".join(joined), add_special_tokens=False)
+            ids = np.array(encoding.ids, "<u4").tobytes()
+            cuts = np.searchsorted([start for start, _ in encoding.offsets], list(accumulate(map(len, joined)))).tolist()
+        cuts = [4 * cut for cut in cuts]
         self.known.update((piece, ids[a:b]) for piece, a, b in zip(joined, [0, *cuts], cuts))
         for piece in new:
-            if piece[0] not in BLANKS or piece[-1] in BLANKS:
+            if piece not in self.known:
                 self.known[piece] = np.array(self.tokenizer.encode(piece, add_special_tokens=False).ids, "<u4").tobytes()
