@@ -7,7 +7,8 @@ document out.
 
 A word that is not in the lexicon is run through a Levenshtein automaton for each
 spelling, all at once: the automaton walks the trie of the terms and gives up a branch as soon as no
-term below it can be within one edit. Words that occur in clean documents are no misspellings.
+term below it can be within one edit. Word beginnings are in the trie too and may be followed by any
+ending. Words and beginnings that occur in clean documents are no misspellings.
 
 A term counts less where the text around it quotes it. A document's score is a logistic
 function of the sum.
@@ -47,27 +48,32 @@ WORD = re.compile(r"\w+")
 OPENING, CLOSING = re.compile('["“„«‹]'), re.compile('["”“»›]')
 
 
-def spelling_trie(terms: list[str]) -> dict:
+def spelling_trie(terms: list[str], stems: list[str] | None = None) -> dict:
+    """Nodes by character; a term is kept at its last node under ``""``, a stem under ``None``."""
     root: dict = {}
-    for term in terms:
-        node = root
-        for character in term:
-            node = node.setdefault(character, {})
-        node[""] = term
+    for end, spellings in (("", terms), (None, stems or [])):
+        for spelling in spellings:
+            node = root
+            for character in spelling:
+                node = node.setdefault(character, {})
+            node[end] = spelling
     return root
 
 
 def one_edit_away(word: str, trie: dict) -> str | None:
-    """A term of ``trie`` that one inserted, dropped or changed character, or two swapped ones, turn into ``word``.
+    """A term of ``trie`` that one inserted, dropped or changed character, or two swapped ones, turn into ``word``,
+    or a stem that they turn into the beginning of ``word``.
 
     The states of the automaton are places in ``word`` with the number of edits so far.
     """
     def rest(node: dict, at: int) -> str | None:
         for character in word[at:]:
+            if None in node:
+                return node[None]
             node = node.get(character)
             if node is None:
                 return None
-        return node.get("")
+        return node.get("") or node.get(None)
 
     node = trie
     for at in range(len(word) + 1):
@@ -94,26 +100,35 @@ class Lexicon:
 
     def __init__(self, words: dict[str, float], stems: dict[str, float], ordinary: frozenset[str] = frozenset()):
         self.words, self.stems, self.ordinary = words, stems, ordinary
-        self.trie = spelling_trie([word for word in words if len(word) >= MISSPELLED_LENGTH])
-        # One edit leaves the first two or the last two characters of a term as they are.
-        self.heads = {word[:2] for word in words if len(word) >= MISSPELLED_LENGTH}
-        self.tails = {word[-2:] for word in words if len(word) >= MISSPELLED_LENGTH}
+        long_words, long_stems = ([term for term in terms if len(term) >= MISSPELLED_LENGTH] for terms in (words, stems))
+        self.trie = spelling_trie(long_words, long_stems)
+        # One edit leaves the first two characters of a term as they are, or else the fourth and fifth, moved by one place at most.
+        self.heads = {term[:2] for term in long_words + long_stems}
+        self.middles = {term[3:5] for term in long_words + long_stems}
         self.lengths = sorted({len(stem) for stem in stems})
         self.weight = lru_cache(500_000)(self._weight)
 
-    def misspelled(self, word: str) -> str | None:
-        if len(word) >= MISSPELLED_LENGTH - 1 and (word[:2] in self.heads or word[-2:] in self.tails):
-            return one_edit_away(word, self.trie)
+    def misspelled(self, word: str) -> tuple[str, str] | None:
+        """The term or stem that ``word`` misspells, and how: the whole word, or as much of it as the stem is long."""
+        if len(word) >= MISSPELLED_LENGTH - 1 and (
+                word[:2] in self.heads or any(word[at:at + 2] in self.middles for at in (2, 3, 4))):
+            term = one_edit_away(word, self.trie)
+            return (term, word[:len(term)] if term in self.stems else word) if term else None
         return None
 
-    def _weight(self, word: str) -> float:
-        if word in self.words:
-            return self.words[word]
+    def spelled(self, word: str) -> float:
+        """The weight of a word as it is spelled. All words with a stem weigh the same."""
         for length in self.lengths:
             if word[:length] in self.stems:
                 return self.stems[word[:length]]
-        term = None if word in self.ordinary else self.misspelled(word)
-        return MISSPELLED * self.words[term] if term else 0.0
+        return self.words.get(word, 0.0)
+
+    def _weight(self, word: str) -> float:
+        weight = self.spelled(word)
+        if weight or word in self.ordinary:
+            return weight
+        term, spelling = self.misspelled(word) or ("", word)
+        return 0.0 if spelling in self.ordinary else MISSPELLED * self.spelled(term)
 
     def total(self, text: str | None) -> float:
         """Sum of the weights of all terms in ``text``, reduced where they are quoted."""
@@ -181,17 +196,16 @@ def learn_lexicon(sample: DataFrame) -> Lexicon:
             continue
         longer = [s for s in stems if s.startswith(stem) and stems[s][0] >= 0.95 * stems[stem][0]]
         kept[max(longer, key=len)] = stems[stem][1]
-    words = {word: w for word, (_, w) in chosen(counts, "word").items() if not any(word.startswith(stem) for stem in kept)}
-    lexicon = Lexicon(words, kept)
+    words = {word: w for word, (_, w) in chosen(counts, "word").items()}
 
     def near_terms(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         matcher = Lexicon(words, kept)
         for batch in batches:
-            yield batch[[matcher.misspelled(word) is not None for word in batch["word"]]]
+            found = [matcher.misspelled(word) for word in batch["word"] if not matcher.spelled(word)]
+            yield pd.DataFrame({"word": [x[1] for x in found if x]}, dtype=object)
 
-    ordinary = counts.where("clean > 0").select("word").mapInPandas(near_terms, "word string").limit(100 * LEXICON_TERMS)
-    lexicon = Lexicon(words, kept, frozenset(r["word"] for r in ordinary.collect()))
-    return lexicon
+    ordinary = counts.where("clean > 0").select("word").mapInPandas(near_terms, "word string").distinct().limit(100 * LEXICON_TERMS)
+    return Lexicon(words, kept, frozenset(r["word"] for r in ordinary.collect()))
 
 
 def toxicity_scores(documents: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFrame:

@@ -45,6 +45,28 @@ def test_misspelled_and_quoted_terms_count_less():
     assert 0 < lexicon.total('she wrote "you grolkpate there" again') < plain
 
 
+def test_misspelled_stems_with_any_ending():
+    lexicon = Lexicon({"snivvelor": 3.0}, {"snivvel": 4.0, "zump": 4.0}, frozenset({"snivels"}))
+    assert lexicon.total("snivvelor") == lexicon.total("snivveling") == 4
+    for word in ("snivelor", "snivelings", "nivveling", "sinvveling", "xsnivveling", "snivvleing", "snivval"):
+        assert 0 < lexicon.total(word) < 4, word
+    assert not any(lexicon.total(word) for word in ("snivels", "snavveding", "jumping"))
+
+
+def test_learned_words_with_a_stem_are_found_misspelled(spark):
+    random.seed(3)
+    words = ["".join(random.choices("abdefimnorstu", k=random.randint(2, 7))) for _ in range(300)]
+    rows = []
+    for k in range(400):  # the endings of an invented insult, as in a language that inflects it
+        insults = [f"zumptoad{random.choice(['en', 'er', 'es', 'em', 'ish', 'ly'])}" for _ in range(3 if k % 4 == 0 else 0)]
+        text = random.choices(words, k=30) + insults
+        random.shuffle(text)
+        rows.append((" ".join(text), int(k % 4 == 0)))
+    lexicon = toxicity.learn_lexicon(spark.createDataFrame(rows, "text string, label int"))
+    assert lexicon.stems and "zumptoaden" in lexicon.words
+    assert all(0 < lexicon.total(word) < lexicon.total("zumptoaden") for word in ("zumptaoden", "umptoaden", "zumtoadest"))
+
+
 @pytest.fixture(scope="module")
 def made_up(spark):
     random.seed(2)
