@@ -204,7 +204,7 @@ def learn_lexicon(sample: DataFrame) -> Lexicon:
             found = [matcher.misspelled(word) for word in batch["word"] if not matcher.spelled(word)]
             yield pd.DataFrame({"word": [x[1] for x in found if x]}, dtype=object)
 
-    ordinary = counts.where("clean > 0").select("word").mapInPandas(near_terms, "word string").distinct().limit(100 * LEXICON_TERMS)
+    ordinary = counts.where("clean > 0").select("word").mapInPandas(near_terms, "word string").distinct()
     return Lexicon(words, kept, frozenset(r["word"] for r in ordinary.collect()))
 
 

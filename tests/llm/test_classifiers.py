@@ -67,6 +67,14 @@ def test_learned_words_with_a_stem_are_found_misspelled(spark):
     assert all(0 < lexicon.total(word) < lexicon.total("zumptoaden") for word in ("zumptaoden", "umptoaden", "zumtoadest"))
 
 
+def test_all_clean_words_near_a_term_are_ordinary(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "LEXICON_TERMS", 1)
+    near = ["grolkpate"[:k] + c + "grolkpate"[k + 1:] for k in range(9) for c in "bcdfhijmnquvwxyz"]
+    rows = [(f"w{k} grolkpate", 1) for k in range(50)] + [(f"a {word}", 0) for word in near]
+    lexicon = toxicity.learn_lexicon(spark.createDataFrame(rows, "text string, label int"))
+    assert lexicon.total("grolkpate") and lexicon.total("grolkpatte") and lexicon.ordinary == set(near)
+
+
 @pytest.fixture(scope="module")
 def made_up(spark):
     random.seed(2)
