@@ -36,6 +36,8 @@ WEAK_KINDS = [
     ("endpoint", r"""(?i:https?|postgres(?:ql)?|mysql|redis|mongodb|amqp)://[^\s"'<>]+""", 0, 10),
 ]
 KINDS = BASE_KINDS + WEAK_KINDS
+#: The user and password in a URL, up to the sign before its host.
+URL_PASSWORD = r"""(?<=://)[^\s"'<>/?#:@]*:[^\s"'<>/?#]+(?=@)"""
 #: Which part of a credential a kind can be.
 PARTS = {"assign": "secret", "hex": "secret", "opaque": "secret", "access": "identifier", "login": "identifier",
          "endpoint": "endpoint"}
@@ -121,11 +123,12 @@ def scan_secrets(documents: DataFrame) -> DataFrame:
 def redact_secrets(documents: DataFrame, mark: str = "[SECRET]") -> DataFrame:
     """``documents`` with every secret in ``text`` replaced by ``mark``; all rows and columns stay.
 
-    Overlapping spans are replaced together. Logins and endpoints stay readable.
+    Overlapping spans are replaced together. A URL that is no confirmed part of a credential stays
+    readable, but not the user and password in it.
     """
     by_place = Window.partitionBy("text_key").orderBy("start", "end")
     earlier = F.max("end").over(by_place.rowsBetween(Window.unboundedPreceding, -1))
-    joined = secret_spans(documents).where(~F.col("kind").isin("login", "endpoint")).withColumn(
+    joined = secret_spans(documents).withColumn(
         "new", F.coalesce(F.col("start") >= earlier, F.lit(True)).cast("int")
     ).withColumn("run", F.sum("new").over(by_place)).groupBy("text_key", "run").agg(
         F.min("start").alias("start"), F.max("end").alias("end"))
@@ -134,9 +137,11 @@ def redact_secrets(documents: DataFrame, mark: str = "[SECRET]") -> DataFrame:
     text = F.concat(F.array_join(F.transform("hidden", lambda span: F.concat(
         F.substring(F.col("row.text"), span["from"] + 1, span["start"] - span["from"]), F.lit(mark))), ""),
         F.substring(F.col("row.text"), F.element_at("hidden", -1)["end"] + 1, F.length("row.text")))
+    text = F.regexp_replace(F.when(F.col("hidden").isNull(), F.col("row.text")).otherwise(text), URL_PASSWORD,
+                            mark.replace("\\", r"\\").replace("$", r"\$"))
     return documents.select(text_key().alias("text_key"), F.struct(*documents.columns).alias("row")).join(
         hidden, "text_key", "left").select(*[
-            F.when(F.col("hidden").isNull(), F.col("row.text")).otherwise(text).alias("text") if name == "text"
+            text.alias("text") if name == "text"
             else F.col("row").getField(name).alias(name) for name in documents.columns])
 
 

@@ -54,6 +54,17 @@ def test_weak_spans_need_their_other_parts(spark):
         1: [], 2: ["login", "opaque"], 3: [], 4: ["endpoint", "login", "opaque"], 5: []}
 
 
+def test_redaction_hides_logins_and_passwords_in_urls(spark):
+    texts = {  # made-up credentials
+        1: "postgres://app:pw12@db.example/x user=bob1 password=hunter22 end", 2: "see postgres://app:p@w12@db.example/x?a=b:c@d now",
+        3: "redis://:pw12@cache https://a.b:80/c@d http://joe@a.b", 4: "plain https://a.b/c user=bob1",
+    }
+    rows = redact_secrets(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), "<$1>").collect()
+    assert {r["doc_id"]: r["text"] for r in rows} == {
+        1: "<$1> <$1> <$1> end", 2: "see postgres://<$1>@db.example/x?a=b:c@d now",
+        3: "redis://<$1>@cache https://a.b:80/c@d http://joe@a.b", 4: texts[4]}
+
+
 def test_redaction_keeps_the_rest(spark):
     rows = [(1, f"é password = hunter22 and {'0f' * 13} end", "a"), (1, "token: abc", "b"), (2, None, "c"), (None, "", "d"),
             (3, "secret=" + "0f" * 13, "e")]
