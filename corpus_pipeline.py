@@ -43,9 +43,14 @@ def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document, that with the smallest id, of each group of near-duplicates. Repeated rows go too."""
-    kept = near_texts.near_texts(docs).where("kept").select("doc_id").distinct()
-    with_id = docs.join(kept.where("doc_id is not null"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    """One document, that with the smallest id, of each group of near-duplicates. Repeated rows go too.
+
+    Different texts with the same id are different documents.
+    """
+    document = ["doc_id", "text_key"]
+    kept = near_texts.near_texts(docs).where("kept").select(*document).distinct()
+    with_id = docs.withColumn("text_key", near_texts.text_key()).join(
+        kept.where("doc_id is not null"), document, "left_semi").dropDuplicates(document)
     return with_id.select(*docs.columns).unionByName(docs.where("doc_id is null"))
 
 

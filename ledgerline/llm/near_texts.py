@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm.common import read_table, stored
@@ -38,6 +38,10 @@ LEAST_COST = 300
 BROADCAST_ROWS = 100_000
 
 
+def text_key() -> Column:
+    return F.md5(F.coalesce("text", F.lit("")).cast("binary"))
+
+
 def longest_prefix(threshold: float, recall: float = RECALL, trees: int = TREES) -> int:
     """The longest prefix at which pairs at the threshold are still found with probability ``recall``."""
     depth = 1
@@ -76,7 +80,7 @@ def signatures(documents: DataFrame, depths: range, trees: int = TREES, words: i
                 yield pd.DataFrame({"doc_id": batch["doc_id"].iloc[part].array, "text_key": batch["text_key"].iloc[part].array,
                                     "grams": size, "nodes": nodes})
 
-    return documents.select("doc_id", "text", F.md5(F.coalesce("text", F.lit("")).cast("binary")).alias("text_key")).mapInPandas(
+    return documents.select("doc_id", "text", text_key().alias("text_key")).mapInPandas(
         sign, "doc_id long, text_key string, grams long, nodes array<long>")
 
 
@@ -140,30 +144,38 @@ def jaccard_at_least(threshold: float):
 
 
 def near_texts(documents: DataFrame, threshold: float = THRESHOLD, words: int = WORDS) -> DataFrame:
-    """``doc_id, n_links, component_id, kept`` for every row of ``documents`` (``doc_id``, ``text``).
+    """``doc_id, text_key, n_links, component_id, kept`` for every row of ``documents`` (``doc_id``, ``text``).
 
     ``n_links`` counts the other documents whose word 5-grams have a Jaccard similarity of ``threshold`` or
-    more; ``component_id`` is the smallest id reachable by links and ``kept`` marks it. NULL texts and texts
+    more; ``component_id`` is the smallest id reachable by links and ``kept`` marks it. Different texts may
+    share an id: they are different documents, and ``text_key`` tells them apart. NULL texts and texts
     without words link with nothing. Repeated rows count as documents; an empty table gives
     no rows; other columns are ignored.
     """
     depths = range(min(SHORTEST, longest_prefix(threshold)), longest_prefix(threshold) + 1)
     signed = stored(signatures(documents, depths, words=words), "signatures")
-    classes = signed.where("nodes is not null").groupBy("text_key").agg(
-        F.min("doc_id").alias("id"), F.count("*").alias("copies"), F.first("nodes").alias("nodes"))
+    classes = stored(signed.where("nodes is not null").groupBy("text_key").agg(
+        F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.first("nodes").alias("nodes")
+    ).withColumn("id", F.monotonically_increasing_id()), "texts")
     candidates = stored(forest_buckets(classes, depths), "candidates")
     few = candidates.count() <= BROADCAST_ROWS
-    texts = documents.select("doc_id", "text").join(
-        (F.broadcast(candidates) if few else candidates).withColumnRenamed("id", "doc_id"), "doc_id"
-    ).select(F.col("doc_id").alias("id"), "copies", "buckets", "text").dropDuplicates(["id"])
+    wanted = candidates.join(classes.select("id", "doc_id", "text_key"), "id")
+    texts = documents.select("doc_id", "text", text_key().alias("text_key")).join(
+        F.broadcast(wanted) if few else wanted, ["doc_id", "text_key"]
+    ).select("id", "copies", "buckets", "text").dropDuplicates(["id"])
     found = links_within_buckets(stored(gram_sets(texts, words), "gram-sets"), jaccard_at_least(threshold), BLOCK_GRAMS)
-    by_text = classes.select("text_key", "id", "copies").join(found, "id", "left")
-    component = F.coalesce("component", "id", "doc_id")
+    document = F.struct("doc_id", "text_key")
+    linked = classes.select("id", document.alias("document")).join(found, "id")
+    smallest = linked.groupBy("component").agg(F.min("document").alias("smallest"))
+    by_text = classes.select("text_key", "id", "copies", document.alias("own")).join(
+        linked.join(smallest, "component").select("id", "links", "smallest"), "id", "left"
+    ).select("text_key", "copies", "links", F.coalesce("smallest", "own").alias("smallest"))
+    smallest = F.coalesce("smallest", document)
     return signed.select("doc_id", "text_key").join(by_text, "text_key", "left").select(
-        "doc_id", (F.coalesce("links", F.lit(0)) + F.coalesce(F.col("copies") - 1, F.lit(0))).alias("n_links"),
-        component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept"))
+        "doc_id", "text_key", (F.coalesce("links", F.lit(0)) + F.coalesce(F.col("copies") - 1, F.lit(0))).alias("n_links"),
+        smallest["doc_id"].alias("component_id"), document.eqNullSafe(smallest).alias("kept"))
 
 
 def near_duplicate_texts(spark: SparkSession, tables: str) -> DataFrame:
     """Near-duplicates among all documents."""
-    return near_texts(read_table(spark, tables, "documents"))
+    return near_texts(read_table(spark, tables, "documents")).drop("text_key")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from ledgerline.llm import near_texts, near_vectors, pairs
 
 
@@ -56,6 +57,20 @@ def test_near_texts_find_all_links(spark, monkeypatch, block):
     assert all(r["kept"] == (r["doc_id"] == r["component_id"]) for r in rows) and len(rows) == len(texts)
 
 
+def test_texts_that_share_an_id(spark):
+    words = [f"w{k}" for k in range(300)]
+    one, two, three = (" ".join(words[k:k + 100]) for k in (0, 100, 200))
+    rows = [(1, one), (1, two), (1, three), (2, one + " x"), (3, two + " x"), (4, three + " x"), (5, one), (6, "y " + two), (6, two + " z")]
+    documents = spark.createDataFrame([(k, t, "en", "a", len(t)) for k, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    found = near_texts.near_texts(documents).collect()
+    assert sorted((r["doc_id"], r["n_links"], r["component_id"]) for r in found) == [
+        (1, 1, 1), (1, 2, 1), (1, 3, 1), (2, 2, 1), (3, 3, 1), (4, 1, 1), (5, 2, 1), (6, 3, 1), (6, 3, 1)]
+    kept = corpus_pipeline.drop_near_duplicates(spark, documents, "")
+    assert sorted((r["doc_id"], r["text"]) for r in kept.collect()) == sorted(rows[:3])
+    both = documents.where("doc_id = 6")
+    assert corpus_pipeline.drop_near_duplicates(spark, both, "").count() == 1
+
+
 def test_prefix_length_follows_from_the_recall():
     depth = near_texts.longest_prefix(0.8, 0.995, 16)
     assert 1 - (1 - 0.8 ** depth) ** 16 >= 0.995 > 1 - (1 - 0.8 ** (depth + 1)) ** 16
