@@ -18,19 +18,19 @@ from ledgerline.tables import Lakehouse
 def duplicate_payment_suspects(spark: SparkSession, tables: str) -> DataFrame:
     """Invoice groups with the same vendor name, date, amount and currency under different ids.
 
-    Rows are first grouped by date, amount and currency. Only groups with two or more
-    different invoices reach the name UDF, and they are split by name where
-    they are, without another shuffle.
+    Only rows whose date, amount and currency occur on two or more different invoices reach the
+    name UDF. These are found from the first and last invoice of each group, so an amount that
+    very many invoices share takes no more memory than others.
     """
     silver = silver_frame(spark, tables).where(
         F.col("VENDOR_NAME").isNotNull() & F.col("INVOICE_DATE").isNotNull()
         & F.col("INVOICE_AMOUNT").isNotNull() & F.col("CURRENCY_CODE").isNotNull())
     keys = ["INVOICE_DATE", "INVOICE_AMOUNT", "CURRENCY_CODE"]
-    alike = silver.groupBy(*keys).agg(
-        F.collect_set(F.struct("SOURCE_SYSTEM", "INVOICE_ID", "VENDOR_NAME")).alias("rows")).where(F.size("rows") >= 2)
-    keyed = alike.select(*keys, F.explode("rows").alias("row")).select(
-        normalize_name(F.col("row.VENDOR_NAME")).alias("vendor_name_norm"), *keys,
-        F.struct("row.SOURCE_SYSTEM", "row.INVOICE_ID").alias("pair"))
+    pair = F.struct("SOURCE_SYSTEM", "INVOICE_ID")
+    alike = silver.groupBy(*keys).agg(F.min(pair).alias("first"), F.max(pair).alias("last")).where(
+        ~F.col("first").eqNullSafe(F.col("last")))
+    keyed = silver.join(alike, keys, "left_semi").select(
+        normalize_name(F.col("VENDOR_NAME")).alias("vendor_name_norm"), *keys, pair.alias("pair"))
     grouped = keyed.groupBy("vendor_name_norm", *keys).agg(F.collect_set("pair").alias("pairs"))
     refs = F.transform("pairs", lambda p: F.concat(p["SOURCE_SYSTEM"], F.lit(":"),
                                                    F.coalesce(p["INVOICE_ID"], F.lit(""))))

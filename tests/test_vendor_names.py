@@ -52,6 +52,12 @@ def test_duplicate_payment_suspects(spark, case):
     assert got == want
 
 
+def test_duplicate_payments_are_collected_by_vendor_only(spark, case):
+    plan = vendors.duplicate_payment_suspects(spark, case[0])._jdf.queryExecution().optimizedPlan().toString()
+    collected = [line for line in plan.splitlines() if "collect_set" in line]
+    assert collected and all("Aggregate [vendor_name_norm" in line for line in collected)
+
+
 def test_vendor_name_consistency(spark, case):
     tables, rows = case
     names = defaultdict(set)
