@@ -28,6 +28,12 @@ def _hadoop_path(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme; one without belongs to the cluster's default file system."""
+    fs, p = _hadoop_path(spark, path)
+    return fs.makeQualified(p).toString()
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, p = _hadoop_path(spark, path)
     return fs.exists(p)
