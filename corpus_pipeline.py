@@ -45,13 +45,12 @@ def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document, that with the smallest id, of each group of near-duplicates. Repeated rows go too.
 
-    Different texts with the same id are different documents.
+    Different texts with the same id are different documents, also where the id is NULL.
     """
-    document = ["doc_id", "text_key"]
-    kept = near_texts.near_texts(docs).where("kept").select(*document).distinct()
-    with_id = docs.withColumn("text_key", near_texts.text_key()).join(
-        kept.where("doc_id is not null"), document, "left_semi").dropDuplicates(document)
-    return with_id.select(*docs.columns).unionByName(docs.where("doc_id is null"))
+    kept = near_texts.near_texts(docs).where("kept").select(F.col("doc_id").alias("kept_id"), F.col("text_key").alias("kept_key")).distinct()
+    return docs.withColumn("text_key", near_texts.text_key()).join(
+        kept, F.col("doc_id").eqNullSafe(F.col("kept_id")) & (F.col("text_key") == F.col("kept_key")), "left_semi"
+    ).dropDuplicates(["doc_id", "text_key"]).select(*docs.columns)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
