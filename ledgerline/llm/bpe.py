@@ -27,7 +27,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.llm.common import kept_in_worker, read_table, tokenizer_file
+from ledgerline.llm.common import id_text, kept_in_worker, read_table, tokenizer_file, with_number
 from ledgerline.llm.tokens import byte_characters
 
 TOKENIZER = "word_bpe_49k.json"
@@ -179,8 +179,8 @@ def encoded_documents(documents: DataFrame, tokenizer_json: str) -> DataFrame:
             out.insert(0, "doc_id", batch["doc_id"].array)
             yield out
 
-    return documents.select("doc_id", "text").mapInPandas(
-        encode, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+    return with_number(documents.select(id_text("doc_id"), "text").mapInPandas(
+        encode, "doc_id string, n_tokens long, ids_sha256 string, decoded_sha256 string"), "doc_id")
 
 
 def encode_documents(spark: SparkSession, tables: str) -> DataFrame:

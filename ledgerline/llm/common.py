@@ -34,6 +34,16 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def id_text(name: str) -> Column:
+    """An id column as text. In pandas, a NULL among numbers would make them all floating point, which changes large ids."""
+    return F.col(name).cast("string").alias(name)
+
+
+def with_number(df: DataFrame, name: str) -> DataFrame:
+    """Turns the id column ``name`` from text back into a number."""
+    return df.withColumn(name, F.col(name).cast("long"))
+
+
 def held_out(doc_id: str = "doc_id") -> Column:
     """True for the quarter of documents whose labels are never learned from."""
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 4 == 2, F.lit(False))

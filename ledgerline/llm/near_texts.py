@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm.common import read_table, stored
+from ledgerline.llm.common import id_text, read_table, stored, with_number
 from ledgerline.llm.grams import WordHashes, batches_of, mixed, word_grams
 from ledgerline.llm.pairs import links_within_buckets
 
@@ -80,8 +80,8 @@ def signatures(documents: DataFrame, depths: range, trees: int = TREES, words: i
                 yield pd.DataFrame({"doc_id": batch["doc_id"].iloc[part].array, "text_key": batch["text_key"].iloc[part].array,
                                     "grams": size, "nodes": nodes})
 
-    return documents.select("doc_id", "text", text_key().alias("text_key")).mapInPandas(
-        sign, "doc_id long, text_key string, grams long, nodes array<long>")
+    return with_number(documents.select(id_text("doc_id"), "text", text_key().alias("text_key")).mapInPandas(
+        sign, "doc_id string, text_key string, grams long, nodes array<long>"), "doc_id")
 
 
 def forest_buckets(classes: DataFrame, depths: range, trees: int = TREES) -> DataFrame:
@@ -150,7 +150,8 @@ def near_texts(documents: DataFrame, threshold: float = THRESHOLD, words: int =
     more; ``component_id`` is the smallest id reachable by links and ``kept`` marks it. Different texts may
     share an id: they are different documents, and ``text_key`` tells them apart. NULL texts and texts
     without words link with nothing. Repeated rows count as documents; an empty table gives
-    no rows; other columns are ignored.
+    no rows; other columns are ignored. Documents without an id are compared too; where no document of a
+    group has one, ``component_id`` is NULL.
     """
     depths = range(min(SHORTEST, longest_prefix(threshold)), longest_prefix(threshold) + 1)
     signed = stored(signatures(documents, depths, words=words), "signatures")
@@ -159,12 +160,12 @@ def near_texts(documents: DataFrame, threshold: float = THRESHOLD, words: int =
     ).withColumn("id", F.monotonically_increasing_id()), "texts")
     candidates = stored(forest_buckets(classes, depths), "candidates")
     few = candidates.count() <= BROADCAST_ROWS
-    wanted = candidates.join(classes.select("id", "doc_id", "text_key"), "id")
+    wanted = candidates.join(classes.select("id", F.col("doc_id").alias("wanted_id"), F.col("text_key").alias("wanted_key")), "id")
     texts = documents.select("doc_id", "text", text_key().alias("text_key")).join(
-        F.broadcast(wanted) if few else wanted, ["doc_id", "text_key"]
+        F.broadcast(wanted) if few else wanted, (F.col("text_key") == F.col("wanted_key")) & F.col("doc_id").eqNullSafe(F.col("wanted_id"))
     ).select("id", "copies", "buckets", "text").dropDuplicates(["id"])
     found = links_within_buckets(stored(gram_sets(texts, words), "gram-sets"), jaccard_at_least(threshold), BLOCK_GRAMS)
-    document = F.struct("doc_id", "text_key")
+    document = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key")
     linked = classes.select("id", document.alias("document")).join(found, "id")
     smallest = linked.groupBy("component").agg(F.min("document").alias("smallest"))
     by_text = classes.select("text_key", "id", "copies", document.alias("own")).join(

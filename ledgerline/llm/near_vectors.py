@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm.common import read_table, stored
+from ledgerline.llm.common import id_text, read_table, stored, with_number
 from ledgerline.llm.pairs import links_within_buckets
 
 THRESHOLD = 0.95
@@ -45,7 +45,8 @@ def vector_bytes(embeddings: DataFrame, vector: str = "embedding") -> DataFrame:
                 content.append((x + 0.0).tobytes() if x is not None and np.isfinite(x).all() and x.any() else None)
             yield pd.DataFrame({"vec_id": batch["vec_id"], "content": content})
 
-    return embeddings.select("vec_id", F.col(vector).alias("vector")).mapInPandas(pack, "vec_id long, content binary")
+    return with_number(embeddings.select(id_text("vec_id"), F.col(vector).alias("vector")).mapInPandas(
+        pack, "vec_id string, content binary"), "vec_id")
 
 
 def hyperplane_buckets(bits: int, tables: int, seed: int = 7):
@@ -81,11 +82,12 @@ def near_vectors(embeddings: DataFrame, threshold: float = THRESHOLD) -> DataFra
     ``n_links`` counts the other rows whose vector has a cosine of ``threshold`` or more;
     ``component_id`` is the smallest id reachable by links and ``kept`` marks it. Vectors that are
     NULL, empty, zero or hold NULL or non-finite components link with nothing. Repeated rows
-    count as rows; an empty table gives no rows; other columns are ignored.
+    count as rows; an empty table gives no rows; other columns are ignored. Vectors without an id are
+    compared too; where no vector of a group has one, ``component_id`` is NULL and all of them are kept.
     """
     vectors = stored(vector_bytes(embeddings), "vectors")
     classes = stored(vectors.where("content is not null").groupBy("content").agg(
-        F.min("vec_id").alias("id"), F.count("*").alias("copies")), "distinct-vectors")
+        F.min("vec_id").alias("first_id"), F.count("*").alias("copies")).withColumn("id", F.monotonically_increasing_id()), "distinct-vectors")
     bits, tables = hashing_for(classes.count(), threshold)
     buckets_of = hyperplane_buckets(bits, tables)
 
@@ -93,10 +95,12 @@ def near_vectors(embeddings: DataFrame, threshold: float = THRESHOLD) -> DataFra
         for batch in batches:
             yield batch.assign(buckets=list(buckets_of(batch["content"].tolist())) if len(batch) else [])
 
-    items = classes.mapInPandas(hashed, "content binary, id long, copies long, buckets array<long>").withColumn("cost", F.lit(1))
+    items = classes.drop("first_id").mapInPandas(hashed, "content binary, copies long, id long, buckets array<long>").withColumn("cost", F.lit(1))
     found = links_within_buckets(items, cosine_at_least(threshold), BLOCK_VECTORS)
-    linked = classes.join(found, "id", "left")
-    component = F.coalesce("component", "id", "vec_id")
+    members = stored(classes.select("id", "first_id").join(found, "id"), "linked-vectors")
+    smallest = members.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    linked = classes.join(members.drop("first_id").join(smallest, "component"), "id", "left")
+    component = F.coalesce("component_id", "first_id", "vec_id")
     return vectors.join(linked, "content", "left").select(
         "vec_id", (F.coalesce("links", F.lit(0)) + F.coalesce(F.col("copies") - 1, F.lit(0))).alias("n_links"),
         component.alias("component_id"), F.col("vec_id").eqNullSafe(component).alias("kept"))

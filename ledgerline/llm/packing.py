@@ -24,7 +24,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerline.llm.common import kept_in_worker, read_table, stored, tokenizer_file
+from ledgerline.llm.common import id_text, kept_in_worker, read_table, stored, tokenizer_file, with_number
 from ledgerline.llm.tokens import PieceEncoder
 
 SEQUENCE_TOKENS = 2048
@@ -57,8 +57,8 @@ def token_pieces(documents: DataFrame, tokenizer_json: str, capacity: int, end_i
                     rows.append((doc_id, k, start, length, zlib.crc32(ids[4 * start:4 * (start + length)])))
             yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
 
-    return documents.select("doc_id", "text").mapInPandas(
-        cut, "doc_id long, piece int, start long, length long, ids_crc32 long")
+    return with_number(documents.select(id_text("doc_id"), "text").mapInPandas(
+        cut, "doc_id string, piece int, start long, length long, ids_crc32 long"), "doc_id")
 
 
 class Complements:

@@ -110,6 +110,21 @@ def test_near_vectors_find_the_links(spark, monkeypatch, block):
     assert all(found[i][1] == expected[i][1] for i in ids if expected[i][0] > 2 or not expected[i][0])
 
 
+def test_rows_without_an_id(spark):
+    large = (1 << 60) + 1
+    vectors = spark.createDataFrame([(None, [1.0, 0.0]), (None, [1.0, 0.01]), (large, [0.0, 1.0]), (None, [0.01, 1.0]), (7, [-1.0, 0.0])],
+                                    "vec_id long, embedding array<double>").coalesce(1)
+    rows = [tuple(r) for r in near_vectors.near_vectors(vectors).collect()]
+    assert sorted(rows, key=str) == sorted([(None, 1, None, True)] * 2 + [(large, 1, large, True), (None, 1, large, False), (7, 0, 7, True)], key=str)
+    one, two = (" ".join(f"{name}{k}" for k in range(100)) for name in "ab")
+    documents = spark.createDataFrame([(None, one), (None, one + " x"), (large, two), (None, two + " x"), (None, two), (None, None)],
+                                      "doc_id long, text string").coalesce(1)
+    rows = [(r["doc_id"], r["n_links"], r["component_id"]) for r in near_texts.near_texts(documents).collect()]
+    assert sorted(rows, key=str) == sorted([(None, 1, None)] * 2 + [(large, 2, large)] + [(None, 2, large)] * 2 + [(None, 0, None)], key=str)
+    kept = [tuple(r) for r in corpus_pipeline.drop_near_duplicates(spark, documents, "").collect()]
+    assert len(kept) == 3 and (large, two) in kept and (None, None) in kept
+
+
 def test_empty_tables(spark):
     assert near_texts.near_texts(spark.createDataFrame([], "doc_id long, text string")).count() == 0
     assert near_vectors.near_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
