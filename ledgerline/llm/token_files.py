@@ -6,8 +6,8 @@ A file is an Arrow IPC file of record batches. Each row is one sequence:
 * ``mask``: fixed-size list of as many booleans, false where the last sequence is padded,
 * ``documents``: the documents that begin in this sequence, as ``(doc_id, at)``.
 
-Fixed-size lists lie end to end in one buffer, so sequence ``k`` of a memory-mapped
-file is a slice of it. The ids of a file are one stream: documents in ascending
+Fixed-size lists lie end to end in one buffer and all batches but the last have as many rows, so
+sequence ``k`` of a memory-mapped file is a slice of it (:class:`TokenFile`). The ids of a file are one stream: documents in ascending
 ``doc_id`` order, each followed by the end id, running on from row to row.
 
 Files are written by one task per range of ids, under a name of its own for each
@@ -27,9 +27,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerline.llm.common import kept_in_worker, read_table, stored, tokenizer_file
+from ledgerline.llm.common import id_text, kept_in_worker, read_table, stored, tokenizer_file
 from ledgerline.llm.tokens import PieceEncoder
-from ledgerline.tables import checkpoint_root
+from ledgerline.tables import checkpoint_root, qualified_path
 
 SEQUENCE_TOKENS = 2048
 SEQUENCES_PER_BATCH = 256
@@ -45,11 +45,36 @@ def file_schema(sequence_tokens: int, vocabulary: int) -> pa.Schema:
     ])
 
 
-def open_folder(folder: str):
-    """``(file system, path)`` of a folder given as a path or a URI of any file system that Arrow knows."""
+def open_folder(uri: str):
+    """``(file system, path)`` of a URI of any file system that Arrow knows."""
     from pyarrow import fs
 
-    return fs.FileSystem.from_uri(folder) if "://" in folder or folder.startswith("file:") else (fs.LocalFileSystem(), folder)
+    return fs.FileSystem.from_uri("file://" + uri.removeprefix("file:") if uri.startswith("file:/") and "://" not in uri else uri)
+
+
+class TokenFile:
+    """Random access to the sequences of a file: ``file[k]`` is ``(ids, mask)`` of sequence ``k``.
+
+    A local file is mapped into memory and the ids are a view of it, so only the pages of that sequence are read.
+    """
+
+    def __init__(self, path: str):
+        files, name = open_folder(path if ":" in path else f"file:{path}")
+        self.source = pa.memory_map(name) if files.type_name == "local" else files.open_input_file(name)
+        self.file = pa.ipc.open_file(self.source)
+        batches = self.file.num_record_batches
+        self.rows = self.file.get_batch(0).num_rows
+        self.sequences = (batches - 1) * self.rows + self.file.get_batch(batches - 1).num_rows
+
+    def __len__(self) -> int:
+        return self.sequences
+
+    def __getitem__(self, k: int) -> tuple[np.ndarray, np.ndarray]:
+        if not 0 <= k < self.sequences:
+            raise IndexError(k)
+        batch = self.file.get_batch(k // self.rows)
+        ids, mask = (batch.column(name)[k % self.rows].values for name in ("ids", "mask"))
+        return ids.to_numpy(), mask.to_numpy(zero_copy_only=False)
 
 
 class SequenceWriter:
@@ -65,8 +90,8 @@ class SequenceWriter:
         self.begins.append((doc_id, self.waiting))
         self.ids.append(ids)
         self.waiting += len(ids)
-        if self.waiting >= self.width * SEQUENCES_PER_BATCH:
-            self._write(self.waiting // self.width * self.width)
+        while self.waiting >= self.width * SEQUENCES_PER_BATCH:
+            self._write(self.width * SEQUENCES_PER_BATCH)
 
     def _write(self, n: int) -> None:
         """Write the first ``n`` waiting ids, padded to whole rows."""
@@ -98,10 +123,14 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer_json: str, en
                       sequence_tokens: int = SEQUENCE_TOKENS) -> DataFrame:
     """Encode ``documents`` into Arrow files in ``folder``, a shared folder that every executor can write.
 
+    A path without a scheme belongs to the cluster's default file system, as everywhere in Spark.
+
     Returns the manifest, a row per file in stream order: ``path``, ``first`` (ids in
     earlier files) and ``ids`` (ids in this file, without padding).
     """
 
+    folder = qualified_path(documents.sparkSession, folder)
+
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         files, root = open_folder(folder)
         encoder, end = kept_in_worker(PieceEncoder, tokenizer_json), np.array([end_id], np.uint32)
@@ -123,7 +152,7 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer_json: str, en
             yield pd.DataFrame({"file": [name], "lowest": pd.array([lowest], "Int64"), "ids": [total]})
 
     ordered = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    written = stored(ordered.mapInPandas(write, "file string, lowest long, ids long"), "token-files")
+    written = stored(ordered.select(id_text("doc_id"), "text").mapInPandas(write, "file string, lowest long, ids long"), "token-files")
     return written.select(
         F.concat(F.lit(folder.rstrip("/") + "/"), "file").alias("path"),
         (F.sum("ids").over(Window.orderBy("lowest", "file")) - F.col("ids")).alias("first"), "ids")
@@ -159,8 +188,10 @@ def read_token_files(manifest: DataFrame) -> DataFrame:
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for path, first in zip(batch["path"], batch["first"]):
-                rows = pd.DataFrame(documents_in(path), columns=["doc_id", "start", "n_tokens", "ids_crc32"])
-                yield rows.astype({"doc_id": "Int64"}).assign(start=rows["start"] + first)
+                found = list(documents_in(path))
+                yield pd.DataFrame({"doc_id": pd.array([row[0] for row in found], "Int64"), **{
+                    name: np.array([row[k] for row in found], np.int64) for k, name in ((1, "start"), (2, "n_tokens"), (3, "ids_crc32"))
+                }}).assign(start=lambda rows: rows["start"] + first)
 
     return manifest.repartition(max(1, manifest.count())).mapInPandas(
         read, "doc_id long, start long, n_tokens long, ids_crc32 long")
