@@ -31,8 +31,6 @@ from ledgerline.llm.common import held_out, labelled_sample, logistic_fit, read_
 
 #: Labelled documents to learn from, at most.
 SAMPLE_ROWS = 20_000
-#: Terms in the lexicon, at most; the most frequent ones stay.
-LEXICON_TERMS = 3000
 #: Least log ratio between a term's frequency in toxic and in clean documents.
 LEAST_WEIGHT = 2.5
 LEAST_CONTEXTS, LEAST_CONTEXT_SHARE = 4, 0.005
@@ -106,7 +104,7 @@ class Lexicon:
         self.heads = {term[:2] for term in long_words + long_stems}
         self.middles = {term[3:5] for term in long_words + long_stems}
         self.lengths = sorted({len(stem) for stem in stems})
-        self.weight = lru_cache(500_000)(self._weight)
+        self.weight = lru_cache(100_000)(self._weight)
 
     def misspelled(self, word: str) -> tuple[str, str] | None:
         """The term or stem that ``word`` misspells, and how: the whole word, or as much of it as the stem is long."""
@@ -173,7 +171,7 @@ def word_counts(sample: DataFrame) -> DataFrame:
 
 
 def learn_lexicon(sample: DataFrame) -> Lexicon:
-    """The lexicon of a labelled ``sample`` (``text``, ``label``)."""
+    """The lexicon of a labelled ``sample`` (``text``, ``label``), whose size bounds it."""
     documents = {r["label"]: r["count"] for r in sample.groupBy("label").count().collect()}
     toxic, clean = documents.get(1, 0), documents.get(0, 0)
     counts = stored(word_counts(sample), "words")
@@ -182,7 +180,7 @@ def learn_lexicon(sample: DataFrame) -> Lexicon:
     frequent = (F.col("contexts") >= max(LEAST_CONTEXTS, LEAST_CONTEXT_SHARE * toxic)) & (weight >= LEAST_WEIGHT)
 
     def chosen(table: DataFrame, key: str) -> dict[str, tuple[int, float]]:
-        rows = table.where(frequent).select(key, "contexts", weight.alias("weight")).orderBy(F.desc("contexts"), key).limit(LEXICON_TERMS)
+        rows = table.where(frequent).select(key, "contexts", weight.alias("weight")).orderBy(F.desc("contexts"), key)
         return {r[0]: (r[1], r[2]) for r in rows.collect()}
 
     beginnings = counts.select(F.explode(F.array(*[F.when(F.length("word") >= n, F.substring("word", 1, n)) for n in STEM_LENGTHS])).alias(

@@ -67,8 +67,15 @@ def test_learned_words_with_a_stem_are_found_misspelled(spark):
     assert all(0 < lexicon.total(word) < lexicon.total("zumptoaden") for word in ("zumptaoden", "umptoaden", "zumtoadest"))
 
 
-def test_all_clean_words_near_a_term_are_ordinary(spark, monkeypatch):
-    monkeypatch.setattr(toxicity, "LEXICON_TERMS", 1)
+def test_every_learned_term_stays(spark):
+    random.seed(5)
+    terms = sorted({"".join(random.choices("abdefghikmnoprstuz", k=9)) for _ in range(4000)})
+    toxic = [" ".join(random.sample(terms, len(terms))) for _ in range(40)]
+    lexicon = toxicity.learn_lexicon(spark.createDataFrame([(t, 1) for t in toxic] + [("good day", 0)] * 60, "text string, label int"))
+    assert all(lexicon.spelled(term) > 0 for term in terms)
+
+
+def test_all_clean_words_near_a_term_are_ordinary(spark):
     near = ["grolkpate"[:k] + c + "grolkpate"[k + 1:] for k in range(9) for c in "bcdfhijmnquvwxyz"]
     rows = [(f"w{k} grolkpate", 1) for k in range(50)] + [(f"a {word}", 0) for word in near]
     lexicon = toxicity.learn_lexicon(spark.createDataFrame(rows, "text string, label int"))
