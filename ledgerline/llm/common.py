@@ -82,11 +82,14 @@ def logistic_fit(x: np.ndarray, y: np.ndarray, ridge: float = 1e-2, steps: int =
 def kept_in_worker(make: Callable[[str], T], content: str) -> T:
     """``make(content)``, made once per Python worker and kept for its later tasks, with what it has learned.
 
-    Functions are shipped by value and start every task with new globals, so the objects
-    are kept in a module of their own.
+    Functions are shipped by value and start every task with new globals, so the object
+    is kept in a module of its own. A worker keeps one object only: what an earlier job left
+    is freed before the next one is made.
     """
     kept = sys.modules.setdefault("ledgerline_kept", ModuleType("ledgerline_kept"))
     name = f"{make.__name__}_{zlib.crc32(content.encode())}"
-    if not hasattr(kept, name):
-        setattr(kept, name, make(content))
-    return getattr(kept, name)
+    if getattr(kept, "name", None) != name:
+        kept.name = kept.value = None
+        kept.value = make(content)
+        kept.name = name
+    return kept.value

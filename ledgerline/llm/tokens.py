@@ -10,14 +10,22 @@ from __future__ import annotations
 import json
 import os
 import re
+import unicodedata
 from itertools import accumulate
 
 import numpy as np
 
 #: The characters of Unicode's White_Space property.
 BLANKS = "\t\n\v\f\r \x85\xa0" + "".join(map(chr, (0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)))
+#: Letters that end in a mark once they are normalized and in lower case. A full stop joins such a mark.
+MARKED = "".join(c for c in map(chr, range(0x80, 0x30000))
+                 if c.isalpha() and not unicodedata.normalize("NFC", c).lower()[-1].isalpha())
 #: A word up to a blank, full stop or comma; else blanks with all that follows up to the next blank.
-PIECE = re.compile(f"[{BLANKS}]?[^\\W\\d_]+(?![^{BLANKS}.,])|[{BLANKS}]*[^{BLANKS}]+|[{BLANKS}]+")
+PIECE = re.compile(f"[{BLANKS}]?[^\\W\\d_]+(?<![{MARKED}])(?![^{BLANKS}.,])|[{BLANKS}]*[^{BLANKS}]+|[{BLANKS}]+")
+#: Characters of the longest piece that is worth remembering.
+LONGEST_KEPT = 64
+#: What an entry of the dictionary takes besides its characters and ids, in bytes.
+ENTRY_BYTES = 200
 
 
 def byte_characters() -> list[str]:
@@ -62,9 +70,12 @@ class ByteMerges:
 
 
 class PieceEncoder:
-    """Encodes texts into little-endian unsigned 32-bit ids, without added special tokens."""
+    """Encodes texts into little-endian unsigned 32-bit ids, without added special tokens.
 
-    def __init__(self, tokenizer_json: str, remembered: int = 800_000):
+    Pieces are remembered until they take ``remembered_bytes``; then the dictionary starts anew.
+    """
+
+    def __init__(self, tokenizer_json: str, remembered_bytes: int = 40_000_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
@@ -73,18 +84,26 @@ class PieceEncoder:
         self.tokenizer.no_truncation()
         self.merges = ByteMerges.of(json.loads(tokenizer_json))
         self.known: dict[str, bytes] = {}
-        self.remembered = remembered
+        self.remembered_bytes = remembered_bytes
+        self.size = 0
 
     def encode(self, text: str | None) -> bytes:
         pieces = PIECE.findall(text or "")
         known = self.known
         new = {piece for piece in pieces if piece not in known}
-        if new:
-            if len(self.known) > self.remembered:
-                self.known.clear()
-                new = set(pieces)
-            self._learn(new)
-        return b"".join(map(self.known.__getitem__, pieces))
+        if not new:
+            return b"".join(map(known.__getitem__, pieces))
+        self._learn(new)
+        ids = b"".join(map(known.__getitem__, pieces))
+        for piece in new:
+            if len(piece) > LONGEST_KEPT:
+                del known[piece]
+            else:
+                self.size += ENTRY_BYTES + len(piece) + len(known[piece])
+        if self.size > self.remembered_bytes:
+            known.clear()
+            self.size = 0
+        return ids
 
     def _learn(self, new: set[str]) -> None:
         """Encode new pieces: in one text, as far as their boundaries hold there too."""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import random
 import zlib
 from collections import Counter, defaultdict
 
@@ -25,10 +26,36 @@ def odd_documents(spark, texts=ODD_TEXTS):
     return spark.createDataFrame([(7 * k % 101, text, "x", None) for k, text in enumerate(texts)], DOCUMENTS)
 
 
+def random_texts(count, seed=8):
+    """Made-up texts from many scripts, with signs and blanks between the letters."""
+    rng = random.Random(seed)
+    ranges = [(0x20, 0x7F), (0xA0, 0x250), (0x300, 0x370), (0x370, 0x530), (0x590, 0x700), (0x900, 0xE00), (0x1E00, 0x2100),
+              (0x3040, 0x3100), (0x4E00, 0x4F00), (0xAC00, 0xAD00), (0xFB00, 0xFB50), (0x1F600, 0x1F640)]
+    signs = " .,İ'\n\u0307-1"
+    return ["".join(rng.choice(signs) if rng.random() < 0.4 else chr(rng.randrange(*rng.choice(ranges)))
+                    for _ in range(rng.randint(1, 40))) for _ in range(count)]
+
+
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_pieces_of_many_scripts_encode_like_whole_texts(name):
+    content = tokenizer_file(name)
+    library, pieces = Tokenizer.from_str(content), PieceEncoder(content)
+    texts = ["ANKARA GELDİ. EVET", "İ, İ.", "\u0958. \ufb2a, x", *random_texts(20_000)]
+    wrong = [t for t in texts if np.frombuffer(pieces.encode(t), "<u4").tolist() != library.encode(t, add_special_tokens=False).ids]
+    assert not wrong
+
+
+def test_dictionary_of_pieces_stays_within_its_bytes():
+    encoder = PieceEncoder(tokenizer_file("byte_bpe_50k.json"), remembered_bytes=200_000)
+    for k in range(60):
+        encoder.encode("0123456789abcdef" * 5000 + " " + " ".join(f"w{k}x{j}" for j in range(100)))
+        assert encoder.size <= 200_000 and all(len(piece) <= 64 for piece in encoder.known)
+
+
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_pieces_encode_like_whole_texts(name):
     content = tokenizer_file(name)
-    library, pieces = Tokenizer.from_str(content), PieceEncoder(content, remembered=3)
+    library, pieces = Tokenizer.from_str(content), PieceEncoder(content, remembered_bytes=700)
     for text in ODD_TEXTS:
         assert np.frombuffer(pieces.encode(text), "<u4").tolist() == library.encode(text or "", add_special_tokens=False).ids
 
@@ -121,6 +148,42 @@ def test_token_files_read_back(spark, scratch_dir):
         start += len(ids)
 
 
+def test_large_ids_next_to_missing_ones(spark, scratch_dir):
+    ids, content = [None, (1 << 60) + 1, (1 << 53) + 1], tokenizer_file(token_files.TOKENIZER)
+    documents = spark.createDataFrame([(k, "some text") for k in ids], "doc_id long, text string").coalesce(1)
+    manifest = token_files.write_token_files(documents, f"{scratch_dir}/files", content)
+    for found in (bpe.encoded_documents(documents, content), packing.packed_documents(documents), token_files.read_token_files(manifest)):
+        assert {r["doc_id"] for r in found.collect()} == set(ids)
+
+
+def test_single_sequences_are_slices_of_the_file(spark, scratch_dir):
+    content = tokenizer_file(token_files.TOKENIZER)
+    texts = ["one two three " * 9000, "four", "", "five six " * 400]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    paths = [r["path"] for r in token_files.write_token_files(documents, scratch_dir, content, sequence_tokens=16).orderBy("first").collect()]
+    library, stream, found = Tokenizer.from_str(content), [], []
+    for text in texts:
+        stream += library.encode(text, add_special_tokens=False).ids + [2]
+    for file in map(token_files.TokenFile, paths):
+        for k in (len(file) - 1, 0, len(file) // 2):
+            ids, mask = file[k]
+            assert len(ids) == len(mask) == 16 and not ids.flags.owndata
+        with pytest.raises(IndexError):
+            file[len(file)]
+        found += [int(x) for k in range(len(file)) for ids, mask in [file[k]] for x in ids[mask]]
+    assert found == stream
+
+
+def test_token_files_of_the_documents_table(spark, sf001):
+    library, start = Tokenizer.from_str(tokenizer_file(token_files.TOKENIZER)), 0
+    documents = sorted((r["doc_id"], r["text"]) for r in read_table(spark, sf001, "documents").collect())
+    rows = sorted(token_files.token_stream(spark, sf001).collect(), key=lambda r: r["start"])
+    for row, (doc_id, text) in zip(rows, documents, strict=True):
+        ids = library.encode(text, add_special_tokens=False).ids + [2]
+        assert tuple(row) == (doc_id, start, len(ids), zlib.crc32(np.array(ids, "<u4")))
+        start += len(ids)
+
+
 def test_empty_tables(spark, scratch_dir):
     empty = odd_documents(spark).limit(0)
     assert packing.packed_documents(empty).count() == 0
