@@ -41,20 +41,20 @@ CUT = re.compile(r"(?<=\S)(?= )")
 PAIR = 1 << 15
 
 
-def common_ends(a: list[int], b: list[int]) -> list[tuple[int, int]]:
-    """``(tokens of a, tokens of b)`` up to every place where both end; ``a`` and ``b`` end at the same place."""
-    found = []
+def common_ends(a: list[int], b: list[int]) -> tuple[np.ndarray, np.ndarray]:
+    """How many tokens of ``a`` and of ``b`` there are up to every place where both end; they end at the same place."""
+    runs = []  # (tokens of a, tokens of b, groups) up to the first end of a run, and how many ends it has
     i = j = 0
     while i < len(a):
-        width = 1
+        start, width = i, 1
         while a[i:i + width] == b[j:j + width] and i + width <= len(a):  # the stretch goes on: probe twice as far
-            found += zip(range(i + 1, i + width + 1), range(j + 1, j + width + 1))
             i, j, width = i + width, j + width, 2 * width
         while width > 1:  # it ends within the last probe
             width //= 2
             if a[i:i + width] == b[j:j + width] and i + width <= len(a):
-                found += zip(range(i + 1, i + width + 1), range(j + 1, j + width + 1))
                 i, j = i + width, j + width
+        if i > start:
+            runs.append((start + 1, j - i + start + 1, i - start))
         if i < len(a):  # a group of several tokens
             end_a, end_b = a[i], b[j]
             while end_a != end_b:
@@ -65,8 +65,10 @@ def common_ends(a: list[int], b: list[int]) -> list[tuple[int, int]]:
                     j += 1
                     end_b = b[j]
             i, j = i + 1, j + 1
-            found.append((i, j))
-    return found
+            runs.append((i, j, 1))
+    first_a, first_b, groups = np.array(runs, np.int64).reshape(-1, 3).T
+    within = np.arange(groups.sum()) - np.repeat(np.cumsum(groups) - groups, groups)
+    return np.repeat(first_a, groups) + within, np.repeat(first_b, groups) + within
 
 
 class TokenAligner:
@@ -81,6 +83,9 @@ class TokenAligner:
         spellings = [self.pieces.id_to_piece(k) for k in range(self.pieces.get_piece_size())]
         self.texts = OffsetTable([bytes([int(s[3:5], 16)]) if self.pieces.is_byte(k) else s.replace("▁", " ").encode()
                                   for k, s in enumerate(spellings)])
+        # Each id with the sign after it: in a group, and at the end of its first and of its second half.
+        self.written = OffsetTable([b"%d%c" % (k, sign) for signs, ids in ((b",|", len(self.merges.lengths)), (b",;", len(spellings)))
+                                    for k in range(ids) for sign in signs])
         self.known: dict[str, tuple | None] = {}
         self.size, self.remembered_bytes = 0, remembered_bytes
 
@@ -95,19 +100,20 @@ class TokenAligner:
         new = {piece for piece in pieces if piece not in known}
         if new:
             self._learn(new)
-        parts = [known[piece] for piece in pieces]
+        parts = list(map(known.__getitem__, pieces))
         for piece in new:
             if len(piece) > LONGEST_KEPT:
                 del known[piece]
-            else:
-                self.size += 2 * ENTRY_BYTES + 16 * len(piece)
+        self.size += (ENTRY_BYTES + 150) * len(new)
         if self.size > self.remembered_bytes:
             known.clear()
             self.size = 0
         if None in parts:
             return None
-        first, second, groups, texts, pairs = zip(*parts)
-        return sum(first), sum(second), sum(groups), ";".join(texts), np.frombuffer(b"".join(pairs), np.uint32)
+        texts, pairs, first = zip(*parts)
+        written, first = b"".join(texts), sum(first)
+        groups = written.count(b"|")
+        return first, written.count(b",") + 2 * groups - first, groups, written[:-1].decode(), np.frombuffer(b"".join(pairs), np.uint32)
 
     def _learn(self, new: set[str]) -> None:
         """Align new pieces: in one text, as far as their boundaries hold there too."""
@@ -120,29 +126,32 @@ class TokenAligner:
 
     def _align(self, pieces: list[str]) -> bool:
         text = "".join(pieces)
-        first = self.merges.encoding.encode_ordinary(text)
+        first = np.array(self.merges.encoding.encode_ordinary(text))
         # The tokenizer puts the blank before it again, except before nothing.
-        second = self.pieces.encode(text[1:]) or [self.pieces.piece_to_id("▁")]
+        second = np.array(self.pieces.encode(text[1:]) or [self.pieces.piece_to_id("▁")])
         ends = [np.cumsum(lengths[ids]) for lengths, ids in ((self.merges.lengths, first), (self.texts.lengths, second))]
-        if self.texts.join(np.array(second, np.int64)) != text.encode() or ends[0][-1] != ends[1][-1]:
+        if ends[0][-1] != ends[1][-1] or self.texts.join(second) != text.encode():
             return False
-        groups = common_ends(ends[0].tolist(), ends[1].tolist())
+        stops = common_ends(ends[0].tolist(), ends[1].tolist())
         # Between two neighbouring ends of either side lies the overlap of one pair of tokens.
-        places = np.union1d(*ends)
-        pairs = (np.array(first, np.uint32)[np.searchsorted(ends[0], places)] * np.uint32(PAIR)
-                 + np.array(second, np.uint32)[np.searchsorted(ends[1], places)])
+        places = np.sort(np.concatenate([ends[0], np.delete(ends[1], stops[1] - 1)]))
+        pairs = (first[np.searchsorted(ends[0], places)] * PAIR + second[np.searchsorted(ends[1], places)]).astype(np.uint32).tobytes()
+        # The groups as text: of each group first the tokens of one side, then those of the other.
+        sizes = [np.diff(stop, prepend=0) for stop in stops]
+        order = np.empty(len(first) + len(second), np.int64)
+        for side, (ids, before) in enumerate(((2 * first, stops[1] - sizes[1]), (2 * second + 2 * len(self.merges.lengths), stops[0]))):
+            ids[stops[side] - 1] += 1
+            order[np.arange(len(ids)) + np.repeat(before, sizes[side])] = ids
+        written = self.written.join(order)
         cuts = np.cumsum([len(piece.encode()) for piece in pieces])
-        links = np.searchsorted(places, cuts, "right").tolist()
-        first, second = list(map(str, first)), list(map(str, second))
-        i = j = link = at = 0
-        for piece, cut, upto in zip(pieces, cuts.tolist(), links):
-            texts, i_piece, j_piece = [], i, j
-            while i == i_piece or ends[0][i - 1] < cut:
-                i_next, j_next = groups[at]
-                texts.append(",".join(first[i:i_next]) + "|" + ",".join(second[j:j_next]))
-                i, j, at = i_next, j_next, at + 1
-            self.known[piece] = (i - i_piece, j - j_piece, len(texts), ";".join(texts), pairs[link:upto].tobytes())
-            link = upto
+        links = (4 * np.searchsorted(places, cuts, "right")).tolist()
+        tokens = [np.searchsorted(end, cuts, "right") for end in ends]
+        letters = np.cumsum(self.written.lengths[order])[tokens[0] + tokens[1] - 1].tolist()
+        counts = np.diff(tokens[0], prepend=0).tolist()
+        link = letter = 0
+        for piece, count, to_link, to_letter in zip(pieces, counts, links, letters):
+            self.known[piece] = written[letter:to_letter], pairs[link:to_link], count
+            link, letter = to_link, to_letter
         return True
 
 

@@ -6,9 +6,10 @@ text's Burrows-Wheeler transform. A phrase is an interval of that order. Sorting
 extends all intervals by one word to the left at once, and the places that this leads to form the intervals of the longer phrases
 in the same order. So one pass per length lists all phrases with their counts. Counts are then summed over the shards.
 
-A phrase is never more frequent than a part of it. So words are counted first, then pairs of frequent words, and the phrases
-that are listed with their spelling hold frequent pairs only. What is frequent is looked up in a bit set of fixed size by hash. It
-may let a rare phrase pass, which costs time, but never loses a frequent one; the final counts are by spelling.
+A phrase is never more frequent than a part of it. So words are counted first, then pairs of frequent words, then phrases one word
+longer each time whose parts are frequent, all by hash. Only then are phrases listed with their spelling. What is frequent is
+looked up in bit sets of fixed size. They may let a rare phrase pass, which costs time, but never lose a frequent one; the
+final counts are by spelling.
 """
 
 from __future__ import annotations
@@ -32,8 +33,10 @@ SCORE_SCALE = 2_000_000
 #: A phrase is part of a longer one that has at least so many percent of its occurrences.
 PART_PERCENT = 80
 SHARD_BYTES = 8_000_000
-#: Bits in the set of frequent hashes, and in each of the blocks in which it is put together.
+#: Bits in a set of frequent hashes, and in each of the blocks in which it is put together.
 SET_BITS, BLOCK_BITS = 1 << 26, 1 << 16
+#: Part of a hash by which occurrences are counted. A shorter number takes less room in a shuffle.
+COUNTED_BITS = (1 << 40) - 1
 
 #: Lower case for A to Z; a blank or tab parts words, the other signs part pieces.
 LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
@@ -68,9 +71,9 @@ class Words:
         self.hashes, self.language, pieces, self.starts, self.ends = map(np.concatenate, zip(*found))
         self.next_too = np.append(pieces[1:] == pieces[:-1], False)[:len(pieces)]
 
-    def pairs(self) -> np.ndarray:
-        """A hash of each word and the one after it."""
-        return mixed(self.hashes * np.uint64(3) + np.append(self.hashes[1:], self.hashes[:1]))
+    def phrase_hashes(self, length: int) -> np.ndarray:
+        """A hash of each word and those after it, ``length`` words in all."""
+        return self.hashes if length == 1 else mixed(sum(np.roll(self.hashes, -k) * np.uint64(2 * k + 3) for k in range(length)))
 
     def counted(self, places: np.ndarray, counts: np.ndarray, length: int) -> pd.DataFrame:
         """``lang, phrase, occurrences`` of the phrases of ``length`` words at ``places``."""
@@ -85,13 +88,14 @@ def phrase_intervals(words: np.ndarray, next_too: np.ndarray, longest: int) -> I
 
     ``words`` holds numbers from 1 on; a phrase does not go beyond a word without ``next_too``.
     """
+    words = words.astype(np.min_scalar_type(int(words.max())))  # short numbers are sorted much faster
     following = [words]  # the word k places further on, 0 where no phrase gets there
     for _ in range(1, longest):
-        following.append(np.where(next_too, np.append(following[-1][1:], 0), 0))
-    order = np.arange(len(words))
+        following.append(np.roll(following[-1], -1) * next_too)
+    order = np.arange(len(words), dtype=np.int32)
     for column in reversed(following):
         order = order[np.argsort(column[order], kind="stable")]
-    before = np.where(np.append(False, next_too[:-1]), np.append(0, words[:-1]), 0)[order]
+    before = np.roll(words * next_too, 1)[order]
     places, first = order, words[order]
     changes = np.append(True, first[1:] != first[:-1])
     interval = np.cumsum(changes)  # of the phrase at each place, 0 where none of this length begins
@@ -105,18 +109,29 @@ def phrase_intervals(words: np.ndarray, next_too: np.ndarray, longest: int) -> I
         word, inner, places = before[extended], interval[extended], order[extended] - 1
         changes = np.append(True, (word[1:] != word[:-1]) | (inner[1:] != inner[:-1]))
         # The longer phrases stand in the same order here as the places where they begin.
-        interval = np.zeros(len(order), np.int64)
+        interval = np.zeros(len(order), np.int32)
         interval[following[length][order] > 0] = np.cumsum(changes)
 
 
-def linked_phrases(words: Words, next_too: np.ndarray, longest: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Phrases of two words and more, of words joined by ``next_too``."""
+def frequent_phrases(words: Words, frequent: list[np.ndarray], longest: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Phrases of two words and more of which all parts of k + 1 words are in the set ``frequent[k]``."""
+    often = in_set(frequent[0], words.hashes)
+    next_too = words.next_too & often & np.append(often[1:], False)
+    if len(frequent) > 1:
+        next_too &= in_set(frequent[1], words.phrase_hashes(2))
     joined = np.flatnonzero(next_too | np.append(False, next_too[:-1]))
-    if len(joined):
-        _, numbers = np.unique(words.hashes[joined], return_inverse=True)
-        for length, places, counts in phrase_intervals(numbers + 1, next_too[joined], longest):
-            if length > 1:
-                yield length, joined[places], counts
+    if not len(joined):
+        return
+    _, numbers = np.unique(words.hashes[joined], return_inverse=True)
+    for length, places, counts in phrase_intervals(numbers + 1, next_too[joined], longest):
+        places = joined[places]
+        for parts in range(3, min(length, len(frequent)) + 1):
+            hashes = words.phrase_hashes(parts)
+            for k in range(length - parts + 1):
+                passed = in_set(frequent[parts - 1], hashes[places + k])
+                places, counts = places[passed], counts[passed]
+        if length > 1:
+            yield length, places, counts
 
 
 def by_shard(documents: DataFrame, found_in: Callable[[Words], Iterator[pd.DataFrame]], schema: str) -> DataFrame:
@@ -158,36 +173,34 @@ def in_set(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
 
 
 def phrase_counts(documents: DataFrame, least: int = LEAST_COUNT, longest: int = LONGEST) -> DataFrame:
-    """``lang, phrase, occurrences`` of all phrases of 1 to ``longest`` words that occur ``least`` times or more.
+    """``lang, phrase, occurrences`` of all phrases of 1 to ``longest`` (2 or more) words that occur ``least`` times or more.
 
     The row without a phrase counts all words of the language.
     """
 
-    def hashed(hashes: np.ndarray, counts: np.ndarray) -> pd.DataFrame:
-        return pd.DataFrame({"hash": hashes.view(np.int64), "occurrences": counts})
+    frequent: list[np.ndarray] = []
 
-    def words_of(words: Words) -> Iterator[pd.DataFrame]:
-        yield hashed(*np.unique(words.hashes, return_counts=True))
+    def hashed(length: int) -> Callable[[Words], Iterator[pd.DataFrame]]:
+        known = list(frequent)
 
-    frequent = frequent_set(by_shard(documents, words_of, "hash long, occurrences long"), least)
+        def count(words: Words) -> Iterator[pd.DataFrame]:
+            found = frequent_phrases(words, known, length) if known else [(1, np.arange(len(words.hashes)), None)]
+            for this, places, counts in found:
+                if this == length:
+                    hashes = words.phrase_hashes(length)[places] & np.uint64(COUNTED_BITS)
+                    hashes, counts = (hashes, counts) if known else np.unique(hashes, return_counts=True)
+                    yield pd.DataFrame({"hash": hashes.astype(np.int64), "occurrences": counts})
 
-    def of_frequent_words(words: Words) -> tuple[np.ndarray, np.ndarray]:
-        often = in_set(frequent, words.hashes)
-        return often, words.next_too & often & np.append(often[1:], False)
+        return count
 
-    def pairs_of(words: Words) -> Iterator[pd.DataFrame]:
-        hashes = words.pairs()
-        for _, places, counts in linked_phrases(words, of_frequent_words(words)[1], 2):
-            yield hashed(hashes[places], counts)
-
-    frequent_pairs = frequent_set(by_shard(documents, pairs_of, "hash long, occurrences long"), least)
+    for length in range(1, longest):
+        frequent.append(frequent_set(by_shard(documents, hashed(length), "hash long, occurrences long"), least))
 
     def spelled(words: Words) -> Iterator[pd.DataFrame]:
-        often, next_too = of_frequent_words(words)
-        often = np.flatnonzero(often)
+        often = np.flatnonzero(in_set(frequent[0], words.hashes))
         _, places, counts = np.unique(words.hashes[often], return_index=True, return_counts=True)
         yield words.counted(often[places], counts, 1)
-        for length, places, counts in linked_phrases(words, next_too & in_set(frequent_pairs, words.pairs()), longest):
+        for length, places, counts in frequent_phrases(words, frequent, longest):
             yield words.counted(places, counts, length)
         totals = np.bincount(words.language, minlength=len(words.languages))
         yield pd.DataFrame({"lang": words.languages, "phrase": None, "occurrences": totals})

@@ -71,9 +71,9 @@ def test_common_ends_are_those_of_both():
     rng = random.Random(1)
     for _ in range(300):
         a, b = (sorted({*rng.sample(range(1, 60), rng.randint(0, 50)), 60}) for _ in range(2))
-        assert [(a[i - 1], b[j - 1]) for i, j in alignment.common_ends(a, b)] == [(x, x) for x in a if x in b]
+        assert [(a[i - 1], b[j - 1]) for i, j in zip(*alignment.common_ends(a, b))] == [(x, x) for x in a if x in b]
     same = list(range(1, 1000))
-    assert alignment.common_ends(same, same) == [(k, k) for k in same]
+    assert [side.tolist() for side in alignment.common_ends(same, same)] == [same, same]
 
 
 @pytest.mark.parametrize("chunk", [alignment.CHUNK_BYTES, 100])
