@@ -20,6 +20,8 @@ from ledgerline.sources.specs import BAAN, STRICT
 from ledgerline.tables import Lakehouse, path_exists
 
 DELIVERY = "delivery"
+#: New deliveries that are listed by name, at most; more of them are joined.
+MOST_LISTED = 10_000
 BAAN_COLUMNS = BAAN_BRONZE.fieldNames()
 
 
@@ -36,7 +38,6 @@ def baan_bronze_dir(lh: Lakehouse) -> str:
 
 DELIVERY_DROP = "delivery_drop_id"
 RUN = "run"
-MANIFEST = "baan_bronze_deliveries"
 MANIFEST_SCHEMA = StructType([StructField(DELIVERY, StringType()), StructField(DELIVERY_DROP, LongType()),
                               StructField(RUN, StringType())])
 
@@ -46,23 +47,29 @@ def _stored_schema() -> StructType:
                                             StructField(DELIVERY, StringType()), StructField(RUN, StringType())])
 
 
+def _read_runs(lh: Lakehouse, path: str, schema: StructType) -> DataFrame:
+    if not path_exists(lh.spark, path):
+        return lh.spark.createDataFrame([], schema)
+    return lh.spark.read.schema(schema).option("basePath", path).parquet(path)
+
+
 def stored_deliveries(lh: Lakehouse) -> DataFrame:
-    """``(delivery, delivery_drop_id, run)`` of every delivery in Baan Bronze.
+    """``(delivery, delivery_drop_id, run)``: the newest delivery of every file, and the run that stored it.
 
-    A small manifest with one row per delivery: deciding what is new, and
-    which run folder holds a delivery's current rows, never scans Bronze rows.
+    Every run adds the deliveries it processed to the manifest, also those without valid rows, in a
+    folder of its own. So runs at the same time do not disturb each other, and of two
+    that stored the same delivery one counts. Deciding what is new never scans Bronze rows.
     """
-    return lh.store.read(MANIFEST, MANIFEST_SCHEMA)
+    newest = F.max(F.struct(DELIVERY_DROP, RUN)).alias("newest")
+    return _read_runs(lh, f"{baan_bronze_dir(lh)}_deliveries", MANIFEST_SCHEMA).groupBy(DELIVERY).agg(newest).select(
+        DELIVERY, f"newest.{DELIVERY_DROP}", f"newest.{RUN}")
 
 
 def stored_csv_rows(lh: Lakehouse) -> DataFrame:
     """The rows of all CSV deliveries, each from the run that holds its current copy."""
-    path = baan_bronze_dir(lh)
-    if not path_exists(lh.spark, path):
-        return lh.spark.createDataFrame([], BAAN_BRONZE)
-    rows = lh.spark.read.schema(_stored_schema()).option("basePath", path).parquet(path)
-    current = broadcast_if_small(stored_deliveries(lh).select(RUN, DELIVERY))
-    return rows.join(current, [RUN, DELIVERY], "left_semi").select(*BAAN_COLUMNS)
+    rows = _read_runs(lh, baan_bronze_dir(lh), _stored_schema())
+    current = broadcast_if_small(stored_deliveries(lh))
+    return rows.join(current, [RUN, DELIVERY, DELIVERY_DROP], "left_semi").select(*BAAN_COLUMNS)
 
 
 def read_baan_bronze(lh: Lakehouse) -> DataFrame:
@@ -73,24 +80,26 @@ def read_baan_bronze(lh: Lakehouse) -> DataFrame:
 def append_to_bronze(lh: Lakehouse, parsed: DataFrame) -> DataFrame:
     """Append parsed deliveries (one delivery per source file) to Baan Bronze and return all of it.
 
-    Only deliveries that are not stored yet are written, into a new run folder;
-    files are never overwritten or deleted. A later re-delivery of a file is
-    written again and the manifest then points at it, so it replaces the
-    earlier copy instead of adding to it. The feed's own rows are read where they
-    land and never copied.
+    A delivery is new when its file has no stored delivery with the same or a higher drop id. New
+    deliveries are written into a run folder of their own; files are never overwritten or
+    deleted. The rows of a re-delivery take the place of the file's earlier ones, also where it has no valid
+    rows at all, and an older delivery that comes late changes nothing. The feed's own rows are
+    read where they land and never copied.
     """
-    stored = broadcast_if_small(stored_deliveries(lh))
-    valid = csv_drops.valid_records(parsed, keep_drop_id=True).select(
-        *BAAN_COLUMNS, F.col("drop_id").alias(DELIVERY_DROP), F.col("source_file").alias(DELIVERY))
-    fresh = valid.join(stored.select(DELIVERY, DELIVERY_DROP), [DELIVERY, DELIVERY_DROP], "left_anti")
-    if fresh.limit(1).count():
+    stored = broadcast_if_small(stored_deliveries(lh).select(DELIVERY, F.col(DELIVERY_DROP).alias("stored_drop")))
+    new = parsed.select(F.col("source_file").alias(DELIVERY), F.col("drop_id").alias(DELIVERY_DROP)).distinct().join(
+        stored, DELIVERY, "left").where(F.col("stored_drop").isNull() | (F.col(DELIVERY_DROP) > F.col("stored_drop"))).drop("stored_drop")
+    found = new.limit(MOST_LISTED + 1).collect()
+    if found:
+        if len(found) <= MOST_LISTED:  # a night's files: name them instead of looking for them again
+            new = F.broadcast(lh.spark.createDataFrame(found, new.schema))
         run = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-        fresh.write.mode("errorifexists").parquet(f"{baan_bronze_dir(lh)}/{RUN}={run}")
-        # The manifest moves to the new run only after its rows are committed; a
-        # crash in between leaves an unreferenced folder and the next run writes again.
-        written = fresh.select(DELIVERY, DELIVERY_DROP).distinct().withColumn(RUN, F.lit(run))
-        manifest = stored.join(written.select(DELIVERY), DELIVERY, "left_anti").unionByName(written)
-        lh.store.replace(manifest, MANIFEST)
+        valid = csv_drops.valid_records(parsed, keep_drop_id=True).select(
+            *BAAN_COLUMNS, F.col("drop_id").alias(DELIVERY_DROP), F.col("source_file").alias(DELIVERY))
+        valid.join(new, [DELIVERY, DELIVERY_DROP], "left_semi").write.mode("errorifexists").parquet(f"{baan_bronze_dir(lh)}/{RUN}={run}")
+        # The deliveries count only once their rows are committed; a crash in between leaves an
+        # unreferenced folder and the next run writes again.
+        new.coalesce(1).write.mode("errorifexists").parquet(f"{baan_bronze_dir(lh)}_deliveries/{RUN}={run}")
     return read_baan_bronze(lh)
 
 

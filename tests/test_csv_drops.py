@@ -15,8 +15,9 @@ import pytest
 
 from conftest import data_root
 from ledgerline.plans import ingest
-from ledgerline.schemas import CSV_DROPS
+from ledgerline.schemas import BAAN_BRONZE, CSV_DROPS
 from ledgerline.sources import csv_drops
+from ledgerline.tables import Lakehouse
 
 HEADER = list(csv_drops.BAAN_CSV_HEADER)
 
@@ -167,8 +168,6 @@ def test_bronze_append_is_idempotent(spark, sf01):
 def test_redelivery_replaces_and_rerun_adds_nothing(spark, scratch_dir):
     import pyarrow as pa
 
-    from ledgerline.schemas import BAAN_BRONZE
-
     folder = f"{scratch_dir}/bronze"
     os.makedirs(folder)
     pq.write_table(pa.Table.from_pylist([], schema=pa.schema([
@@ -191,3 +190,39 @@ def test_redelivery_replaces_and_rerun_adds_nothing(spark, scratch_dir):
     after = ingest.bronze_append(spark, folder)
     assert after.count() == sum(once.values())
     assert {r.loaded_at for r in after.collect()} == {ts + dt.timedelta(days=1)}
+
+
+def made_up_drop(drop_id, name, ids, day, header_ok=True):
+    """A made-up delivery of one file with an invoice per id."""
+    lines = [",".join(HEADER) if header_ok else "NOT,A,HEADER"] + [
+        f"{k},R{k},BV-1,Vendor,2025-01-01,2025-02-01,10.00,EUR,N30,,,GL-1,BC-1,POSTED,2025-01-0{day} 02:00:00,C1" for k in ids]
+    return drop_id, name, dt.datetime(2025, 1, day), "\r\n".join(lines) + "\r\n"
+
+
+def test_a_delivery_replaces_only_older_ones_of_its_file(spark, scratch_dir):
+    lh = Lakehouse(spark, f"{scratch_dir}/bronze")
+    spark.createDataFrame([], BAAN_BRONZE).write.parquet(lh.path("baan_ap_invoices"))
+
+    def append(*drops):
+        rows = ingest.append_to_bronze(lh, csv_drops.parse_drops(spark.createDataFrame(list(drops), CSV_DROPS)))
+        return sorted((r["ban_invoice_id"], r["loaded_at"].day) for r in rows.collect())
+
+    assert append(made_up_drop(5, "a.csv", ["X1", "X2"], 5), made_up_drop(6, "b.csv", ["Y1"], 5)) == [("X1", 5), ("X2", 5), ("Y1", 5)]
+    assert append(made_up_drop(3, "a.csv", ["X1", "X3"], 3)) == [("X1", 5), ("X2", 5), ("Y1", 5)]  # older, but read later
+    assert append(made_up_drop(8, "a.csv", ["X2"], 8)) == [("X2", 8), ("Y1", 5)]
+    assert append(made_up_drop(9, "b.csv", [], 9, header_ok=False)) == [("X2", 8)]  # sent again without a valid row
+    assert append(made_up_drop(6, "b.csv", ["Y1"], 5)) == [("X2", 8)]
+
+
+def test_runs_at_the_same_time_store_a_delivery_once(spark, scratch_dir, monkeypatch):
+    lh = Lakehouse(spark, f"{scratch_dir}/bronze")
+    spark.createDataFrame([], BAAN_BRONZE).write.parquet(lh.path("baan_ap_invoices"))
+    one, two = (csv_drops.parse_drops(spark.createDataFrame(drops, CSV_DROPS)) for drops in (
+        [made_up_drop(1, "a.csv", ["X1"], 1)], [made_up_drop(1, "a.csv", ["X1"], 1), made_up_drop(2, "b.csv", ["Y1"], 2)]))
+    nothing_stored = ingest.stored_deliveries(lh)
+    with monkeypatch.context() as patch:  # both runs look at the manifest before either has written
+        patch.setattr(ingest, "stored_deliveries", lambda _: nothing_stored)
+        patch.setattr(ingest, "read_baan_bronze", lambda _: None)
+        ingest.append_to_bronze(lh, one)
+        ingest.append_to_bronze(lh, two)
+    assert sorted(r["ban_invoice_id"] for r in ingest.read_baan_bronze(lh).collect()) == ["X1", "Y1"]
