@@ -40,14 +40,18 @@ def with_high_value(silver: DataFrame, rates: DataFrame) -> DataFrame:
     return fx.select(*SILVER_COLUMNS, "AMOUNT_USD", high_value_flag(F.col("AMOUNT_USD")).alias("HIGH_VALUE"))
 
 
-def enrich(silver: DataFrame, rates: DataFrame, accounts: DataFrame, centers: DataFrame) -> DataFrame:
-    """Silver rows with every Gold column, in Gold column order."""
+def with_gold_columns(silver: DataFrame, rates: DataFrame, accounts: DataFrame, centers: DataFrame) -> DataFrame:
+    """``silver``, with any further columns it has, and every Gold column."""
     df = convert_currency(silver, rates)
     df = map_accounts(df, accounts)
     df = map_cost_centers(df, centers)
     df = df.withColumn("PAYMENT_TERMS_NORM", normalize_terms(F.col("PAYMENT_TERMS")))
-    df = df.withColumn("HIGH_VALUE", high_value_flag(F.col("AMOUNT_USD")))
-    return df.select(*GOLD_COLUMNS)
+    return df.withColumn("HIGH_VALUE", high_value_flag(F.col("AMOUNT_USD")))
+
+
+def enrich(silver: DataFrame, rates: DataFrame, accounts: DataFrame, centers: DataFrame) -> DataFrame:
+    """Silver rows with every Gold column, in Gold column order."""
+    return with_gold_columns(silver, rates, accounts, centers).select(*GOLD_COLUMNS)
 
 
 # --- lookup validation -------------------------------------------------------------------------
