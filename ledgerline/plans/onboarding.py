@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from typing import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.sources.mapping import conform_mapped, schema_drift
+from ledgerline.sources.mapping import conform_mapped, conform_with_tables, schema_drift
 from ledgerline.tables import Lakehouse
 
 
@@ -14,6 +16,11 @@ def conform_from_mapping(spark: SparkSession, tables: str) -> DataFrame:
     return conform_mapped(spark, lh.read, lh.read("source_column_map"))
 
 
+def with_onboarded(silver: DataFrame, read_table: Callable[[str], DataFrame], mapping: DataFrame, statuses: DataFrame) -> DataFrame:
+    """``silver`` and one row per Bronze row of the sources that the tables ``mapping`` and ``statuses`` describe."""
+    return silver.unionByName(conform_with_tables(read_table, mapping, statuses))
+
+
 def bronze_schema_drift(spark: SparkSession, tables: str) -> DataFrame:
     """Columns mapped but missing from a Bronze table, or present but unmapped."""
     lh = Lakehouse(spark, tables)

@@ -11,13 +11,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import reduce
-from typing import Mapping
+from typing import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from ledgerline.functions.status import UNKNOWN, map_values
+from ledgerline.operators.lookups import broadcast_if_small
 from ledgerline.schemas import SILVER_SCHEMA
 from ledgerline.sources.specs import BY_SYSTEM
 
@@ -37,7 +38,8 @@ class MappedSource:
     table: str
     columns: tuple[MappedColumn, ...]
 
-    def expressions(self, value_maps: Mapping[str, str] | None) -> list[Column]:
+    def expressions(self, value_maps: Mapping[str, str] | None, keep_raw: bool = False) -> list[Column]:
+        """The Silver columns; with ``keep_raw``, values that are to be mapped stay as they are."""
         by_target = {c.target_column: c for c in self.columns
                      if c.target_column and c.transform.lower() != "drop"}
         out = []
@@ -50,7 +52,7 @@ class MappedSource:
                 out.append(F.lit(None).cast(field.dataType).alias(field.name))
                 continue
             value = F.col(mapped.source_column).cast(mapped.target_type or field.dataType.simpleString())
-            if mapped.transform.lower() == "map values":
+            if mapped.transform.lower() == "map values" and not keep_raw:
                 if value_maps is None:
                     raise ValueError(f"no value map for {self.system}.{mapped.source_column}")
                 value = map_values(value, value_maps, F.lit(UNKNOWN))
@@ -84,6 +86,32 @@ def conform_mapped(spark: SparkSession, read_table, mapping: DataFrame,
     return reduce(DataFrame.unionByName, frames)
 
 
+def checked_statuses(statuses: DataFrame) -> DataFrame:
+    """``source_system, raw_status, status`` without repeated rows; refuses a map that gives one raw value two statuses."""
+    twice = statuses.groupBy("source_system", "raw_status").agg(F.count_distinct(F.coalesce("status", F.lit(""))).alias("n")).where("n > 1").limit(10).collect()
+    if twice:
+        raise ValueError("more than one status for " + ", ".join(sorted(f"{r['source_system']} {r['raw_status']!r}" for r in twice)))
+    return statuses.select("source_system", "raw_status", "status").distinct()
+
+
+def conform_with_tables(read_table: Callable[[str], DataFrame], mapping: DataFrame, statuses: DataFrame) -> DataFrame:
+    """Silver rows of every source in ``mapping``, with its statuses looked up in the table ``statuses``.
+
+    Both are tables, so a source is added by adding rows. A status is found by its source and exactly its raw value, case and
+    blanks included; any other value and NULL give UNKNOWN. Statuses that are not to be mapped pass through.
+    """
+    known = broadcast_if_small(checked_statuses(statuses).select(
+        F.col("source_system").alias("mapped_source"), "raw_status", F.col("status").alias("mapped_status")))
+    frames = []
+    for source in mapped_sources(mapping):
+        rows = read_table(source.table).select(*source.expressions(None, keep_raw=True))
+        if any(c.target_column == "APPROVAL_STATUS" and c.transform.lower() == "map values" for c in source.columns):
+            same = (F.col("SOURCE_SYSTEM") == F.col("mapped_source")) & (F.col("APPROVAL_STATUS") == F.col("raw_status"))
+            rows = rows.join(known, same, "left").withColumn("APPROVAL_STATUS", F.coalesce("mapped_status", F.lit(UNKNOWN))).select(*SILVER_SCHEMA.fieldNames())
+        frames.append(rows)
+    return reduce(DataFrame.unionByName, frames)
+
+
 DRIFT_SCHEMA = StructType([
     StructField("bronze_table", StringType()), StructField("column_name", StringType()),
     StructField("actual_type", StringType()),
