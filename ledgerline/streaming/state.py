@@ -7,7 +7,7 @@ deleted); an attempt counts once Spark's job commit has written its
 ``_SUCCESS`` marker, and readers take one committed attempt per batch, so
 replays and restarts neither lose nor duplicate rows.
 
-* :class:`AppendLog` - rows that are never retracted; one folder per batch.
+* :class:`AppendLog` - rows that are never retracted; one folder per batch, merged from time to time.
 * :class:`Versions` - a table replaced per batch; one folder per version.
 * :class:`LatestPerKey` - the newest row per key: an append log of reduced
   batches, folded into a base version every few batches.
@@ -15,32 +15,42 @@ replays and restarts neither lose nor duplicate rows.
 
 from __future__ import annotations
 
+import json
 import time
 import uuid
+from dataclasses import asdict, dataclass
 from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from ledgerline.tables import list_children, path_exists
+from ledgerline.tables import list_children, matching_paths, read_text, write_text
 
 _PREFIX = "batch_id="
 
 
+def _attempts(spark: SparkSession, path: str, batches: list[int]) -> dict[int, str]:
+    """The first committed attempt folder of each of ``batches`` that has one."""
+    found: dict[int, str] = {}
+    for start in range(0, len(batches), 500):
+        names = ",".join(f"{_PREFIX}{b}" for b in batches[start:start + 500])
+        for marker in matching_paths(spark, path, f"{{{names}}}/attempt=*/_SUCCESS"):
+            folder = marker.rsplit("/", 1)[0]
+            batch = int(folder.rsplit("/", 2)[1].removeprefix(_PREFIX))
+            found[batch] = min(folder, found.get(batch, folder))
+    return found
+
+
 def _attempt(spark: SparkSession, path: str, batch: int) -> str | None:
     """The first committed attempt folder of ``batch``, if any."""
-    folder = f"{path}/{_PREFIX}{batch}"
-    for name in sorted(list_children(spark, folder)):
-        if name.startswith("attempt=") and path_exists(spark, f"{folder}/{name}/_SUCCESS"):
-            return f"{folder}/{name}"
-    return None
+    return _attempts(spark, path, [batch]).get(batch)
 
 
-def _committed_batches(spark: SparkSession, path: str, after: int = -1, upto: int | None = None) -> list[int]:
-    """Batch ids in ``(after, upto]`` with a committed attempt; one listing plus a check per batch."""
+def _committed_batches(spark: SparkSession, path: str, after: int = -1, upto: int | None = None,
+                       without: frozenset[int] | set[int] = frozenset()) -> list[int]:
+    """Batch ids in ``(after, upto]`` with a committed attempt."""
     ids = sorted(int(n[len(_PREFIX):]) for n in list_children(spark, path) if n.startswith(_PREFIX))
-    wanted = [b for b in ids if b > after and (upto is None or b <= upto)]
-    return [b for b in wanted if _attempt(spark, path, b)]
+    return sorted(_attempts(spark, path, [b for b in ids if b > after and (upto is None or b <= upto) and b not in without]))
 
 
 def _write_attempt(df: DataFrame, path: str, batch_id: int) -> None:
@@ -48,26 +58,91 @@ def _write_attempt(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("errorifexists").parquet(f"{path}/{_PREFIX}{batch_id}/{attempt}")
 
 
+@dataclass(frozen=True)
+class MergedPart:
+    """A folder that holds the rows of several batches."""
+
+    folder: str
+    rows: int
+    ranges: tuple[tuple[int, int], ...]  # first and last of consecutive batch ids
+
+    def batches(self) -> set[int]:
+        return {b for first, last in self.ranges for b in range(first, last + 1)}
+
+
+def _ranges(batches: set[int]) -> tuple[tuple[int, int], ...]:
+    starts = sorted(b for b in batches if b - 1 not in batches)
+    ends = sorted(b for b in batches if b + 1 not in batches)
+    return tuple(zip(starts, ends))
+
+
 class AppendLog:
-    """Append-only rows, one committed folder per micro-batch."""
+    """Append-only rows, one committed folder per micro-batch, merged into fewer and larger ones.
+
+    A merge copies the rows of new batches into one folder and then lists that folder, with the ids of its batches,
+    in a new manifest. Readers take the folders of the newest manifest and every batch that it does not
+    name. So a row counts once before, during and after a merge; a merge that breaks off leaves an unlisted folder; and
+    a batch that arrives meanwhile is read by itself. Smaller merged folders are taken along, so each row is copied a
+    few times in all and at most ``MOST_PARTS`` folders remain. The newest batch always stays
+    apart, because a stream may repeat it. With ``merge_every`` 0, only calls of :meth:`merge` merge.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+    MOST_PARTS = 8
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, merge_every: int = 24):
         self.spark, self.path, self.schema = spark, path.rstrip("/"), schema
+        self.merge_every = merge_every
 
     def write(self, df: DataFrame, batch_id: int) -> None:
         _write_attempt(df.select(*self.schema.fieldNames()), self.path, batch_id)
+        if self.merge_every and (batch_id + 1) % self.merge_every == 0:
+            self.merge()
+
+    def merged_parts(self) -> list[MergedPart]:
+        manifests = sorted(name for name in list_children(self.spark, f"{self.path}/manifests") if name.endswith(".json"))
+        if not manifests:
+            return []
+        found = json.loads(read_text(self.spark, f"{self.path}/manifests/{manifests[-1]}"))
+        return [MergedPart(p["folder"], p["rows"], tuple(map(tuple, p["ranges"]))) for p in found]
+
+    def _unmerged(self, parts: list[MergedPart], upto: int | None = None) -> list[int]:
+        return _committed_batches(self.spark, self.path, upto=upto, without=set().union(*(part.batches() for part in parts)))
+
+    def stored_parts(self) -> int:
+        """How many separate folders a reader has to find."""
+        parts = self.merged_parts()
+        return len(parts) + len(self._unmerged(parts))
+
+    def merge(self) -> None:
+        """Merge all new batches but the newest one."""
+        parts = self.merged_parts()
+        batches = self._unmerged(parts)[:-1]
+        if not batches:
+            return
+        rows, taken = self._read(batches).count(), []
+        for part in sorted(parts, key=lambda part: part.rows):
+            if part.rows <= 2 * rows or len(parts) - len(taken) >= self.MOST_PARTS:
+                taken.append(part)
+                rows += part.rows
+        name = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        self._read(batches, taken).write.mode("errorifexists").parquet(f"{self.path}/merged/{name}")
+        held = set(batches).union(*(part.batches() for part in taken))
+        listed = [part for part in parts if part not in taken] + [MergedPart(name, rows, _ranges(held))]
+        write_text(self.spark, f"{self.path}/manifests/{name}.json", json.dumps([asdict(part) for part in listed]))
 
     def read(self) -> DataFrame:
-        return self._read(_committed_batches(self.spark, self.path))
+        parts = self.merged_parts()
+        return self._read(self._unmerged(parts), parts)
 
     def read_before(self, batch_id: int) -> DataFrame:
-        """Rows written by batches before ``batch_id``: what a replay of it saw the first time."""
-        return self._read(_committed_batches(self.spark, self.path, upto=batch_id - 1))
+        """Rows written by batches before ``batch_id``, the newest one or a new one: what a replay of it saw the first time."""
+        parts = self.merged_parts()
+        return self._read(self._unmerged(parts, upto=batch_id - 1), parts)
 
-    def _read(self, batches: list[int]) -> DataFrame:
-        if not batches:
+    def _read(self, batches: list[int], parts: list[MergedPart] | tuple = ()) -> DataFrame:
+        paths = [f"{self.path}/merged/{part.folder}" for part in parts] + list(_attempts(self.spark, self.path, batches).values())
+        if not paths:
             return self.spark.createDataFrame([], self.schema)
-        paths = [_attempt(self.spark, self.path, b) for b in batches]
         return self.spark.read.schema(self.schema).parquet(*paths)
 
 
@@ -117,7 +192,7 @@ class LatestPerKey:
                  reduce: Callable[[DataFrame], DataFrame], compact_every: int = 24):
         self.spark, self.schema, self.reduce = spark, schema, reduce
         self.compact_every = compact_every
-        self.log = AppendLog(spark, f"{path}/log", schema)
+        self.log = AppendLog(spark, f"{path}/log", schema, merge_every=0)
         self.bases = Versions(spark, f"{path}/base", schema)
 
     def _fold(self, upto: int | None) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 import time
 import uuid
 
@@ -52,6 +53,33 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return [st.getPath().getName() for st in fs.listStatus(p)]
 
 
+def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """Paths under ``folder`` that match a glob pattern, found in one call."""
+    fs, p = _hadoop_path(spark, re.sub(r"([\[\]{}*?\\])", r"\\\1", folder) + "/" + pattern)
+    return [status.getPath().toString() for status in fs.globStatus(p) or []]
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file that readers see whole or not at all."""
+    fs, unfinished = _hadoop_path(spark, f"{path}.unfinished-{uuid.uuid4().hex}")
+    out = fs.create(unfinished, False)
+    try:
+        out.write(bytearray(text.encode()))
+    finally:
+        out.close()
+    if not fs.rename(unfinished, _hadoop_path(spark, path)[1]):
+        raise OSError(f"could not write {path}")
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    fs, p = _hadoop_path(spark, path)
+    stream = fs.open(p)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
 def output_root(spark: SparkSession) -> str:
     """Root folder for published tables: ``ledgerline.output.dir`` or the warehouse."""
     root = spark.conf.get(OUTPUT_ROOT_CONF, None)
