@@ -74,7 +74,7 @@ def common_ends(a: list[int], b: list[int]) -> tuple[np.ndarray, np.ndarray]:
 class TokenAligner:
     """Aligns the tokens of a byte-level and a sentencepiece tokenizer. ``content`` holds both files."""
 
-    def __init__(self, content: str, remembered_bytes: int = 60_000_000):
+    def __init__(self, content: str, remembered_bytes: int = 140_000_000):
         import sentencepiece
 
         merges, model = content.split("\0", 1)

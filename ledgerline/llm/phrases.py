@@ -188,7 +188,9 @@ def phrase_counts(documents: DataFrame, least: int = LEAST_COUNT, longest: int =
             for this, places, counts in found:
                 if this == length:
                     hashes = words.phrase_hashes(length)[places] & np.uint64(COUNTED_BITS)
-                    hashes, counts = (hashes, counts) if known else np.unique(hashes, return_counts=True)
+                    # In order, neighbours share their first bytes, which a shuffle then packs together.
+                    order = np.argsort(hashes)
+                    hashes, counts = (hashes[order], counts[order]) if known else np.unique(hashes, return_counts=True)
                     yield pd.DataFrame({"hash": hashes.astype(np.int64), "occurrences": counts})
 
         return count
