@@ -65,7 +65,8 @@ class Words:
             language = numbers[part][text]
             hashes = mixed((sums[end - 1] - sums[start - 1]) * down[start] + salts[language])
             pieces = np.cumsum(breaks)
-            found.append((hashes, language, pieces[start] + piece, start + before, end + before))
+            # A shard is far below 2 GB, so short numbers do.
+            found.append((hashes, *(x.astype(np.int32) for x in (language, pieces[start] + piece, start + before, end + before))))
             self.contents.append(content)
             before, piece = before + len(content), piece + int(pieces[-1])
         self.hashes, self.language, pieces, self.starts, self.ends = map(np.concatenate, zip(*found))
@@ -73,7 +74,12 @@ class Words:
 
     def phrase_hashes(self, length: int) -> np.ndarray:
         """A hash of each word and those after it, ``length`` words in all."""
-        return self.hashes if length == 1 else mixed(sum(np.roll(self.hashes, -k) * np.uint64(2 * k + 3) for k in range(length)))
+        if length == 1:
+            return self.hashes
+        total = self.hashes * np.uint64(3)
+        for k in range(1, length):
+            total[:-k] += self.hashes[k:] * np.uint64(2 * k + 3)
+        return mixed(total)
 
     def counted(self, places: np.ndarray, counts: np.ndarray, length: int) -> pd.DataFrame:
         """``lang, phrase, occurrences`` of the phrases of ``length`` words at ``places``."""
@@ -94,11 +100,11 @@ def phrase_intervals(words: np.ndarray, next_too: np.ndarray, longest: int) -> I
         following.append(np.roll(following[-1], -1) * next_too)
     order = np.arange(len(words), dtype=np.int32)
     for column in reversed(following):
-        order = order[np.argsort(column[order], kind="stable")]
+        order = order[np.argsort(column[order], kind="stable").astype(np.int32)]
     before = np.roll(words * next_too, 1)[order]
     places, first = order, words[order]
     changes = np.append(True, first[1:] != first[:-1])
-    interval = np.cumsum(changes)  # of the phrase at each place, 0 where none of this length begins
+    interval = np.cumsum(changes, dtype=np.int32)  # of the phrase at each place, 0 where none of this length begins
     for length in range(1, longest + 1):
         begins = np.flatnonzero(changes)
         yield length, places[begins], np.diff(np.append(begins, len(places)))
@@ -122,8 +128,9 @@ def frequent_phrases(words: Words, frequent: list[np.ndarray], longest: int) ->
     joined = np.flatnonzero(next_too | np.append(False, next_too[:-1]))
     if not len(joined):
         return
-    _, numbers = np.unique(words.hashes[joined], return_inverse=True)
-    for length, places, counts in phrase_intervals(numbers + 1, next_too[joined], longest):
+    numbers = np.unique(words.hashes[joined], return_inverse=True)[1].astype(np.int32) + np.int32(1)
+    joined = joined.astype(np.int32)
+    for length, places, counts in phrase_intervals(numbers, next_too[joined], longest):
         places = joined[places]
         for parts in range(3, min(length, len(frequent)) + 1):
             hashes = words.phrase_hashes(parts)
@@ -188,9 +195,7 @@ def phrase_counts(documents: DataFrame, least: int = LEAST_COUNT, longest: int =
             for this, places, counts in found:
                 if this == length:
                     hashes = words.phrase_hashes(length)[places] & np.uint64(COUNTED_BITS)
-                    # In order, neighbours share their first bytes, which a shuffle then packs together.
-                    order = np.argsort(hashes)
-                    hashes, counts = (hashes[order], counts[order]) if known else np.unique(hashes, return_counts=True)
+                    hashes, counts = (hashes, counts) if known else np.unique(hashes, return_counts=True)
                     yield pd.DataFrame({"hash": hashes.astype(np.int64), "occurrences": counts})
 
         return count

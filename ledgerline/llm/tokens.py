@@ -75,7 +75,7 @@ class PieceEncoder:
     Pieces are remembered until they take ``remembered_bytes``; then the dictionary starts anew.
     """
 
-    def __init__(self, tokenizer_json: str, remembered_bytes: int = 40_000_000):
+    def __init__(self, tokenizer_json: str, remembered_bytes: int = 160_000_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
