@@ -10,6 +10,7 @@ from ledgerline.plans import (
     current,
     feeds,
     gold,
+    gold_history,
     history,
     ingest,
     insights,
@@ -20,9 +21,10 @@ from ledgerline.plans import (
     reconciliation,
     silver,
     spend,
+    terms_drift,
     vendors,
 )
-from ledgerline.streaming import csv_stream, incremental, keyed
+from ledgerline.streaming import csv_stream, incremental, keyed, refresh
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -61,11 +63,13 @@ JOBS: dict[str, Job] = {
     "silver_incremental": incremental.silver_incremental, "gold_incremental": incremental.gold_incremental,
     "high_value_stream_counts": incremental.high_value_stream_counts,
     "baan_dedup_stream": keyed.baan_dedup_stream, "sap_current_state_stream": keyed.sap_current_state_stream,
+    "continuous_refresh": refresh.continuous_refresh,
     "csv_drop_stream_ingest": csv_stream.csv_drop_stream_ingest,
     "csv_drop_stream_quarantine": csv_stream.quarantined,
     # reports
     "bronze_silver_reconciliation": reconciliation.bronze_silver_reconciliation,
     "status_crosswalk": reconciliation.status_crosswalk, "silver_change_impact": reconciliation.silver_change_impact,
+    "gold_history": gold_history.gold_history, "vendor_payment_terms_drift": terms_drift.vendor_payment_terms_drift,
     "invoice_history": history.invoice_history, "source_freshness": feeds.source_freshness,
     "late_arrivals": feeds.late_arrivals, "baan_resend_summary": feeds.baan_resend_summary,
     "column_profile": profiling.column_profile, "vendor_name_consistency": vendors.vendor_name_consistency,
