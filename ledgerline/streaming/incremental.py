@@ -1,4 +1,4 @@
-"""Keeping Silver, Gold and the high-value counts current as the feeds land.
+"""Keeping Silver and Gold current as the feeds land.
 
 One streaming query reads the four Bronze feeds (new Parquet files only),
 conforms them to Silver and hands each micro-batch to ``foreachBatch``:
@@ -19,16 +19,14 @@ from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from ledgerline.functions.timeparts import month_start
 from ledgerline.operators.conform import conform
 from ledgerline.operators.dedup import keep_latest
-from ledgerline.operators.lookups import convert_currency
-from ledgerline.plans.gold import enrich, high_value_flag
+from ledgerline.plans.gold import enrich
 from ledgerline.schemas import GOLD_COLUMNS, SILVER_SCHEMA
 from ledgerline.sources.specs import BAAN, SOURCES, STRICT
-from ledgerline.streaming.state import AppendLog, LatestPerKey, Versions
+from ledgerline.streaming.state import AppendLog, LatestPerKey
 from ledgerline.tables import Lakehouse, list_children
 
 # Baan's resend rule on Silver columns: newest CREATED_AT (NULL newest), then highest id.
@@ -123,56 +121,3 @@ def gold_incremental(spark: SparkSession, tables: str, max_files_per_trigger: in
 
     table = refresh(lh, job, _gold_schema(lh), enrich_batch, max_files_per_trigger)
     return table.read().select(*GOLD_COLUMNS)
-
-
-COUNT_SCHEMA = StructType([
-    StructField("SOURCE_SYSTEM", StringType()), StructField("invoice_month", DateType()),
-    StructField("invoices", LongType()), StructField("high_value", LongType()),
-    StructField("unpriced", LongType()),
-])
-
-
-def monthly_counts(flagged: DataFrame) -> DataFrame:
-    return flagged.groupBy("SOURCE_SYSTEM", month_start(F.col("INVOICE_DATE")).alias("invoice_month")).agg(
-        F.count(F.lit(1)).alias("invoices"),
-        F.count_if(F.col("HIGH_VALUE")).alias("high_value"),
-        F.count_if(F.col("HIGH_VALUE").isNull()).alias("unpriced"),
-    )
-
-
-def high_value_stream_counts(spark: SparkSession, tables: str,
-                             max_files_per_trigger: int | None = None) -> DataFrame:
-    """Running monthly counts of invoices, high-value and unpriced invoices per source.
-
-    Counts of the never-retracted feeds are added up batch by batch; Baan's
-    counts are recomputed from its current survivors, so superseded resends
-    do not count.
-    """
-    lh = Lakehouse(spark, tables)
-    root = lh.state_dir("high_value_stream_counts")
-    running = Versions(spark, f"{root}/running", COUNT_SCHEMA)
-    baan = LatestPerKey(spark, f"{root}/baan", SILVER_SCHEMA, newest_baan)
-    result = Versions(spark, f"{root}/result", COUNT_SCHEMA)
-
-    def flagged(rows: DataFrame) -> DataFrame:
-        fx = convert_currency(rows, lh.read("fx_rates"))
-        return fx.withColumn("HIGH_VALUE", high_value_flag(F.col("AMOUNT_USD")))
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            others = monthly_counts(flagged(batch.where(F.col("SOURCE_SYSTEM") != BAAN.system)))
-            totals = running.latest_before(batch_id).unionByName(others) \
-                .groupBy("SOURCE_SYSTEM", "invoice_month") \
-                .agg(*[F.sum(c).cast("bigint").alias(c) for c in ("invoices", "high_value", "unpriced")])
-            running.write(totals, batch_id)
-            baan.apply(batch.where(F.col("SOURCE_SYSTEM") == BAAN.system), batch_id)
-            # Baan's counts follow its current survivors, so a superseded resend stops counting.
-            current = running.latest().unionByName(monthly_counts(flagged(baan.read())))
-            result.write(current, batch_id)
-        finally:
-            batch.unpersist()
-
-    run_until_caught_up(feed_stream(lh, max_files_per_trigger), lh.progress_dir("high_value_stream_counts"),
-                        process, "high_value_stream_counts")
-    return result.latest()

@@ -55,12 +55,12 @@ def test_rows_that_land_later_reach_bronze_silver_and_gold(spark, sf001, scratch
 STREAMS = """
 import sys
 from pyspark.sql import SparkSession
-from ledgerline.streaming import csv_stream, incremental, keyed
+from ledgerline.streaming import counts, incremental, keyed
 spark = (SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false").config("spark.sql.shuffle.partitions", "4")
          .config("spark.sql.warehouse.dir", sys.argv[2]).config("spark.sql.session.timeZone", "UTC").getOrCreate())
 for job in (incremental.silver_incremental, incremental.gold_incremental, keyed.baan_dedup_stream):
     print("ROWS", job(spark, sys.argv[1]).count())
-print("ROWS", incremental.high_value_stream_counts(spark, sys.argv[1]).agg({"invoices": "sum"}).first()[0])
+print("ROWS", counts.high_value_stream_counts(spark, sys.argv[1]).agg({"invoices": "sum"}).first()[0])
 """
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import decimal
 import random
 import shutil
 from collections import Counter
@@ -15,9 +16,9 @@ from pyspark.sql import functions as F
 
 from conftest import data_root
 from ledgerline.plans import gold, ingest, silver
-from ledgerline.schemas import BAAN_BRONZE, SILVER_SCHEMA
-from ledgerline.streaming import csv_stream, incremental, keyed
-from ledgerline.streaming.incremental import CurrentTable, monthly_counts
+from ledgerline.schemas import BAAN_BRONZE, DECLARED, SILVER_SCHEMA
+from ledgerline.streaming import counts, csv_stream, incremental, keyed
+from ledgerline.streaming.incremental import CurrentTable
 from ledgerline.tables import Lakehouse
 
 FEEDS = ["sap_ap_invoices", "oracle_ap_invoices", "baan_ap_invoices", "workday_ap_invoices", "baan_csv_drops"]
@@ -104,11 +105,11 @@ def test_gold_and_counts_streams_equal_batch(spark, split_tables):
     for r in rounds:
         deliver(target, r)
         streamed_gold = incremental.gold_incremental(spark, str(target), max_files_per_trigger=1)
-        counts = incremental.high_value_stream_counts(spark, str(target), max_files_per_trigger=1)
+        counted = counts.high_value_stream_counts(spark, str(target), max_files_per_trigger=1)
     lh = Lakehouse(spark, str(target))
     assert _rows(streamed_gold) == _rows(gold.gold_frame(lh))
     flagged = gold.with_high_value(silver.silver_frame(spark, str(target)), lh.read("fx_rates"))
-    assert _rows(counts) == _rows(monthly_counts(flagged))
+    assert _rows(counted) == _rows(counts.monthly_counts(flagged))
 
 
 def test_csv_stream_equals_batch_ingest(spark, split_tables):
@@ -169,3 +170,38 @@ def test_keyed_log_with_compaction_equals_batch(spark, sf01, scratch_dir):
         if i == 5:
             log.apply(batch, i)  # replay after a compaction
     assert _rows(log.read()) == _rows(silver.baan_latest(rows))
+
+
+def _baan_row(reference, invoice_id, created, date, amount, currency="USD"):
+    """A made-up Baan Bronze row for the test."""
+    return {**{f.name: None for f in BAAN_BRONZE.fields}, "ban_invoice_id": invoice_id, "ban_invoice_ref": reference,
+            "ban_created": created, "ban_inv_date": date, "ban_amount": amount, "ban_curr": currency,
+            "loaded_at": dt.datetime(2025, 1, 1)}
+
+
+def test_counts_take_resent_invoices_back(spark, scratch_dir):
+    early, late = dt.datetime(2025, 1, 1, 2), dt.datetime(2025, 1, 2, 2)
+    january, march = dt.date(2025, 1, 9), dt.date(2025, 3, 9)
+    dear, cheap = decimal.Decimal("600000.00"), decimal.Decimal("5.00")
+    deliveries = [
+        [_baan_row("R1", "B1", early, january, dear), _baan_row("R2", "B2", early, january, cheap),
+         _baan_row(None, "B3", early, None, cheap, "???")],
+        # R1 moves to March and gets cheap; the older copy of R2 changes nothing; the missing reference has a newer row.
+        [_baan_row("R1", "B4", late, march, cheap), _baan_row("R2", "B0", early, march, dear),
+         _baan_row(None, "B5", None, march, None)],
+        # Nothing is newer than a row without a creation time, and R2 leaves January empty.
+        [_baan_row(None, "B6", late, january, dear), _baan_row("R2", "B7", late, march, dear)],
+    ]
+    expected = [
+        {(january.replace(day=1), 2, 1, 0), (None, 1, 0, 1)},
+        {(january.replace(day=1), 1, 0, 0), (march.replace(day=1), 2, 0, 1)},
+        {(march.replace(day=1), 3, 1, 1)},
+    ]
+    for name in ("sap_ap_invoices", "oracle_ap_invoices", "workday_ap_invoices"):
+        spark.createDataFrame([], DECLARED[name]).write.parquet(f"{scratch_dir}/{name}.parquet")
+    spark.createDataFrame([("USD", decimal.Decimal(1), dt.date(2020, 1, 1), dt.date(2030, 1, 1))], DECLARED["fx_rates"]) \
+        .write.parquet(f"{scratch_dir}/fx_rates.parquet")
+    for rows, counted in zip(deliveries, expected):
+        spark.createDataFrame(rows, BAAN_BRONZE).coalesce(1).write.mode("append").parquet(f"{scratch_dir}/baan_ap_invoices.parquet")
+        found = counts.high_value_stream_counts(spark, scratch_dir).collect()
+        assert {tuple(row)[1:] for row in found} == counted
