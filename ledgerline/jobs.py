@@ -19,12 +19,13 @@ from ledgerline.plans import (
     profiling,
     quality,
     reconciliation,
+    release,
     silver,
     spend,
     terms_drift,
     vendors,
 )
-from ledgerline.streaming import csv_stream, incremental, keyed, refresh
+from ledgerline.streaming import counts, csv_stream, incremental, keyed, profiles, refresh
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -47,6 +48,7 @@ JOBS: dict[str, Job] = {
     "check_status_domain": quality.check_status_domain, "check_currency_codes": quality.check_currency_codes,
     "check_null_keys": quality.check_null_keys, "check_cross_vendor_refs": quality.check_cross_vendor_refs,
     "check_contract": quality.check_contract,
+    "guarded_silver_publish": release.guarded_silver_publish,
     "validation_suite_strict": quality.validation_suite_strict,
     "validation_suite_traced": quality.validation_suite_traced,
     # Gold
@@ -61,7 +63,8 @@ JOBS: dict[str, Job] = {
     "conform_from_mapping": onboarding.conform_from_mapping, "bronze_schema_drift": onboarding.bronze_schema_drift,
     # incremental
     "silver_incremental": incremental.silver_incremental, "gold_incremental": incremental.gold_incremental,
-    "high_value_stream_counts": incremental.high_value_stream_counts,
+    "high_value_stream_counts": counts.high_value_stream_counts,
+    "rolling_feed_profile": profiles.rolling_feed_profile,
     "baan_dedup_stream": keyed.baan_dedup_stream, "sap_current_state_stream": keyed.sap_current_state_stream,
     "continuous_refresh": refresh.continuous_refresh,
     "csv_drop_stream_ingest": csv_stream.csv_drop_stream_ingest,

@@ -103,11 +103,12 @@ def baan_dedup(spark: SparkSession, tables: str) -> DataFrame:
     return baan_latest(Lakehouse(spark, tables).read(BAAN.table))
 
 
-def silver_as_of_frame(bronze: Mapping[str, DataFrame], cutoff: str) -> DataFrame:
+def silver_as_of_frame(bronze: Mapping[str, DataFrame], cutoff: str,
+                       specs: tuple[SourceSpec, ...] = SOURCES) -> DataFrame:
     """Silver as it stood at ``cutoff``: Bronze rows loaded later are ignored."""
     bound = F.lit(cutoff).cast("timestamp_ntz")
     visible = {name: df.where(F.col("loaded_at") <= bound) for name, df in bronze.items()}
-    return build_silver(visible, STRICT)
+    return build_silver(visible, STRICT, specs)
 
 
 def silver_as_of(spark: SparkSession, tables: str, cutoff: str = DEFAULT_AS_OF_CUTOFF) -> DataFrame:
