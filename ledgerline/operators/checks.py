@@ -212,19 +212,14 @@ def _rows_per_source(expected: Sequence[str]) -> list[Column]:
     return [F.count_if(F.col("SOURCE_SYSTEM") == s) for s in expected]
 
 
-def strict_suite(silver: DataFrame, schema: StructType | None = None,
-                 expected_sources: Sequence[str] = SOURCE_SYSTEMS) -> DataFrame:
-    """The strict profile's nine checks as ``(check, violations, passed)``.
-
-    Row-level checks share one aggregation; the two key checks are grouped
-    aggregations; the schema check reads the stored table's schema.
-    """
+def strict_row_measures(expected_sources: Sequence[str] = SOURCE_SYSTEMS) -> list[Column]:
+    """What the strict suite's row-level checks count, as aggregates that a query or a write can carry out."""
     src = F.col("SOURCE_SYSTEM")
     new = src.isin(*NEW_SOURCES)
     any_required_null = F.lit(False)
     for c in REQUIRED_COLUMNS:
         any_required_null = any_required_null | F.col(c).isNull()
-    row_level = silver.agg(
+    return [
         F.count_if(new & any_required_null).alias("required"),
         F.count_if(new & non_standard(F.col("APPROVAL_STATUS"), ("APPROVED", "PENDING", "UNKNOWN")))
         .alias("status_distribution"),
@@ -236,7 +231,22 @@ def strict_suite(silver: DataFrame, schema: StructType | None = None,
         F.count_if(_expected_set_violation(src, F.col("PAYMENT_TERMS"), EXPECTED_RAW_TERMS, null_violates=False))
         .alias("raw_terms"),
         *[c.alias(f"__n{i}") for i, c in enumerate(_rows_per_source(expected_sources))],
-    )
+    ]
+
+
+def strict_suite(silver: DataFrame, schema: StructType | None = None,
+                 expected_sources: Sequence[str] = SOURCE_SYSTEMS,
+                 measured: Mapping[str, int] | None = None) -> DataFrame:
+    """The strict profile's nine checks as ``(check, violations, passed)``.
+
+    Row-level checks share one aggregation, or need none when ``measured`` holds the
+    :func:`strict_row_measures` observed while ``silver`` was written; the two key checks are grouped
+    aggregations; the schema check reads the stored table's schema.
+    """
+    if measured is None:
+        row_level = silver.agg(*strict_row_measures(expected_sources))
+    else:
+        row_level = silver.sparkSession.range(1).select(*[F.lit(n).cast("bigint").alias(name) for name, n in measured.items()])
     missing = sum(((F.col(f"__n{i}") == 0).cast("bigint") for i in range(len(expected_sources))),
                   F.lit(0).cast("bigint"))
     checks = ["required", "status_distribution", "unknown_status", "currency_by_source", "raw_terms"]

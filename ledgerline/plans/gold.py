@@ -24,6 +24,7 @@ from ledgerline.sources.specs import STRICT
 from ledgerline.tables import Lakehouse
 
 HIGH_VALUE_USD = 500_000  # invoices above this USD equivalent need manual review
+MAX_HIGH_VALUE = 100  # more of these than the controller expects raise the alert
 
 
 def high_value_flag(amount_usd: Column, threshold: int = HIGH_VALUE_USD) -> Column:
@@ -175,20 +176,27 @@ def flag_high_value(spark: SparkSession, tables: str) -> DataFrame:
     return with_high_value(silver_frame(spark, tables), lh.read("fx_rates"))
 
 
+def high_value_measures() -> list[Column]:
+    return [F.count_if(F.col("HIGH_VALUE")).alias("high_value_count"),
+            F.count_if(F.col("HIGH_VALUE").isNull()).alias("unpriced_count")]
+
+
 def high_value_summary(flagged: DataFrame, max_expected: int) -> DataFrame:
+    return high_value_verdict(flagged.agg(*high_value_measures()), max_expected)
+
+
+def high_value_verdict(counts: DataFrame, max_expected: int) -> DataFrame:
+    """The alert row for counted :func:`high_value_measures`."""
     if max_expected < 0:
         raise ValueError("max_expected must be non-negative")
-    return flagged.agg(
-        F.count_if(F.col("HIGH_VALUE")).alias("high_value_count"),
-        F.count_if(F.col("HIGH_VALUE").isNull()).alias("unpriced_count"),
-    ).select(
+    return counts.select(
         "high_value_count", "unpriced_count",
         F.lit(max_expected).cast("bigint").alias("max_expected"),
         (F.col("high_value_count") > F.lit(max_expected)).alias("alert"),
     )
 
 
-def high_value_alert(spark: SparkSession, tables: str, max_expected: int = 100) -> DataFrame:
+def high_value_alert(spark: SparkSession, tables: str, max_expected: int = MAX_HIGH_VALUE) -> DataFrame:
     """One row telling whether more high-value invoices appear than the controller expects."""
     lh = Lakehouse(spark, tables)
     return high_value_summary(with_high_value(silver_frame(spark, tables), lh.read("fx_rates")),

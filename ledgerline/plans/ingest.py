@@ -5,13 +5,13 @@ from __future__ import annotations
 import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from ledgerline.operators import checks
 from ledgerline.operators.lookups import broadcast_if_small
-from ledgerline.plans.gold import gold_frame, publish_gold
+from ledgerline.plans.gold import MAX_HIGH_VALUE, gold_frame, high_value_measures, high_value_verdict, publish_gold
 from ledgerline.plans.feeds import source_freshness_frame
 from ledgerline.plans.silver import bronze_tables, build_silver, publish_silver
 from ledgerline.schemas import BAAN_BRONZE
@@ -134,7 +134,8 @@ def bronze_append(spark: SparkSession, tables: str) -> DataFrame:
 def nightly_refresh(spark: SparkSession, tables: str) -> DataFrame:
     """Land the night's CSV drops, rebuild Silver and Gold, and publish the check report.
 
-    Returns the strict suite's verdicts over the refreshed Silver. Every table
+    Returns the strict suite's verdicts over the refreshed Silver; its row-level checks and the high-value
+    alert, which is stored too, are counted while Silver and Gold are written. Every table
     written is replaced whole, so a rerun on unchanged input writes the same rows.
     """
     lh = Lakehouse(spark, tables)
@@ -143,9 +144,11 @@ def nightly_refresh(spark: SparkSession, tables: str) -> DataFrame:
     baan = append_to_bronze(lh, parsed)
     bronze = bronze_tables(lh)
     bronze[BAAN.table] = baan
-    silver = publish_silver(lh, build_silver(bronze, STRICT), STRICT)
-    publish_gold(lh, gold_frame(lh, silver=silver))
-    report = checks.strict_suite(silver, lh.store.stored_schema("silver_strict"))
+    rows, high_value = Observation(), Observation()
+    silver = publish_silver(lh, build_silver(bronze, STRICT).observe(rows, *checks.strict_row_measures()), STRICT)
+    publish_gold(lh, gold_frame(lh, silver=silver).observe(high_value, *high_value_measures()))
+    lh.store.replace(high_value_verdict(lh.spark.createDataFrame([high_value.get]), MAX_HIGH_VALUE), "high_value_alert")
+    report = checks.strict_suite(silver, lh.store.stored_schema("silver_strict"), measured=rows.get)
     lh.store.replace(report, "check_report_strict")
     lh.store.replace(source_freshness_frame(lh, bronze), "feed_freshness")
     return checks.in_order(lh.store.read("check_report_strict"), checks.STRICT_CHECKS)

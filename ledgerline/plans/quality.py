@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql.types import BooleanType, IntegerType, StringType, StructField, StructType
 
 from ledgerline.operators import checks
@@ -99,10 +99,11 @@ def check_schema(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def validation_suite_strict(spark: SparkSession, tables: str) -> DataFrame:
-    """Refresh strict Silver, run its nine checks in one job and store the verdicts."""
+    """Refresh strict Silver, run its nine checks and store the verdicts; the row-level ones are counted by the write itself."""
     lh = Lakehouse(spark, tables)
-    stored = publish_silver(lh, build_silver(bronze_tables(lh), STRICT), STRICT)
-    report = checks.strict_suite(stored, lh.store.stored_schema("silver_strict"))
+    seen = Observation()
+    stored = publish_silver(lh, build_silver(bronze_tables(lh), STRICT).observe(seen, *checks.strict_row_measures()), STRICT)
+    report = checks.strict_suite(stored, lh.store.stored_schema("silver_strict"), measured=seen.get)
     lh.store.replace(report, "check_report_strict")
     return checks.in_order(lh.store.read("check_report_strict"), checks.STRICT_CHECKS)
 

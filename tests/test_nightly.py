@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections import Counter
 
 from ledgerline.operators import checks
-from ledgerline.plans import ingest, silver
+from ledgerline.plans import gold, ingest, silver
 from ledgerline.plans.ingest import read_baan_bronze
 from ledgerline.schemas import SILVER_SCHEMA
 from ledgerline.tables import Lakehouse
@@ -32,3 +32,5 @@ def test_nightly_refresh_is_stable_and_uses_appended_bronze(spark, sf01):
     expected = [tuple(r) for r in checks.strict_suite(expected_silver, SILVER_SCHEMA).collect()]
     assert first == expected
     assert sum(gold_first.values()) == sum(silver_first.values())
+    alert = gold.high_value_summary(lh.store.read("gold_invoices"), gold.MAX_HIGH_VALUE)
+    assert _rows(lh.store.read("high_value_alert")) == _rows(alert)
