@@ -27,6 +27,8 @@ from pyspark.sql import functions as F
 from ledgerline.llm.common import read_table, stored
 
 MIN_WORDS = 10
+#: A class that holds more than this fraction (1 / COMMON_CLASSES) of all lines is split, which bounds how many are.
+COMMON_CLASSES = 1000
 #: A line's place: its document's id and content, and its number among the lines with text.
 PLACE = ["doc", "content", "place"]
 LINES = ("doc long, content long, place int, line int, digest binary, "
@@ -65,10 +67,19 @@ def _identity():
     return [F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))).alias("doc"), F.xxhash64("text").alias("content")]
 
 
-def _classes(suffixes: DataFrame, by: list[str]) -> DataFrame:
-    """``suffixes`` that agree in ``by`` with another one, with the class's first place as ``name``."""
-    names = suffixes.groupBy(*by).agg(F.min(F.struct(*PLACE)).alias("name"), F.count("*").alias("suffixes"))
-    return suffixes.join(names.where("suffixes > 1").drop("suffixes"), by)
+def _classes(suffixes: DataFrame, by: list[str], most: int) -> DataFrame:
+    """``suffixes`` that agree in ``by`` with another one, with the class's first place as ``name``.
+
+    A class of more than ``most`` suffixes, such as a line that most documents hold, is dealt over several tasks.
+    """
+    names = suffixes.groupBy(*by).agg(F.min(F.struct(*PLACE)).alias("name"), F.count("*").alias("suffixes")).where(
+        "suffixes > 1").withColumn("parts", F.ceil(F.col("suffixes") / most)).drop("suffixes")
+    # At most 2 * COMMON_CLASSES rows, as no more than two suffixes or runs begin at a line.
+    common = F.broadcast(names.where("parts > 1").select(*by, "parts"))
+    dealt = suffixes.join(common, by, "left").withColumn(
+        "part", F.pmod(F.xxhash64(*PLACE), F.coalesce("parts", F.lit(1)))).drop("parts")
+    return dealt.join(names.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))).drop("parts"),
+                      [*by, "part"]).drop("part")
 
 
 def _with_name_at(rows: DataFrame, classes: DataFrame, offset, name: str) -> DataFrame:
@@ -79,7 +90,8 @@ def _with_name_at(rows: DataFrame, classes: DataFrame, offset, name: str) -> Dat
 
 def repeated_runs(lines: DataFrame) -> DataFrame:
     """``doc, content, first_line, last_line`` of every shortest run that also occurs earlier."""
-    named = stored(_classes(lines, ["digest"]).drop("digest"), "repeated-lines")
+    most = max(lines.count() // COMMON_CLASSES, 1)
+    named = stored(_classes(lines, ["digest"], most).drop("digest"), "repeated-lines")
     itself = F.struct(*PLACE)
     found = [named.where((F.col("ahead") == 1) & (F.col("name") != itself)).select(
         "doc", "content", F.col("line").alias("first_line"), F.col("line").alias("last_line"))]
@@ -91,12 +103,12 @@ def repeated_runs(lines: DataFrame) -> DataFrame:
     classes, length = named.select(*PLACE, "name"), 1
     while 2 * length <= longest:
         both = _with_name_at(classes.withColumnRenamed("name", "this"), classes, length, "next")
-        classes = stored(_classes(both, ["this", "next"]).select(*PLACE, "name"), "suffixes")
+        classes = stored(_classes(both, ["this", "next"], most).select(*PLACE, "name"), "suffixes")
         length *= 2
         # A run of up to twice this length, less one, is two runs of this length that overlap.
         due = runs.where(F.col("lines").between(length, 2 * length - 1))
         due = _with_name_at(_with_name_at(due, classes, F.lit(0), "this"), classes, F.col("lines") - length, "next")
-        found.append(_classes(due, ["lines", "this", "next"]).where(F.col("name") != itself).select(
+        found.append(_classes(due, ["lines", "this", "next"], most).where(F.col("name") != itself).select(
             "doc", "content", "first_line", "last_line"))
     return reduce(DataFrame.union, found)
 
