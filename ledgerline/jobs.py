@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.plans import (
+    audit,
     current,
     feeds,
     gold,
@@ -72,6 +73,7 @@ JOBS: dict[str, Job] = {
     # reports
     "bronze_silver_reconciliation": reconciliation.bronze_silver_reconciliation,
     "status_crosswalk": reconciliation.status_crosswalk, "silver_change_impact": reconciliation.silver_change_impact,
+    "audit_sample": audit.audit_sample, "payables_rollforward": audit.payables_rollforward,
     "gold_history": gold_history.gold_history, "vendor_payment_terms_drift": terms_drift.vendor_payment_terms_drift,
     "invoice_history": history.invoice_history, "source_freshness": feeds.source_freshness,
     "late_arrivals": feeds.late_arrivals, "baan_resend_summary": feeds.baan_resend_summary,

@@ -10,7 +10,7 @@ from __future__ import annotations
 from functools import reduce
 from typing import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators.conform import silver_columns
@@ -21,21 +21,28 @@ from ledgerline.sources.specs import SAP, SOURCES, STRICT, SourceSpec
 from ledgerline.tables import Lakehouse
 
 
+def invoice_key(spec: SourceSpec) -> Column:
+    return F.col(spec.latest_per[0] if spec.latest_per else spec.id_column).cast("string")
+
+
+def version(bronze: DataFrame, spec: SourceSpec) -> Column:
+    """A Bronze row as a value that compares as versions follow each other: by time, invoice id and
+    sequence number, then by all Bronze columns from left to right. Its field ``row`` holds these."""
+    sequence = F.col("cdc_seq") if spec is SAP else F.lit(None).cast("long")
+    return F.struct(F.col(spec.event_time).alias("began"), F.col(spec.id_column).cast("string").alias("id"),
+                    sequence.alias("sequence"), F.struct(*bronze.columns).alias("row"))
+
+
 def last_versions(bronze: DataFrame, spec: SourceSpec, as_of: str) -> DataFrame:
     """``INVOICE_KEY, version_no, valid_from`` and the Silver columns of each invoice's version at ``as_of``.
 
-    Versions are ordered by time, invoice id and sequence number, then by all Bronze columns from left to right.
-    The number and the last of them come from one aggregation that combines before the shuffle,
+    The version's number and its columns come from one aggregation that combines before the shuffle,
     so an invoice with very many versions does not load one task.
     """
-    key = F.col(spec.latest_per[0] if spec.latest_per else spec.id_column).cast("string")
-    began = F.col(spec.event_time)
-    sequence = F.col("cdc_seq") if spec is SAP else F.lit(None).cast("long")
-    versions = bronze.where(key.isNotNull() & (began <= F.lit(as_of).cast("timestamp_ntz"))).distinct()
+    key = invoice_key(spec)
+    versions = bronze.where(key.isNotNull() & (F.col(spec.event_time) <= F.lit(as_of).cast("timestamp_ntz"))).distinct()
     last = versions.groupBy(key.alias("INVOICE_KEY")).agg(
-        F.count("*").cast("int").alias("version_no"),
-        F.max(F.struct(began.alias("began"), F.col(spec.id_column).cast("string").alias("id"), sequence.alias("sequence"),
-                       F.struct(*bronze.columns).alias("row"))).alias("last"))
+        F.count("*").cast("int").alias("version_no"), F.max(version(bronze, spec)).alias("last"))
     rows = last.select("INVOICE_KEY", "version_no", F.col("last.began").alias("valid_from"), "last.row.*")
     if spec is SAP:
         rows = rows.where(F.coalesce(F.col("cdc_op") != "D", F.lit(True)))
