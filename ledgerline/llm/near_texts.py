@@ -27,7 +27,7 @@ from ledgerline.llm.pairs import links_within_buckets
 THRESHOLD = 0.8
 WORDS = 5
 RECALL = 0.995
-TREES = 16
+TREES = 24
 SHORTEST = 4
 #: Texts below a node for its prefix to be short enough.
 SMALL_NODE = 24

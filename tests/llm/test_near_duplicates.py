@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
+
 import numpy as np
 import pytest
 
 import corpus_pipeline
 from ledgerline.llm import near_texts, near_vectors, pairs
+from ledgerline.llm.common import read_table
 
 
 def all_pairs(ids, linked):
@@ -71,9 +74,27 @@ def test_texts_that_share_an_id(spark):
     assert corpus_pipeline.drop_near_duplicates(spark, both, "").count() == 1
 
 
-def test_prefix_length_follows_from_the_recall():
-    depth = near_texts.longest_prefix(0.8, 0.995, 16)
-    assert 1 - (1 - 0.8 ** depth) ** 16 >= 0.995 > 1 - (1 - 0.8 ** (depth + 1)) ** 16
+@pytest.mark.parametrize("trees, length", [(16, 5), (near_texts.TREES, 7), (32, 8)])
+def test_prefix_length_follows_from_the_recall(trees, length):
+    assert near_texts.longest_prefix(0.8, 0.995, trees) == length
+    assert 1 - (1 - 0.8 ** length) ** trees >= 0.995 > 1 - (1 - 0.8 ** (length + 1)) ** trees
+
+
+def test_links_of_the_documents_table(spark, sf01):
+    """Every pair of documents with a common 5-gram is compared. At least 99 % of the links must be found, and no others."""
+    documents = read_table(spark, sf01, "documents")
+    sets = {r["doc_id"]: grams(r["text"]) for r in documents.select("doc_id", "text").collect()}
+    holders, common, expected = defaultdict(list), Counter(), Counter()
+    for doc_id, found in sets.items():
+        for gram in found:
+            common.update((other, doc_id) for other in holders[gram])
+            holders[gram].append(doc_id)
+    for (a, b), shared in common.items():
+        if shared / (len(sets[a]) + len(sets[b]) - shared) >= 0.8:
+            expected.update((a, b))
+    rows = {r["doc_id"]: r["n_links"] for r in near_texts.near_texts(documents).collect()}
+    assert rows.keys() == sets.keys() and all(n <= expected[k] for k, n in rows.items())
+    assert sum(rows.values()) >= 0.99 * sum(expected.values()) > 0
 
 
 def vectors_with_copies(rng):
