@@ -41,24 +41,26 @@ def line_table(documents: DataFrame, min_words: int) -> DataFrame:
 
     def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            parts = []
-            for doc, content, text in zip(batch["doc"], batch["content"], batch["text"]):
-                lines = [(k, line) for k, line in enumerate(text.split("\n")) if line and not line.isspace()]
-                if not lines:
-                    continue
-                number = np.array([k for k, _ in lines])
-                words = np.cumsum([0] + [len(line.split(None, min_words)) for _, line in lines])
-                at = np.arange(len(lines))
-                last = np.searchsorted(words, words[:-1] + min_words) - 1
-                first = np.searchsorted(words, words[1:] - min_words, "right") - 1
-                runs_on, runs_back = last < len(lines), words[1:] >= min_words
-                parts.append(pd.DataFrame({
-                    "doc": doc, "content": content, "place": at, "line": number,
-                    "digest": [hashlib.md5(line.encode()).digest() for _, line in lines],
-                    "ahead": np.where(runs_on, last - at + 1, 0), "ahead_line": number[np.minimum(last, len(lines) - 1)],
-                    "back": np.where(runs_back, at - first + 1, 0), "back_line": number[np.maximum(first, 0)]}))
-            if parts:
-                yield pd.concat(parts)
+            lines, number, count = [], [], []
+            for text in batch["text"]:
+                found = [(k, line) for k, line in enumerate(text.split("\n")) if line and not line.isspace()]
+                count.append(len(found))
+                number += [k for k, _ in found]
+                lines += [line for _, line in found]
+            if not lines:
+                continue
+            # All lines of the batch in a row; a run must stay between the first line of its document and the next one's.
+            count, number, at = np.array(count), np.array(number), np.arange(len(lines))
+            start = np.repeat(np.cumsum(count) - count, count)
+            end = start + np.repeat(count, count)
+            words = np.cumsum([0] + [len(line.split(None, min_words)) for line in lines])
+            last = np.searchsorted(words, words[:-1] + min_words) - 1
+            first = np.searchsorted(words, words[1:] - min_words, "right") - 1
+            yield pd.DataFrame({
+                "doc": np.repeat(batch["doc"].to_numpy(), count), "content": np.repeat(batch["content"].to_numpy(), count),
+                "place": at - start, "line": number, "digest": [hashlib.md5(line.encode()).digest() for line in lines],
+                "ahead": np.where(last < end, last - at + 1, 0), "ahead_line": number[np.minimum(last, end - 1)],
+                "back": np.where(first >= start, at - first + 1, 0), "back_line": number[np.maximum(first, start)]})
 
     return documents.where("text is not null").select(*_identity(), "text").mapInPandas(split, LINES)
 
