@@ -2,43 +2,38 @@
 
 Every batch adds signed changes to a log: plus one for a new row, and minus one for a Baan row whose
 invoice reference was resent, in the month and with the flag under which it was counted. The sum of all
-changes is the current count, so a batch costs work in proportion to its own rows.
+changes is the current count.
 
-Which row of a reference counts at present is kept in the stream's own state, one small entry per reference,
-on the executors' disks and in the checkpoint. Each task first reduces its rows to the newest per reference,
-so that a reference with very many rows (such as the one group of missing references) does not
-overload the task that holds its state.
+Which row of a reference counts at present is kept in a keyed log beside the changes, one short row per
+reference. A batch of Baan rows looks up its own references there and compares them in one aggregation. Only rows of these
+references are shuffled, and each task first reduces its rows to the newest per reference, so that a reference with
+very many rows (such as the one group of missing references) does not overload a task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from functools import reduce
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType, TimestampType
 
 from ledgerline.functions.timeparts import month_start
 from ledgerline.operators.conform import conform
 from ledgerline.plans.gold import with_high_value
 from ledgerline.sources.specs import BAAN, SOURCES, STRICT
 from ledgerline.streaming.incremental import run_until_caught_up
-from ledgerline.streaming.state import AppendLog
+from ledgerline.streaming.state import AppendLog, LatestPerKey
 from ledgerline.tables import Lakehouse
 
 COUNTS = ["invoices", "high_value", "unpriced"]
 COUNT_SCHEMA = StructType([StructField("SOURCE_SYSTEM", StringType()), StructField("invoice_month", DateType()),
                            *[StructField(name, LongType()) for name in COUNTS]])
-#: Sorts after every text: a missing creation time or id counts as the newest.
-NEWEST = "\U0010ffff"
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+REFERENCE_SCHEMA = StructType([StructField("reference", StringType()), StructField("created", TimestampType()), StructField("id", StringType()),
+                               StructField("invoice_month", DateType()), *[StructField(name, LongType()) for name in COUNTS]])
 
 
-def counted(flagged: DataFrame, *keep: str) -> DataFrame:
+def counted(flagged: DataFrame, *keep: Column) -> DataFrame:
     """One row per invoice with the columns of the counts, each 0 or 1."""
     return flagged.select(*keep, "SOURCE_SYSTEM", month_start(F.col("INVOICE_DATE")).alias("invoice_month"),
                           F.lit(1).cast("long").alias("invoices"),
@@ -55,52 +50,31 @@ def monthly_counts(flagged: DataFrame) -> DataFrame:
     return added_up(counted(flagged))
 
 
-def changes_by_resends(baan: DataFrame) -> DataFrame:
-    """What a stream of Baan rows changes in the counts: its newest row per reference in, the one counted before out."""
-
-    def newest(rows: pd.DataFrame) -> pd.DataFrame:
-        return rows.sort_values(["created", "id"]).drop_duplicates("reference", keep="last")
-
-    def newest_of_task(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield newest(batch)
-
-    def replace(_key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        before = tuple(state.get) if state.exists else None
-        after = before
-        for batch in batches:
-            row = newest(batch).iloc[-1]
-            if after is None or (row["created"], row["id"]) > after[:2]:
-                month = None if pd.isna(row["month"]) else str(row["month"])
-                after = (str(row["created"]), str(row["id"]), month, int(row["high_value"]), int(row["unpriced"]))
-        if after != before:
-            state.update(after)
-            changes = [(after[2], 1, after[3], after[4])]
-            if before is not None:
-                changes.append((before[2], -1, -before[3], -before[4]))
-            yield pd.DataFrame(changes, columns=["month", "invoices", "high_value", "unpriced"])
-
-    rows = counted(baan, "INVOICE_NUMBER", "CREATED_AT", "INVOICE_ID").select(
-        F.col("INVOICE_NUMBER").alias("reference"),
-        # As text, times keep their order and need no time zone.
-        F.coalesce(F.col("CREATED_AT").cast("string"), F.lit(NEWEST)).alias("created"),
-        F.coalesce("INVOICE_ID", F.lit(NEWEST)).alias("id"),
-        F.col("invoice_month").cast("string").alias("month"), "high_value", "unpriced")
-    changes = rows.mapInPandas(newest_of_task, rows.schema).groupBy("reference").applyInPandasWithState(
-        replace, "month string, invoices long, high_value long, unpriced long",
-        "created string, id string, month string, high_value long, unpriced long", "append", GroupStateTimeout.NoTimeout)
-    return changes.select(F.lit(BAAN.system).alias("SOURCE_SYSTEM"), F.col("month").cast("date").alias("invoice_month"), *COUNTS)
-
-
-@contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Streams started meanwhile keep their state on disk instead of in memory."""
-    before = spark.conf.get(STATE_STORE)
-    spark.conf.set(STATE_STORE, STATE_ON_DISK)
-    try:
-        yield
-    finally:
-        spark.conf.set(STATE_STORE, before)
+def as_newest() -> Column:
+    """A struct whose maximum is the newest row of a reference; a missing creation time or id counts as the newest.
+
+    All columns take part, so that equally new rows have one order everywhere.
+    """
+    return F.struct(F.col("created").isNull().alias("undated"), "created", F.col("id").isNull().alias("unnamed"), "id", "invoice_month", *COUNTS)
+
+
+def newest_per_reference(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("reference").agg(F.max(as_newest()).alias("newest")).select("reference", "newest.*").select(
+        *REFERENCE_SCHEMA.fieldNames())
+
+
+def changes_by_resends(references: LatestPerKey, batch_id: int) -> DataFrame:
+    """What a stored batch of Baan rows changes in the counts: its newest row per reference in, the one counted before out."""
+    arrived = references.written_by(batch_id)
+    sought = arrived.select(F.col("reference").alias("sought"))
+    earlier = references.stored_before(batch_id).join(sought, F.col("reference").eqNullSafe(F.col("sought")), "left_semi")
+    compared = arrived.withColumn("counted", F.lit(False)).unionByName(earlier.withColumn("counted", F.lit(True))).groupBy("reference").agg(
+        F.max(as_newest()).alias("after"), F.max(F.when(F.col("counted"), as_newest())).alias("before"))
+    signed = compared.select(F.explode(F.array(F.struct(F.lit(1).alias("sign"), F.col("after").alias("row")),
+                                               F.struct(F.lit(-1).alias("sign"), F.col("before").alias("row")))).alias("change"))
+    return signed.where("change.row is not null").select(
+        F.lit(BAAN.system).alias("SOURCE_SYSTEM"), F.col("change.row.invoice_month").alias("invoice_month"),
+        *[(F.col("change.sign") * F.col(f"change.row.{name}")).alias(name) for name in COUNTS])
 
 
 def high_value_stream_counts(spark: SparkSession, tables: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -109,16 +83,21 @@ def high_value_stream_counts(spark: SparkSession, tables: str, max_files_per_tri
     A row is priced with the rates at the start of the run that reads it, and taken back as it was counted.
     """
     lh = Lakehouse(spark, tables)
-    job = "high_value_changes"
-    log = AppendLog(spark, lh.state_dir(job), COUNT_SCHEMA)
+    # Baan's feed is a stream of its own: only its rows can be taken back.
+    final, resent = "high_value_counts", "high_value_counts_baan"
+    added = AppendLog(spark, lh.state_dir(final), COUNT_SCHEMA)
+    changed = AppendLog(spark, f"{lh.state_dir(resent)}/changes", COUNT_SCHEMA)
+    references = LatestPerKey(spark, f"{lh.state_dir(resent)}/references", REFERENCE_SCHEMA, newest_per_reference)
 
     def flagged(spec) -> DataFrame:
         return with_high_value(conform(lh.read_stream(spec.table, max_files_per_trigger), spec, STRICT), lh.read("fx_rates"))
 
-    changes = changes_by_resends(flagged(BAAN))
-    for spec in SOURCES:
-        if spec is not BAAN:
-            changes = changes.unionByName(counted(flagged(spec)))
-    with state_on_disk(spark):
-        run_until_caught_up(changes, lh.progress_dir(job), lambda batch, batch_id: log.write(added_up(batch), batch_id), job)
-    return added_up(log.read()).where("invoices > 0")
+    def replace(batch: DataFrame, batch_id: int) -> None:
+        references.apply(batch, batch_id)
+        changed.write(added_up(changes_by_resends(references, batch_id)), batch_id)
+
+    rows = reduce(DataFrame.unionByName, [counted(flagged(spec)) for spec in SOURCES if spec is not BAAN])
+    run_until_caught_up(rows, lh.progress_dir(final), lambda batch, batch_id: added.write(added_up(batch), batch_id), final)
+    baan = counted(flagged(BAAN), F.col("INVOICE_NUMBER").alias("reference"), F.col("CREATED_AT").alias("created"), F.col("INVOICE_ID").alias("id"))
+    run_until_caught_up(baan, lh.progress_dir(resent), replace, resent)
+    return added_up(added.read().unionByName(changed.read())).where("invoices > 0")

@@ -195,8 +195,8 @@ class LatestPerKey:
         self.log = AppendLog(spark, f"{path}/log", schema, merge_every=0)
         self.bases = Versions(spark, f"{path}/base", schema)
 
-    def _fold(self, upto: int | None) -> DataFrame:
-        """Newest rows per key as of batch ``upto`` (all batches when None).
+    def _stored(self, upto: int | None) -> tuple[DataFrame, bool]:
+        """The newest base and the log entries after it up to batch ``upto``, and whether there are such entries.
 
         A base written by batch ``upto`` itself is not used, so a replayed
         compaction rebuilds its base from the same inputs instead of reading it.
@@ -205,11 +205,21 @@ class LatestPerKey:
         base_id = -1 if newest is None else newest
         # Only the log entries after the newest base are looked at.
         logs = _committed_batches(self.spark, self.log.path, after=base_id, upto=upto)
-        parts = [self.bases._read(newest)]
-        if logs:
-            parts.append(self.log._read(logs))
-        rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-        return self.reduce(rows).select(*self.schema.fieldNames()) if logs else rows
+        rows = self.bases._read(newest)
+        return (rows.unionByName(self.log._read(logs)) if logs else rows), bool(logs)
+
+    def _fold(self, upto: int | None) -> DataFrame:
+        """Newest rows per key as of batch ``upto`` (all batches when None)."""
+        rows, has_log = self._stored(upto)
+        return self.reduce(rows).select(*self.schema.fieldNames()) if has_log else rows
+
+    def written_by(self, batch_id: int) -> DataFrame:
+        """The newest rows per key within one batch."""
+        return self.log._read([batch_id])
+
+    def stored_before(self, batch_id: int) -> DataFrame:
+        """Rows of earlier batches, with the newest per key of that time among them."""
+        return self._stored(batch_id - 1)[0]
 
     def apply(self, rows: DataFrame, batch_id: int) -> None:
         self.log.write(self.reduce(rows), batch_id)

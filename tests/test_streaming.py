@@ -19,6 +19,7 @@ from ledgerline.plans import gold, ingest, silver
 from ledgerline.schemas import BAAN_BRONZE, DECLARED, SILVER_SCHEMA
 from ledgerline.streaming import counts, csv_stream, incremental, keyed
 from ledgerline.streaming.incremental import CurrentTable
+from ledgerline.streaming.state import LatestPerKey
 from ledgerline.tables import Lakehouse
 
 FEEDS = ["sap_ap_invoices", "oracle_ap_invoices", "baan_ap_invoices", "workday_ap_invoices", "baan_csv_drops"]
@@ -205,3 +206,35 @@ def test_counts_take_resent_invoices_back(spark, scratch_dir):
         spark.createDataFrame(rows, BAAN_BRONZE).coalesce(1).write.mode("append").parquet(f"{scratch_dir}/baan_ap_invoices.parquet")
         found = counts.high_value_stream_counts(spark, scratch_dir).collect()
         assert {tuple(row)[1:] for row in found} == counted
+
+
+def test_counts_compare_references_in_spark(spark, sf001, scratch_dir, monkeypatch):
+    """A call of Python for each reference takes hours on a large feed."""
+    plans, run = [], counts.run_until_caught_up
+
+    def recorded(stream, *args):
+        plans.append(stream._jdf.queryExecution().analyzed().toString())
+        run(stream, *args)
+
+    for name in [*FEEDS, *LOOKUPS]:
+        shutil.copy(f"{sf001}/{name}.parquet", scratch_dir)
+    monkeypatch.setattr(counts, "run_until_caught_up", recorded)
+    found = counts.high_value_stream_counts(spark, scratch_dir)
+    lh = Lakehouse(spark, scratch_dir)
+    assert _rows(found) == _rows(counts.monthly_counts(gold.with_high_value(silver.silver_frame(spark, scratch_dir), lh.read("fx_rates"))))
+    assert plans and not any("Pandas" in plan for plan in plans)
+
+
+def test_equally_new_resends_are_counted_once(spark, scratch_dir):
+    schema = counts.REFERENCE_SCHEMA
+    references = LatestPerKey(spark, f"{scratch_dir}/references", schema, counts.newest_per_reference, compact_every=2)
+    at, january = dt.datetime(2025, 1, 1, 2), dt.date(2025, 1, 1)
+    # Made-up rows: copies that differ only in their month, over batches that fold the log into a base.
+    batches = [("R1", at, "B1", None, 1, 0, 1), ("R1", at, "B1", january, 1, 1, 0), ("R1", at, "B1", None, 1, 0, 1), ("R1", None, "B0", None, 1, 0, 0)]
+    total = Counter()
+    for k, row in enumerate(batches):
+        references.apply(spark.createDataFrame([row, (None, *row[1:])], schema), k)
+        for change in counts.added_up(counts.changes_by_resends(references, k)).collect():
+            total[change.invoice_month] += change.invoices
+        assert sum(total.values()) == 2 and set(total.values()) <= {0, 2}
+    assert total[None] == 2
