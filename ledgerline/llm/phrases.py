@@ -35,8 +35,6 @@ PART_PERCENT = 80
 SHARD_BYTES = 8_000_000
 #: Bits in a set of frequent hashes, and in each of the blocks in which it is put together.
 SET_BITS, BLOCK_BITS = 1 << 26, 1 << 16
-#: Part of a hash by which occurrences are counted. A shorter number takes less room in a shuffle.
-COUNTED_BITS = (1 << 40) - 1
 
 #: Lower case for A to Z; a blank or tab parts words, the other signs part pieces.
 LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
@@ -155,21 +153,39 @@ def by_shard(documents: DataFrame, found_in: Callable[[Words], Iterator[pd.DataF
     return documents.select("text", F.coalesce("lang", F.lit("und")).alias("lang")).mapInPandas(read, schema)
 
 
+def hashes_by_block(hashes: np.ndarray, counts: np.ndarray) -> pd.DataFrame:
+    """``block, hashes, occurrences``: a row per block of the bit set, with arrays of 32-bit numbers.
+
+    A shuffle takes about half the room for these that it takes for a row per hash. A short hash holds its place in the block and 16 further bits.
+    """
+    blocks = ((hashes & np.uint64(SET_BITS - 1)) // np.uint64(BLOCK_BITS)).astype(np.uint16)
+    order = np.argsort(blocks, kind="stable")
+    short = (hashes % np.uint64(BLOCK_BITS) | hashes >> np.uint64(48) << np.uint64(16)).astype("<u4")[order]
+    counts = counts.astype("<u4")[order]
+    found, first = np.unique(blocks[order], return_index=True)
+    bounds = list(zip(first.tolist(), [*first[1:].tolist(), len(order)]))
+    return pd.DataFrame({"block": found.astype(np.int32), "hashes": [short[a:b].tobytes() for a, b in bounds],
+                         "occurrences": [counts[a:b].tobytes() for a, b in bounds]})
+
+
 def frequent_set(counts: DataFrame, least: int) -> np.ndarray:
-    """A bit set of the hashes in ``counts`` (``hash``, ``occurrences``) that occur ``least`` times or more.
+    """A bit set of the hashes in ``counts`` (rows of :func:`hashes_by_block`) that occur ``least`` times or more.
 
     It has the same size for any number of hashes.
     """
 
-    def pack(cells: pd.DataFrame) -> pd.DataFrame:
+    def pack(parts: pd.DataFrame) -> pd.DataFrame:
+        hashes, occurrences = (np.frombuffer(b"".join(parts[name]), "<u4") for name in ("hashes", "occurrences"))
+        both = np.sort(hashes.astype(np.uint64) << np.uint64(32) | occurrences)
+        hashes = both >> np.uint64(32)
+        first = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1]))
+        often = np.add.reduceat(both & np.uint64(0xFFFFFFFF), first) >= least
         bits = np.zeros(BLOCK_BITS, bool)
-        bits[cells["cell"].to_numpy() % BLOCK_BITS] = True
-        return pd.DataFrame({"block": [cells["cell"].iat[0] // BLOCK_BITS], "bits": [np.packbits(bits, bitorder="little").tobytes()]})
+        bits[hashes[first[often]] % np.uint64(BLOCK_BITS)] = True
+        return pd.DataFrame({"block": [parts["block"].iat[0]], "bits": [np.packbits(bits, bitorder="little").tobytes()]})
 
-    cells = counts.groupBy("hash").agg(F.sum("occurrences").alias("n")).where(F.col("n") >= least).select(
-        F.pmod("hash", F.lit(SET_BITS)).alias("cell")).distinct()
     found = np.zeros((SET_BITS // BLOCK_BITS, BLOCK_BITS // 8), np.uint8)
-    for row in cells.groupBy(F.expr(f"cell div {BLOCK_BITS}")).applyInPandas(pack, "block long, bits binary").collect():
+    for row in counts.groupBy("block").applyInPandas(pack, "block int, bits binary").collect():
         found[row["block"]] = np.frombuffer(row["bits"], np.uint8)
     return found.ravel()
 
@@ -194,14 +210,13 @@ def phrase_counts(documents: DataFrame, least: int = LEAST_COUNT, longest: int =
             found = frequent_phrases(words, known, length) if known else [(1, np.arange(len(words.hashes)), None)]
             for this, places, counts in found:
                 if this == length:
-                    hashes = words.phrase_hashes(length)[places] & np.uint64(COUNTED_BITS)
-                    hashes, counts = (hashes, counts) if known else np.unique(hashes, return_counts=True)
-                    yield pd.DataFrame({"hash": hashes.astype(np.int64), "occurrences": counts})
+                    hashes = words.phrase_hashes(length)[places]
+                    yield hashes_by_block(*((hashes, counts) if known else np.unique(hashes, return_counts=True)))
 
         return count
 
     for length in range(1, longest):
-        frequent.append(frequent_set(by_shard(documents, hashed(length), "hash long, occurrences long"), least))
+        frequent.append(frequent_set(by_shard(documents, hashed(length), "block int, hashes binary, occurrences binary"), least))
 
     def spelled(words: Words) -> Iterator[pd.DataFrame]:
         often = np.flatnonzero(in_set(frequent[0], words.hashes))

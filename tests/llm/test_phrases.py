@@ -7,6 +7,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from ledgerline.llm import phrases
@@ -82,5 +83,15 @@ def test_collocations_of_the_documents_table(spark, sf01):
     assert found == expected(documents, 30, 2000) and len(found) > 100
 
 
+def test_frequent_hashes_travel_in_short_arrays(spark):
+    rng = np.random.default_rng(5)
+    hashes = rng.integers(0, 1 << 63, 60_000).astype(np.uint64)
+    shards = [phrases.hashes_by_block(part, np.full(len(part), n)) for part, n in ((hashes, 20), (hashes[:20_000], 9), (hashes[:9_000], 1))]
+    assert all(sum(map(len, shard["hashes"])) + sum(map(len, shard["occurrences"])) == 8 * n for shard, n in zip(shards, (60_000, 20_000, 9_000)))
+    table = spark.createDataFrame(pd.concat(shards), "block int, hashes binary, occurrences binary")
+    found = phrases.in_set(phrases.frequent_set(table, 30), hashes)
+    assert found[:9_000].all() and found[9_000:].sum() < 50
+
+
 def test_no_documents(spark):
     assert phrases.collocations(spark.createDataFrame([], "text string, lang string")).count() == 0
