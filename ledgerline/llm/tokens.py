@@ -69,6 +69,58 @@ class ByteMerges:
         return ids.tobytes(), (np.searchsorted(np.cumsum(self.lengths[ids]), ends) + 1).tolist()
 
 
+class WordMerges:
+    """The merges of a tokenizer file that encodes lower-case words by themselves, run by ``tiktoken`` on Latin text.
+
+    The file marks the end of a word. Here a blank does, which no word holds. ASCII and the letters of Latin-1
+    have one form only, so lower case is all that remains of the file's normalization.
+    """
+
+    WORDS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+    LATIN = re.compile(r"[\x00-\x7fÀ-ÖØ-öø-ÿ]*")
+    LATIN_WORDS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^\t-\r a-z0-9ß-öø-ÿ]+")
+
+    def __init__(self, file: dict):
+        import tiktoken
+
+        bytes_of = {character: byte for byte, character in enumerate(byte_characters())}
+        suffix, ranks = file["model"]["end_of_word_suffix"], {}
+        special = [token["content"] for token in file["added_tokens"]]
+        for token, k in file["model"]["vocab"].items():
+            if token not in special:
+                word = token.removesuffix(suffix)
+                ranks[bytes(map(bytes_of.__getitem__, word)) + b" " * (word != token)] = k
+        self.encoding = tiktoken.Encoding("words", pat_str="[^ ]+ ", mergeable_ranks=ranks, special_tokens={})
+        self.lengths = np.zeros(max(ranks.values()) + 1, np.int64)
+        self.lengths[list(ranks.values())] = list(map(len, ranks))
+        self.special = re.compile("|".join(map(re.escape, special)) or r"(?!)")
+
+    @classmethod
+    def of(cls, file: dict) -> WordMerges | None:
+        """None for files that prepare texts in another way or whose merges are not in the order of their tokens."""
+        steps, model = file["pre_tokenizer"], file["model"]
+        if (file["normalizer"] or {}).get("type") != "Sequence" or steps["type"] != "Sequence" or not model["end_of_word_suffix"]:
+            return None
+        split, *others = steps["pretokenizers"]
+        plain = ([step["type"] for step in file["normalizer"]["normalizers"]] == ["NFC", "Replace", "Lowercase"]
+                 and file["normalizer"]["normalizers"][1] == {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
+                 and split == {"type": "Split", "pattern": {"Regex": cls.WORDS}, "behavior": "Removed", "invert": True}
+                 and [(step["type"], step["add_prefix_space"], step["use_regex"]) for step in others] == [("ByteLevel", False, False)]
+                 and not model["ignore_merges"])
+        in_order = plain and all(model["vocab"]["".join(pair)] == 512 + k for k, pair in enumerate(model["merges"]))
+        return cls(file) if in_order else None
+
+    def takes(self, piece: str) -> bool:
+        return bool(self.LATIN.fullmatch(piece)) and not self.special.search(piece)
+
+    def encode(self, pieces: list[str]) -> tuple[bytes, list[int]]:
+        """The ids of all pieces, and how many there are up to the end of each piece."""
+        words = [" ".join([*self.LATIN_WORDS.findall(piece.lower()), ""]) for piece in pieces]
+        ids = np.array(self.encoding.encode_ordinary("".join(words)), "<u4")
+        ends = np.cumsum([len(word.encode()) for word in words])
+        return ids.tobytes(), np.searchsorted(np.cumsum(self.lengths[ids]), ends, "right").tolist()
+
+
 class PieceEncoder:
     """Encodes texts into little-endian unsigned 32-bit ids, without added special tokens.
 
@@ -82,7 +134,9 @@ class PieceEncoder:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
-        self.merges = ByteMerges.of(json.loads(tokenizer_json))
+        file = json.loads(tokenizer_json)
+        self.merges = ByteMerges.of(file)
+        self.words = WordMerges.of(file)
         self.known: dict[str, bytes] = {}
         self.remembered_bytes = remembered_bytes
         self.size = 0
@@ -90,7 +144,7 @@ class PieceEncoder:
     def encode(self, text: str | None) -> bytes:
         pieces = PIECE.findall(text or "")
         known = self.known
-        new = {piece for piece in pieces if piece not in known}
+        new = set(pieces).difference(known)
         if not new:
             return b"".join(map(known.__getitem__, pieces))
         self._learn(new)
@@ -107,6 +161,12 @@ class PieceEncoder:
 
     def _learn(self, new: set[str]) -> None:
         """Encode new pieces: in one text, as far as their boundaries hold there too."""
+        if self.words:
+            latin = list(filter(self.words.takes, new))
+            self._remember(latin, *self.words.encode(latin))
+            new = new.difference(latin)
+            if not new:
+                return
         joined = [piece for piece in new if piece[0] in BLANKS and piece[-1] not in BLANKS]
         if self.merges:
             joined = [piece for piece in joined if not self.merges.special.search(piece)]
@@ -115,8 +175,11 @@ class PieceEncoder:
             encoding = self.tokenizer.encode("".join(joined), add_special_tokens=False)
             ids = np.array(encoding.ids, "<u4").tobytes()
             cuts = np.searchsorted([start for start, _ in encoding.offsets], list(accumulate(map(len, joined)))).tolist()
-        cuts = [4 * cut for cut in cuts]
-        self.known.update((piece, ids[a:b]) for piece, a, b in zip(joined, [0, *cuts], cuts))
+        self._remember(joined, ids, cuts)
         for piece in new:
             if piece not in self.known:
                 self.known[piece] = np.array(self.tokenizer.encode(piece, add_special_tokens=False).ids, "<u4").tobytes()
+
+    def _remember(self, pieces: list[str], ids: bytes, cuts: list[int]) -> None:
+        cuts = [4 * cut for cut in cuts]
+        self.known.update((piece, ids[a:b]) for piece, a, b in zip(pieces, [0, *cuts], cuts))

@@ -45,6 +45,15 @@ def test_pieces_of_many_scripts_encode_like_whole_texts(name):
     assert not wrong
 
 
+def test_latin_words_are_merged_without_the_tokenizers_library():
+    """The library takes several times as long for a new word."""
+    content = tokenizer_file("word_bpe_49k.json")
+    library, pieces = Tokenizer.from_str(content), PieceEncoder(content)
+    pieces.tokenizer = None
+    for text in ["It's 1,234 OLD  words;\r\n we'LL re-read </w> them\x1c!", "Été à Mâcon", " ÀÖØÞß ÿ ", "zzyzxq\t'sß"]:
+        assert np.frombuffer(pieces.encode(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+
+
 def test_dictionary_of_pieces_stays_within_its_bytes():
     encoder = PieceEncoder(tokenizer_file("byte_bpe_50k.json"), remembered_bytes=200_000)
     for k in range(60):
